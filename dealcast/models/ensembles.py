@@ -1,0 +1,183 @@
+"""The random forest and the boosted trees, as Spark ML pipelines that carry their own encoding."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dealcast.errors import MissingInputError
+from dealcast.models.encoding import INDUSTRY_PREFIX, FeatureSpace
+from dealcast.operators.splits import ClassCounts, past_rows
+from dealcast.runtime import materialize, spread
+from dealcast.schema import LABEL, NUMERIC_FEATURES, SEED, SPLIT_YEAR
+from dealcast.sources.store import StoredTable
+
+# Above this many rows, the balanced booster holds a tenth of them out to know when to stop.
+EARLY_STOPPING_ROWS = 10_000
+
+_COLUMNS = {
+    "featuresCol": "_features",
+    "labelCol": LABEL,
+    "weightCol": "_weight",
+    "rawPredictionCol": "_raw",
+    "predictionCol": "_prediction",
+    "probabilityCol": "_probability",
+}
+
+
+class Model(Protocol):
+    """What ranking needs from a fitted model."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `deal_probability` to rows that have the numeric features and `nace_code`."""
+
+    def importances(self) -> dict[str, float]:
+        """Give every feature its share of what the model's splits gained."""
+
+
+@dataclass(frozen=True)
+class TrainingData:
+    """Labelled rows to learn from, with their class counts and the encoding to use."""
+
+    rows: DataFrame
+    counts: ClassCounts
+    space: FeatureSpace
+
+    @classmethod
+    def before(
+        cls, rows: DataFrame, split_year: int = SPLIT_YEAR, space: FeatureSpace | None = None
+    ) -> "TrainingData":
+        past = past_rows(rows, split_year)
+        return cls(past, ClassCounts.of(past), space or FeatureSpace.of(rows))
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """Settings of boosted trees. All positives weigh `weight_factor` times all negatives."""
+
+    rounds: int = 400
+    learning_rate: float = 0.05
+    max_depth: int = 6
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    weight_factor: int = 1
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """A fitted pipeline from training rows to probabilities. It works on streams as well."""
+
+    pipeline: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Ensemble":
+        """Load the model last saved at `path`."""
+        return cls(PipelineModel.load(saved_version(spark, path)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save trees, feature order and industry codes as the newest version at `path`."""
+        StoredTable(spark, path).commit(StructType(), self.pipeline.save)
+
+    @property
+    def space(self) -> FeatureSpace:
+        indexers = [stage for stage in self.pipeline.stages if isinstance(stage, StringIndexerModel)]
+        names = indexers[0].labels if indexers else []
+        return FeatureSpace(tuple(name.removeprefix(INDUSTRY_PREFIX) for name in names))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        probability = vector_to_array(F.col("_probability"))[1].alias("deal_probability")
+        return self.pipeline.transform(spread(rows)).select(*rows.columns, probability)
+
+    def importances(self) -> dict[str, float]:
+        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        return dict(zip(self.space.names, shares, strict=True))
+
+
+def saved_version(spark: SparkSession, path: str) -> str:
+    """Return the folder of the model last saved at `path`. Its content never changes."""
+    latest = StoredTable(spark, path).latest()
+    if latest is None:
+        raise MissingInputError(f"No saved model at {path}. Train one first.")
+    return latest.folder
+
+
+def top_features(model: Model, count: int = 20) -> list[tuple[int, str, float]]:
+    """Return (rank, name, importance) of the features that `model` relies on most."""
+    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+    return [(rank, *feature) for rank, feature in enumerate(ranked[:count], start=1)]
+
+
+def fit_forest(data: TrainingData, trees: int = 150, max_depth: int = 10) -> Ensemble:
+    """Fit the baseline: a random forest with balanced class weights."""
+    forest = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=5,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=SEED,
+        **_COLUMNS,
+    )
+    return _fit(forest, data, [data.counts.balanced_weight().alias("_weight")])
+
+
+def fit_boosted(data: TrainingData, settings: BoostSettings = BoostSettings()) -> Ensemble:
+    """Fit logistic boosted trees that sample rows and features and weight the positives up."""
+    weight = data.counts.boost_weight(settings.weight_factor).alias("_weight")
+    return _fit(_booster(settings), data, [weight])
+
+
+def fit_balanced_boosted(data: TrainingData, rounds: int = 400) -> Ensemble:
+    """Fit logistic boosted trees with balanced classes and no sampling.
+
+    Without sampling they overfit sooner, so a large set stops once held-out loss stops falling.
+    """
+    booster = _booster(BoostSettings(rounds, row_share=1.0, feature_share=1.0))
+    extras = [data.counts.balanced_weight().alias("_weight")]
+    if data.counts.rows > EARLY_STOPPING_ROWS:
+        booster.setParams(validationIndicatorCol="_held_out", validationTol=1e-7)
+        extras.append(F.expr(f"pmod(xxhash64({SEED}, row_no), 10) = 0 AS _held_out"))
+    return _fit(booster, data, extras)
+
+
+def _booster(settings: BoostSettings) -> GBTClassifier:
+    return GBTClassifier(
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=SEED,
+        **_COLUMNS,
+    )
+
+
+def _fit(
+    classifier: RandomForestClassifier | GBTClassifier, data: TrainingData, extras: Sequence[Column]
+) -> Ensemble:
+    """Fit on a layout that depends on the rows alone.
+
+    Spark ML draws its samples per partition, so the same seed gives the same model only if every
+    row sits in the same place, however the input was stored and whatever the cluster's size.
+    """
+    stages = data.space.stages(data.rows.sparkSession)
+    arranged = (
+        data.rows.select("row_no", LABEL, *NUMERIC_FEATURES, "nace_code")
+        .repartition(_partitions(data.counts.rows), "row_no")
+        .sortWithinPartitions("row_no")
+    )
+    vectors = PipelineModel(stages).transform(arranged).select("_features", LABEL, *extras)
+    return Ensemble(PipelineModel([*stages, classifier.fit(materialize(vectors))]))
+
+
+def _partitions(rows: int) -> int:
+    """Every partition ships histograms for every tree node, so partitions are kept few and full."""
+    return max(min(8, math.ceil(rows / 1000)), math.ceil(rows / 500_000), 1)

@@ -1,0 +1,165 @@
+"""Logistic boosting over binned features, for one trial of the settings search inside one task.
+
+Splits and leaves use the second-order formulas of Chen and Guestrin (KDD 2016). A row is a vector
+of slots: one of `BINS` consecutive slots per numeric feature, then one slot for its industry.
+Every split sends a range of slots left: a feature's lower bins, or a single industry.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from dealcast.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BINS = 32
+_LEAF_PENALTY = 1.0
+_MIN_CHILD_WEIGHT = 1.0
+_MIN_GAIN = 1e-6
+
+# A leaf is its own left child and its range covers all slots, so rows that reach it stay there.
+_NODE = np.dtype(
+    [("column", int), ("low", "i4"), ("high", "i4"), ("left", int), ("value", float), ("gain", float)]
+)
+
+
+def bin_edges(numeric: np.ndarray) -> list[np.ndarray]:
+    """Return for each column the quantiles that cut it into at most `BINS` bins."""
+    return [np.unique(cuts) for cuts in np.quantile(numeric, np.arange(1, BINS) / BINS, axis=0).T]
+
+
+def to_slots(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Convert rows of numeric features followed by an industry number."""
+    bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, inputs.T)]
+    slots = np.column_stack([*bins, inputs[:, -1]]) + BINS * np.arange(len(edges) + 1)
+    return slots.astype(np.int32)
+
+
+def fit(
+    slots: np.ndarray,
+    labels: np.ndarray,
+    *,
+    rounds: int,
+    learning_rate: float,
+    max_depth: int,
+    row_share: float,
+    feature_share: float,
+    positive_weight: float,
+    seed: int,
+) -> list[np.ndarray]:
+    """Return the boosted trees, each an array of nodes."""
+    random = np.random.default_rng(seed)
+    numeric = slots.shape[1] - 1
+    industries = slots.max(initial=numeric * BINS) + 1 - numeric * BINS
+    slots_per_feature = [BINS] * numeric + [1] * industries
+    features = len(slots_per_feature)
+    weights = np.where(labels == 1, positive_weight, 1.0)
+    margins = np.zeros(len(labels))
+    trees = []
+    for _ in range(rounds):
+        chances = _sigmoid(margins)
+        derivatives = np.stack([weights * (chances - labels), weights * chances * (1 - chances)])
+        sampled = random.random(len(labels)) < row_share
+        drawn = random.permutation(features) < feature_share * features
+        tree, leaves = _grow(slots, derivatives, sampled, drawn.repeat(slots_per_feature), max_depth)
+        tree["value"] *= learning_rate
+        margins += tree["value"].take(leaves)
+        trees.append(tree)
+    return trees
+
+
+def predict(trees: Sequence[np.ndarray], slots: np.ndarray) -> np.ndarray:
+    """Return each row's probability."""
+    margins = np.zeros(len(slots))
+    for tree in trees:
+        nodes = np.zeros(len(slots), int)
+        while not np.array_equal(lower := _descend(tree, nodes, slots), nodes):
+            nodes = lower
+        margins += tree["value"].take(nodes)
+    return _sigmoid(margins)
+
+
+def feature_gains(trees: Sequence[np.ndarray], numeric: int, features: int) -> np.ndarray:
+    """Sum the split gains of the `numeric` features and of the industries after them."""
+    splits = np.concatenate([tree[tree["gain"] > 0] for tree in trees])
+    industry = splits["high"] - numeric * BINS
+    feature = np.where(industry < 0, splits["column"], numeric + industry)
+    return np.bincount(feature, splits["gain"], features)[:features]
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.maximum(margins, -700)))
+
+
+def _descend(tree: np.ndarray, nodes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    found = slots.take(np.arange(0, slots.size, slots.shape[1]) + tree["column"].take(nodes))
+    goes_right = (found < tree["low"].take(nodes)) | (found > tree["high"].take(nodes))
+    return tree["left"].take(nodes) + goes_right
+
+
+def _histograms(
+    slots: np.ndarray, derivatives: np.ndarray, owners: np.ndarray, count: int, width: int
+) -> np.ndarray:
+    """Sum both derivatives per slot for `count` nodes; rows whose owner is negative take no part."""
+    rows = np.flatnonzero(owners >= 0)
+    cells = (slots.take(rows, axis=0) + width * owners.take(rows)[:, None]).ravel()
+    sums = [
+        np.bincount(cells, values.take(rows).repeat(slots.shape[1]), count * width)
+        for values in derivatives
+    ]
+    return np.array(sums, float).reshape(2, count, width)
+
+
+def _grow(
+    slots: np.ndarray, derivatives: np.ndarray, sampled: np.ndarray, allowed: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow one tree level by level. Return it and the leaf of every row, sampled or not."""
+    width, numeric = len(allowed), slots.shape[1] - 1
+    tree = np.zeros(2 ** (depth + 1), _NODE)
+    tree["left"], tree["high"] = np.arange(len(tree)), np.iinfo(np.int32).max
+    nodes, level, size = np.zeros(len(slots), int), np.zeros(1, int), 1
+    sums = _histograms(slots, derivatives, sampled - 1, 1, width)
+    for remaining in range(depth, 0, -1):
+        left = sums.copy()
+        by_feature = left[..., : numeric * BINS].reshape(2, -1, numeric, BINS)
+        np.cumsum(by_feature, axis=-1, out=by_feature)
+        whole = left[..., BINS - 1 : BINS]
+        right = whole - left
+        usable = allowed & (np.minimum(left[1], right[1]) >= _MIN_CHILD_WEIGHT)
+        worth = (_worth(left) + _worth(right)) * usable
+        gains = worth.max(axis=1) - _worth(whole)[:, 0]
+        chosen = np.flatnonzero(gains > _MIN_GAIN)
+        if not len(chosen):
+            break
+
+        best, parents, pairs = worth[chosen].argmax(axis=1), level[chosen], np.arange(len(chosen))
+        lefts, size = size + 2 * pairs, size + 2 * len(chosen)
+        tree["column"][parents] = np.minimum(best // BINS, numeric)
+        tree["low"][parents] = np.where(best < numeric * BINS, 0, best)
+        tree["high"][parents], tree["left"][parents] = best, lefts
+        tree["gain"][parents] = gains[chosen]
+        tree["value"][lefts] = _leaf_value(left[:, chosen, best])
+        tree["value"][lefts + 1] = _leaf_value(right[:, chosen, best])
+        nodes = _descend(tree[:size], nodes, slots)
+        if remaining == 1:
+            break
+
+        # Only the smaller child is counted; its sibling is what remains of the parent.
+        members = np.bincount(nodes, minlength=size)
+        right_is_smaller = members[lefts + 1] < members[lefts]
+        owners = np.full(size, -1)
+        owners[lefts + right_is_smaller] = pairs
+        owners = np.where(sampled, owners.take(nodes), -1)
+        smaller = _histograms(slots, derivatives, owners, len(chosen), width)
+        sums = np.concatenate([smaller, sums[:, chosen] - smaller], axis=1)
+        level = np.concatenate([lefts + right_is_smaller, lefts + ~right_is_smaller])
+    return tree[:size].copy(), nodes
+
+
+def _worth(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + _LEAF_PENALTY)
+
+
+def _leaf_value(sums: np.ndarray) -> np.ndarray:
+    return -sums[0] / (sums[1] + _LEAF_PENALTY)
