@@ -10,8 +10,3 @@ def parse_day(text: Column | str) -> Column:
     """The date of a real day written exactly yyyy-MM-dd; anything else gives null."""
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
-
-
-def deal_day() -> Column:
-    """The date of a deal: the day it was announced, else the day it was completed."""
-    return F.coalesce(parse_day("announced_date"), parse_day("completed_date"))

@@ -6,19 +6,27 @@ from pyspark.sql import functions as F
 # Nordic legal forms, in the order in which they are taken off the end of a name.
 LEGAL_SUFFIXES = ("as", "asa", "ab", "oy", "oyj")
 
-_PADDING = r"(?U)\A\s+|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _CLAUSE = r"(?U)(?<!\s)\s*+\([^)]*+\)"
-_LEGAL_TAIL = "".join(f"(?: {suffix})?" for suffix in reversed(LEGAL_SUFFIXES)) + r"\z"
+_LEGAL_TAIL = "(?= )" + "".join(f"(?: {suffix})?" for suffix in reversed(LEGAL_SUFFIXES)) + r"\z"
 
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space, including the tabs and no-break spaces that `trim` leaves."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_name(name: Column | str) -> Column:
+def clean_name(name: str) -> Column:
     """The form for exact matching: no clauses like '(51%)', stripped, lower case; null gives ''."""
-    return F.coalesce(F.lower(strip(F.regexp_replace(name, _CLAUSE, ""))), F.lit(""))
+    text = F.coalesce(name, F.lit(""))
+    # Few names have a clause, and looking for a bracket is much cheaper than the pattern.
+    plain = F.when(text.contains("("), F.regexp_replace(text, _CLAUSE, "")).otherwise(text)
+    return F.lower(strip(plain))
 
 
 def bare_name(name: Column | str) -> Column:
@@ -31,7 +39,7 @@ def bare_name(name: Column | str) -> Column:
 
 def match_key(name: Column | str) -> Column:
     """The form for fuzzy matching: lower case, with a space for all but letters and numbers."""
-    return F.trim(F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", " ")))
+    return F.trim(F.lower(F.regexp_replace(name, r"[^ \p{L}\p{N}]", " ")))
 
 
 def as_orgnr(number: str) -> Column:

@@ -20,7 +20,7 @@ def scored_choices(wanted: DataFrame, choices: DataFrame, scorer: Scorer) -> Dat
     """
     wanted = wanted.where("key <> ''").select("key").distinct().withColumn("_wanted", F.lit(True))
     offered = choices.where("key <> ''").withColumn("partner", F.col("key"))
-    names = materialize(wanted.join(offered, "key", "full"))
+    names = materialize(wanted.join(offered, "key", "full"), on_all_cores=True)
     offered = names.where("partner IS NOT NULL")
     near = scorer(names.where("partner IS NULL").select("key"), offered.select("key"))
     equal = offered.where("_wanted").drop("_wanted").withColumn("score", F.lit(100.0))

@@ -16,7 +16,8 @@ def spelling_clusters(deals: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     names = materialize(
         deals.groupBy(clean_name("target_company").alias("key"))
         .agg(F.count("*").alias("deal_count"))
-        .where("key <> ''")
+        .where("key <> ''"),
+        on_all_cores=True,
     )
     links = levenshtein_pairs(names, names, cutoff).where("key < partner").select("key", "partner")
     members = connected_components(links).withColumnRenamed("node", "key")

@@ -9,7 +9,7 @@ cut again, this time where its members differ, until blocks are small. The argum
 way of cutting, so nothing is lost. A block whose members are too alike to be told apart is salted.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,6 +25,9 @@ CUTOFF = 90
 # Up to this many names, going through a block is cheaper than cutting it again.
 BLOCK_SIZE = 2000
 
+# Long names use most letters, so their inventories rule little out and each pair costs far more.
+_PAIR_COST = "if(size > 32, 20, 1)"
+
 _ROW_OVERHEAD_BYTES = 64
 
 # One bit for the first and one for the second occurrence of a character, folded to 32 classes.
@@ -32,6 +35,12 @@ _ROW_OVERHEAD_BYTES = 64
 _INVENTORY = """aggregate(split(text, ''), 0L, (seen, c) ->
     seen | shiftleft(1L, ascii(c) % 32) | shiftleft(seen & shiftleft(1L, ascii(c) % 32), 32))"""
 
+# CASE keeps the cheap tests first, and keeps the optimizer from deriving null checks that would
+# compute every inventory twice.
+_IS_NEAR = """CASE WHEN bit_count(inventory & ~partner_inventory) > losses THEN false
+                   WHEN bit_count(partner_inventory & ~inventory) > losses - gap THEN false
+                   ELSE levenshtein(text, partner_text, edits) >= 0 END"""
+
 _EVEN_CUT = "int(({piece}) * size div pieces)"
 _PLANNED_CUT = "cuts[{piece}]"
 
@@ -75,41 +84,32 @@ def levenshtein_pairs(
     """Return (key, partner, score) wherever 100 * (1 - distance / longer length) >= `cutoff`."""
     if not 0 < cutoff <= 100:
         raise ValueError(f"The cutoff must lie between 1 and 100, not {cutoff}")
-    forms = [(F.col("key"), Tolerance(Fraction(100 - cutoff, 100)))]
+    tolerance = Tolerance(Fraction(100 - cutoff, 100))
+    pairs = near_pairs(left, right, F.col("key"), tolerance, block_size).distinct()
     longer = "greatest(length(key), length(partner))"
     # A single division of whole numbers, so that equal fractions give equal scores.
-    score = f"100D * ({longer} - levenshtein(key, partner)) / {longer} AS score"
-    return near_pairs(left, right, forms, block_size).distinct().selectExpr("*", score)
+    return pairs.selectExpr("*", f"100D * ({longer} - levenshtein(key, partner)) / {longer} AS score")
 
 
 def near_pairs(
     left: DataFrame,
     right: DataFrame,
-    forms: Sequence[tuple[Column, Tolerance]],
+    text: Column,
+    tolerance: Tolerance,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Pair each `key` of `left` with the keys of `right` (`partner`) that are near in some form.
+    """Pair each `key` of `left` with the keys of `right` (`partner`) whose `text` is near its own.
 
-    A form is a text made from the key, with the tolerance that applies to it. Pairs may repeat.
-    For a tolerance without substitutions they are a superset, which the caller's score narrows.
-    Both sides need non-empty keys and are read more than once.
+    Pairs may repeat. For a tolerance without substitutions they are a superset, which the caller's
+    score narrows. Both sides need non-empty keys and are read repeatedly, so materialize them.
     """
-    members = union_all(_members(right, form, *rule) for form, rule in enumerate(forms))
-    probes = union_all(_probes(left, form, *rule) for form, rule in enumerate(forms))
+    members, probes = _members(right, text, tolerance), _probes(left, text, tolerance)
     member_levels, probe_levels, sizes = zip(*_small_blocks(members, probes, block_size))
     members = union_all(member_levels).selectExpr(
         "block", "key AS partner", "text AS partner_text", "inventory AS partner_inventory"
     )
-    return (
-        union_all(probe_levels)
-        .join(broadcast_if_small(members, sum(sizes)), "block")
-        .where(
-            """bit_count(inventory & ~partner_inventory) <= losses
-               AND bit_count(partner_inventory & ~inventory) <= losses - gap
-               AND levenshtein(text, partner_text, edits) >= 0"""
-        )
-        .select("key", "partner")
-    )
+    pairs = union_all(probe_levels).join(broadcast_if_small(members, sum(sizes)), "block")
+    return pairs.where(_IS_NEAR).select("key", "partner")
 
 
 def _texts(names: DataFrame, text: Column) -> DataFrame:
@@ -118,17 +118,14 @@ def _texts(names: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _members(names: DataFrame, form: int, text: Column, tolerance: Tolerance) -> DataFrame:
-    """Start every name in the block of its form and length."""
+def _members(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
+    """Start every name in the block of its length."""
     return _texts(names, text).selectExpr(
-        "*",
-        "own_size AS size",
-        f"{tolerance.pieces('own_size')} AS pieces",
-        f"xxhash64({form}, own_size) AS block",
+        "*", "own_size AS size", "own_size AS block", f"{tolerance.pieces('own_size')} AS pieces"
     )
 
 
-def _probes(names: DataFrame, form: int, text: Column, tolerance: Tolerance) -> DataFrame:
+def _probes(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
     """Send every name to the blocks of all lengths that a partner can have.
 
     `losses` is how many of the name's characters the partner can lack.
@@ -146,8 +143,8 @@ def _probes(names: DataFrame, form: int, text: Column, tolerance: Tolerance) ->
         .selectExpr("*", f"explode(sequence({sizes})) AS size")
         .selectExpr(
             "*",
+            "size AS block",
             f"{tolerance.pieces('size')} AS pieces",
-            f"xxhash64({form}, size) AS block",
             "own_size - size AS gap",
             f"{edits} AS edits",
         )
@@ -155,19 +152,18 @@ def _probes(names: DataFrame, form: int, text: Column, tolerance: Tolerance) ->
     )
 
 
-def _into_child_blocks(rows: DataFrame, cut: str, shift: str) -> DataFrame:
-    start, end = cut.format(piece="piece"), cut.format(piece="piece + 1")
-    child = f"xxhash64(block, piece, substring(text, {start} + {shift} + 1, {end} - {start}))"
-    return (
-        rows.where(f"{start} + {shift} >= 0 AND {end} + {shift} <= own_size")
-        .withColumn("block", F.expr(child))
-        .drop("piece", "shift", "cuts", "lanes")
-    )
+def _bounds(cut: str) -> list[str]:
+    return [f"{cut.format(piece='piece')} AS start", f"{cut.format(piece='piece + 1')} AS stop"]
+
+
+def _into_child_blocks(pieces: DataFrame) -> DataFrame:
+    child = F.expr("xxhash64(block, piece, substring(text, start + shift + 1, stop - start))")
+    return pieces.withColumn("block", child).drop("piece", "start", "stop", "shift", "cuts", "lanes")
 
 
 def _cut_members(members: DataFrame, cut: str) -> DataFrame:
     pieces = members.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-    return _into_child_blocks(pieces, cut, shift="0")
+    return _into_child_blocks(pieces.selectExpr("*", *_bounds(cut), "0 AS shift"))
 
 
 def _cut_probes(probes: DataFrame, cut: str) -> DataFrame:
@@ -177,10 +173,12 @@ def _cut_probes(probes: DataFrame, cut: str) -> DataFrame:
     That limits how far it can have moved from either end.
     """
     shifts = "greatest(-piece, gap - (edits - piece)), least(piece, gap + (edits - piece)), stride"
-    places = probes.selectExpr("*", "explode(sequence(0, edits)) AS piece").selectExpr(
-        "*", f"explode(sequence({shifts})) AS shift"
+    return _into_child_blocks(
+        probes.selectExpr("*", "explode(sequence(0, edits)) AS piece")
+        .selectExpr("*", *_bounds(cut))
+        .selectExpr("*", f"explode(sequence({shifts})) AS shift")
+        .where("(shift BETWEEN -start AND own_size - stop) IS TRUE")
     )
-    return _into_child_blocks(places, cut, shift="shift")
 
 
 def _small_blocks(
@@ -189,24 +187,28 @@ def _small_blocks(
     """Yield, level by level, the members and probes of final blocks, and the members' bytes."""
     cut = _EVEN_CUT
     while True:
-        members, probes = _cut_members(members, cut), _cut_probes(probes, cut)
-        blocks = members.groupBy("block").agg(
-            (F.count("*") > block_size).alias("crowded"),
+        members = _cut_members(members, cut)
+        blocks = members.groupBy("block", "size").agg(
+            F.expr(f"count(*) * {_PAIR_COST} > {block_size} AS crowded"),
             F.expr(f"sum(octet_length(key) + octet_length(text) + {_ROW_OVERHEAD_BYTES}) AS bytes"),
         )
-        size, crowded_size = blocks.selectExpr(
-            "coalesce(sum(bytes), 0)", "sum(bytes) FILTER (WHERE crowded)"
+        lengths, all_bytes, plan_bytes = blocks.selectExpr(
+            "collect_set(size)",
+            "coalesce(sum(bytes), 0)",
+            f"sum(4 * size + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE crowded)",
         ).first()
-        if not crowded_size:
-            yield members, probes, size
+        # Long names have very many probes, and mostly for lengths that no member has.
+        probes = _cut_probes(probes.where(f"size IN ({', '.join(map(str, [0, *lengths]))})"), cut)
+        if not plan_bytes:
+            yield members, probes, all_bytes
             return
-        # A plan row takes less room than four of the more than `block_size` members it stands for.
-        plan_size = 4 * crowded_size // block_size
-        crowded = broadcast_if_small(blocks.where("crowded").select("block"), plan_size)
+
+        crowded = broadcast_if_small(blocks.where("crowded").select("block"), plan_bytes)
         plan = materialize(_plan(members.join(crowded, "block", "semi"), block_size))
-        members = members.join(broadcast_if_small(plan, plan_size), "block", "left")
-        probes = probes.join(broadcast_if_small(plan, plan_size), "block", "left")
-        yield _settled(members, own_lane("lanes", "key")), _settled(probes, every_lane("lanes")), size
+        members = members.join(broadcast_if_small(plan, plan_bytes), "block", "left")
+        probes = probes.join(broadcast_if_small(plan, plan_bytes), "block", "left")
+        settled_members = _settled(members, own_lane("lanes", "key"))
+        yield settled_members, _settled(probes, every_lane("lanes")), all_bytes
         members, probes = members.where("cuts IS NOT NULL"), probes.where("cuts IS NOT NULL")
         cut = _PLANNED_CUT
 

@@ -16,11 +16,11 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
+from dealcast.functions.columns import union_all
 from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, Tolerance, near_pairs
 from dealcast.operators.keyed import every_lane, own_lane
-from dealcast.runtime import ship_with_tasks
+from dealcast.runtime import concurrently, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -40,14 +40,24 @@ _ANCHOR_LENGTHS = (1, 3, 8)
 def weighted_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Return (key, partner, score) for all keys of `left` and `right` that score at least 90."""
     # Reordering words keeps the letters, so names near by words have near sorted letters.
-    letters = F.array(
-        _sorted_letters(_words("key")), _sorted_letters(F.array_distinct(_words("key")))
-    )
-    forms = [(F.col("key"), _FULL_WEIGHT), (F.explode(F.array_distinct(letters)), _WORD_WEIGHT)]
+    variants = [_sorted_letters(_words("key")), _sorted_letters(F.array_distinct(_words("key")))]
+    letters = F.explode(F.array_distinct(F.array(*variants)))
     both = left.selectExpr("key", "true AS is_left").union(right.selectExpr("key", "false"))
-    candidates = near_pairs(left, right, forms, block_size).union(_covered(both, block_size))
-    similar = _scored(candidates.where(_SIMILAR_LENGTHS).distinct()).where(f"score >= {CUTOFF}")
-    return similar.union(_contained(both).distinct().withColumn("score", F.lit(90.0)))
+    *candidates, contained = concurrently(
+        left.sparkSession,
+        [
+            lambda: _found(near_pairs(left, right, F.col("key"), _FULL_WEIGHT, block_size)),
+            lambda: _found(near_pairs(left, right, letters, _WORD_WEIGHT, block_size)),
+            lambda: _found(_covered(both, block_size)),
+            lambda: _found(_contained(both)),
+        ],
+    )
+    similar = _scored(union_all(candidates).distinct()).where(f"score >= {CUTOFF}")
+    return similar.union(contained.withColumn("score", F.lit(90.0)))
+
+
+def _found(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.distinct())
 
 
 def _words(key: str) -> Column:
@@ -71,8 +81,11 @@ def _covered(both: DataFrame, block_size: int) -> DataFrame:
     A name can do without a tenth of its text, so it asks for its rarest words only, until more
     than a tenth is asked for. Usually that is one word. Blocks of frequent words are salted.
     """
-    words = both.select("*", F.explode(F.array_distinct(_words("key"))).alias("word")).selectExpr(
-        "key", "is_left", "xxhash64(word) AS word", "length(word) + 1 AS width"
+    words = (
+        both.withColumn("words", F.array_distinct(_words("key")))
+        .selectExpr("*", "length(concat_ws(' ', words)) AS full_width")
+        .selectExpr("key", "is_left", "full_width", "explode(words) AS text")
+        .selectExpr("* EXCEPT (text)", "xxhash64(text) AS word", "length(text) + 1 AS width")
     )
     frequent = (
         words.groupBy("word")
@@ -80,13 +93,12 @@ def _covered(both: DataFrame, block_size: int) -> DataFrame:
         .where("names > 2")
         .orderBy(F.desc("names"), "word")
         .limit(_COUNTED_WORDS)
-        .withColumn("lanes", F.ceil(F.col("names") / block_size))
     )
     words = words.join(F.broadcast(frequent), "word", "left")
+    words = words.withColumn("lanes", F.ceil(F.col("names") / block_size))
     asked = (
         words.selectExpr(
             "*",
-            "sum(width) OVER (PARTITION BY is_left, key) - 1 AS full_width",
             """sum(width) OVER (PARTITION BY is_left, key ORDER BY names NULLS FIRST, width DESC, word
                                 ROWS UNBOUNDED PRECEDING) - width AS rarer_width""",
         )
@@ -131,7 +143,7 @@ def _contained(both: DataFrame) -> DataFrame:
         .selectExpr("*", "xxhash64(is_left, substring(partner, place, size)) AS anchor")
     )
     excerpts = (
-        places.join(starts.hint("merge"), "anchor")
+        places.join(starts, "anchor")
         .where("span BETWEEN shortest AND longest AND place + span - 1 <= room")
         .selectExpr("substring(partner, place, span) AS key", "is_left", "partner")
     )
@@ -152,9 +164,12 @@ def _scored(pairs: DataFrame) -> DataFrame:
         F.concat_ws(" ", shared, F.array_except(other, own)).alias("other_set"),
     )
 
+    # Declared nondeterministic so that the cutoff is not pushed into the joins with a second call.
+    common = F.arrow_udf(_common_subsequence_lengths, "int").asNondeterministic()
+
     # Each score is a single division of whole numbers, so that equal fractions compare equal.
     def ratio(weight: float, a: str, b: str) -> Column:
-        return weight * _common_subsequence_lengths(a, b) / (F.length(a) + F.length(b))
+        return weight * common(a, b) / (F.length(a) + F.length(b))
 
     score = F.greatest(
         ratio(200.0, "key", "partner"),
@@ -162,7 +177,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
         ratio(190.0, "own_set", "other_set"),
         F.expr("190D * shared / (shared + least(length(own_set), length(other_set)))"),
     )
-    return texts.select("key", "partner", score.alias("score"))
+    return texts.select("key", "partner", F.when(F.expr(_SIMILAR_LENGTHS), score).alias("score"))
 
 
 def common_subsequence_length(a: str, b: str) -> int:
@@ -177,6 +192,5 @@ def common_subsequence_length(a: str, b: str) -> int:
     return len(a) - unmatched.bit_count()
 
 
-@F.arrow_udf(IntegerType())
 def _common_subsequence_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(map(common_subsequence_length, a.to_pylist(), b.to_pylist()), pa.int32())

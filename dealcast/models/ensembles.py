@@ -23,14 +23,7 @@ from dealcast.sources.store import StoredTable
 # Above this many rows, the balanced booster holds a tenth of them out to know when to stop.
 EARLY_STOPPING_ROWS = 10_000
 
-_COLUMNS = {
-    "featuresCol": "_features",
-    "labelCol": LABEL,
-    "weightCol": "_weight",
-    "rawPredictionCol": "_raw",
-    "predictionCol": "_prediction",
-    "probabilityCol": "_probability",
-}
+_COLUMNS = {"featuresCol": "_features", "labelCol": LABEL, "weightCol": "_weight"}
 
 
 class Model(Protocol):
@@ -175,7 +168,9 @@ def _fit(
         .sortWithinPartitions("row_no")
     )
     vectors = PipelineModel(stages).transform(arranged).select("_features", LABEL, *extras)
-    return Ensemble(PipelineModel([*stages, classifier.fit(materialize(vectors))]))
+    trees = classifier.fit(materialize(vectors))
+    trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+    return Ensemble(PipelineModel([*stages, trees]))
 
 
 def _partitions(rows: int) -> int:

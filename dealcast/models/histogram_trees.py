@@ -36,7 +36,7 @@ def to_slots(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return slots.astype(np.int32)
 
 
-def fit(
+def fit_trees(
     slots: np.ndarray,
     labels: np.ndarray,
     *,

@@ -1,25 +1,35 @@
 """First steps on the three raw inputs: parsed dates, stripped names, one row per company."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.functions.columns import drop_unnamed
-from dealcast.functions.dates import deal_day, parse_day
+from dealcast.functions.columns import drop_unnamed, require_columns
+from dealcast.functions.dates import parse_day
 from dealcast.functions.text import strip
 from dealcast.operators.keyed import first_per_key
 
 
 def dated_deals(deals: DataFrame) -> DataFrame:
     """Keep the deals that have a `deal_date`: the day announced, else the day completed."""
+    require_columns(deals, ["target_company", "announced_date", "completed_date"], "deal table")
     parsed = deals.withColumns(
         {
             "target_company": strip("target_company"),
             "announced": parse_day("announced_date"),
             "completed": parse_day("completed_date"),
-            "deal_date": deal_day(),
         }
     )
-    return parsed.where("deal_date IS NOT NULL")
+    dated = parsed.withColumn("deal_date", F.coalesce("announced", "completed"))
+    return dated.withColumn("row_no", _listing_order(deals)).where("deal_date IS NOT NULL")
+
+
+def _listing_order(deals: DataFrame) -> Column:
+    """What makes a deal the first: its row number, else its place in the exports, else its date."""
+    if "row_no" in deals.columns:
+        return F.col("row_no")
+    if {"file_path", "row_in_file"} <= set(deals.columns):
+        return F.struct("file_path", "row_in_file")
+    return F.col("deal_date")
 
 
 def clean_companies(companies: DataFrame) -> DataFrame:
@@ -35,8 +45,7 @@ def clean_companies(companies: DataFrame) -> DataFrame:
 
 def clean_board_changes(board_changes: DataFrame) -> DataFrame:
     """Add `appointed` and `appointed_year`, null for unreadable dates, and strip the name."""
-    appointed = parse_day("appointed_date")
-    changes = {"appointed": appointed, "appointed_year": F.year(appointed)}
     if "legal_name" in board_changes.columns:
-        changes["legal_name"] = strip("legal_name")
-    return board_changes.withColumns(changes)
+        board_changes = board_changes.withColumn("legal_name", strip("legal_name"))
+    dated = board_changes.withColumn("appointed", parse_day("appointed_date"))
+    return dated.withColumn("appointed_year", F.year("appointed"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealcast.runtime import shuffle_width
 
 BROADCAST_BYTES = 32 << 20
+MAX_BANDS = 16_384
 
 
 def first_per_key(
@@ -68,6 +69,11 @@ def top_per_group(
     return winners(heats.drop("_salt"), *groups)
 
 
+def band_count(spark: SparkSession) -> int:
+    """How many bands `running_totals` should get: several per task, as they are dealt by hash."""
+    return min(8 * shuffle_width(spark), MAX_BANDS)
+
+
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],

@@ -7,8 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.operators.keyed import running_totals
-from dealcast.runtime import materialize, shuffle_width
+from dealcast.operators.keyed import band_count, running_totals
+from dealcast.runtime import materialize
 from dealcast.schema import LABEL
 
 BY_MODEL = ("model_name",)
@@ -34,14 +34,15 @@ def curve_points(scores: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFra
     equally full bands. They only share out the sorting; no score is rounded.
     """
     judged = judged_scores(scores)
-    bands = shuffle_width(scores.sparkSession)
-    quantiles = judged.approxQuantile("score", [i / bands for i in range(bands)], 0.1 / bands)
-    splits = sorted({-math.inf, 0.0, *quantiles, math.inf})
+    bands = band_count(scores.sparkSession)
+    shares = ", ".join(f"{band / bands}D" for band in range(bands))
+    (quantiles,) = judged.selectExpr(f"approx_percentile(score, array({shares}), {2 * bands})").first()
+    splits = sorted({-math.inf, 0.0, *(quantiles or []), math.inf})
     tied = judged.groupBy(*groups, "score").agg(
         F.expr(f"count_if({LABEL} = 1) AS hits"), F.expr(f"count_if({LABEL} = 0) AS misses")
     )
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(tied)
-    falling = banded.withColumn("band", F.expr("-int(band)"))
+    falling = banded.withColumn("band", F.expr("coalesce(-int(band), 0)"))
     return running_totals(falling, groups, "band", [F.desc("score")], ["hits", "misses"])
 
 

@@ -5,7 +5,7 @@ is joined on, such as deals and board changes, is joined before that, once per c
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,35 +32,42 @@ class Accounts:
     def years(self) -> list[int]:
         return sorted({year for _, year in self.columns})
 
-    def amount(self, metric: str, year: int) -> str:
-        """SQL for an amount: null if it is NaN or has no column."""
-        column = self.columns.get((metric, year))
-        return f"nanvl(double({column}), NULL)" if column else "double(NULL)"
+    def packed(self, cells: Iterable[tuple[str, int]]) -> Column:
+        """The amounts of these (metric, year) cells as one array; null for NaN or no column.
+
+        Unfolding an array takes a short loop. Unfolding dozens of columns directly makes Spark
+        generate a method too long for the JVM to compile, which runs several times slower.
+        """
+        amounts = ", ".join(f"double({self.columns.get(cell, 'NULL')})" for cell in cells)
+        return F.expr(f"transform(CAST(array({amounts}) AS array<double>), x -> nanvl(x, NULL))")
 
     def filled_amounts(self) -> Column:
-        amounts = ", ".join(self.amount(*cell) for cell in self.columns)
-        return F.size(F.array_compact(F.expr(f"array({amounts})")))
+        """How many of a row's amounts are neither null nor NaN."""
+        return F.size(F.array_compact(self.packed(self.columns)))
 
 
-def _unfold(rows: Sequence[Sequence[str]], layout: str) -> Column:
-    """A generator of one output row per list of SQL expressions in `rows`."""
-    structs = ", ".join(f"CAST(struct({', '.join(row)}) AS struct<{layout}>)" for row in rows)
-    return F.expr(f"inline(CAST(array({structs}) AS array<struct<{layout}>>))")
+def _array_of(values: Iterable[int | str], element_type: str) -> str:
+    return f"CAST(array({', '.join(map(repr, values))}) AS array<{element_type}>)"
 
 
 def every_year(years: Sequence[int]) -> Column:
     """A generator of one `fiscal_year` row per year."""
-    return _unfold([[str(year)] for year in years], "fiscal_year int")
+    return F.expr(f"explode({_array_of(years, 'int')}) AS fiscal_year")
 
 
 def long_amounts(companies: DataFrame) -> DataFrame:
     """One row per company and amount column, with a null amount where nothing was reported."""
     accounts = Accounts.of(companies)
-    rows = [
-        (f"'{metric}'", str(year), accounts.amount(metric, year))
-        for metric, year in accounts.columns
-    ]
-    return companies.select("orgnr", _unfold(rows, "metric string, fiscal_year int, amount double"))
+    return (
+        companies.select("orgnr", accounts.packed(accounts.columns).alias("amounts"))
+        .selectExpr("orgnr", "posexplode(amounts) AS (place, amount)")
+        .selectExpr(
+            "orgnr",
+            f"{_array_of((metric for metric, _ in accounts.columns), 'string')}[place] AS metric",
+            f"{_array_of((year for _, year in accounts.columns), 'int')}[place] AS fiscal_year",
+            "amount",
+        )
+    )
 
 
 def company_years(
@@ -72,15 +79,21 @@ def company_years(
     as `previous_<metric>`.
     """
     accounts = Accounts.of(companies)
-    fields = [(metric, metric, 0) for metric in METRICS]
-    if with_previous:
-        fields += [(f"previous_{metric}", metric, 1) for metric in METRICS]
-    rows = [
-        (str(year), *(accounts.amount(metric, year - lag) for _, metric, lag in fields))
-        for year in (accounts.years if years is None else years)
+    years = accounts.years if years is None else years
+    span = range(min(years, default=1) - 1, max(years, default=0) + 1)
+    packed = accounts.packed((metric, year) for metric in METRICS for year in span)
+    lags = {"": 0, "previous_": 1} if with_previous else {"": 0}
+    amounts = [
+        f"_amounts[{place * len(span)} + fiscal_year - {lag} - {span.start}] AS {prefix}{metric}"
+        for prefix, lag in lags.items()
+        for place, metric in enumerate(METRICS)
     ]
-    layout = ", ".join(["fiscal_year int", *(f"{name} double" for name, _, _ in fields)])
-    return companies.select("*", _unfold(rows, layout)).drop(*accounts.columns.values())
+    return (
+        companies.withColumn("_amounts", packed)
+        .drop(*accounts.columns.values())
+        .select("*", every_year(years))
+        .selectExpr("* EXCEPT (_amounts)", *amounts)
+    )
 
 
 def panel_from_cells(cells: DataFrame) -> DataFrame:
@@ -105,9 +118,10 @@ def board_changes_per_year(board_changes: DataFrame) -> DataFrame:
     """Count the dated appointments per company and calendar year, and give the last one's day."""
     return (
         clean_board_changes(board_changes)
-        .where("orgnr IS NOT NULL AND appointed IS NOT NULL")
+        .where("orgnr IS NOT NULL")
         .groupBy("orgnr", "appointed_year")
-        .agg(F.count("*").alias("change_count"), F.max("appointed").alias("last_appointed"))
+        .agg(F.count("appointed").alias("change_count"), F.max("appointed").alias("last_appointed"))
+        .where("change_count > 0")
     )
 
 

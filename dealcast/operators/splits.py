@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.operators.keyed import lookup, running_totals
-from dealcast.runtime import shuffle_width
+from dealcast.operators.keyed import band_count, lookup, running_totals
 from dealcast.schema import LABEL, SEED, SPLIT_YEAR
 
 log = logging.getLogger(__name__)
@@ -94,9 +93,10 @@ def _deal_out(
     items: DataFrame, stratum: str, identity: Sequence[str], folds: int, seed: int
 ) -> DataFrame:
     """Shuffle each stratum by a seeded hash of `identity` and deal it out to the folds in turn."""
-    draw = F.xxhash64(F.lit(seed), *identity)
-    shuffled = items.withColumns(
-        {"_draw": draw, "_band": F.pmod(draw, shuffle_width(items.sparkSession)), "_one": F.lit(1)}
+    # Bands are ranges of the draw, so their number has no effect on the order.
+    band_width = 2**64 // band_count(items.sparkSession)
+    shuffled = items.withColumn("_draw", F.xxhash64(F.lit(seed), *identity)).selectExpr(
+        "*", f"coalesce(floor(_draw / {band_width}), 0) AS _band", "1 AS _one"
     )
     dealt = running_totals(shuffled, [stratum], "_band", ["_draw", *identity], ["_one"])
     return dealt.select(*items.columns, F.expr(f"int((running__one - 1) % {folds}) AS fold"))

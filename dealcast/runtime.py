@@ -37,10 +37,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once onto shared storage, so that reusing it survives lost executors."""
+def materialize(frame: DataFrame, on_all_cores: bool = False) -> DataFrame:
+    """Compute `frame` once onto shared storage, so that reusing it survives lost executors.
+
+    `on_all_cores` is for a result that may be small but is the start of much work; see `spread`.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities: Spark cannot plan a union of checkpoints that share filtered columns.
+    stored = frame.toDF(*frame.columns).checkpoint()
+    if on_all_cores and (wider := spread(stored)) is not stored:
+        return wider.checkpoint()
+    return stored
 
 
 def shuffle_width(spark: SparkSession) -> int:
