@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from dealcast.errors import MissingInputError
 from dealcast.models.encoding import INDUSTRY_PREFIX, FeatureSpace
 from dealcast.operators.splits import ClassCounts, past_rows
-from dealcast.runtime import materialize, spread
+from dealcast.runtime import pin_layout, spread
 from dealcast.schema import LABEL, NUMERIC_FEATURES, SEED, SPLIT_YEAR
 from dealcast.sources.store import StoredTable
 
@@ -168,7 +168,7 @@ def _fit(
         .sortWithinPartitions("row_no")
     )
     vectors = PipelineModel(stages).transform(arranged).select("_features", LABEL, *extras)
-    trees = classifier.fit(materialize(vectors))
+    trees = classifier.fit(pin_layout(vectors))
     trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
     return Ensemble(PipelineModel([*stages, trees]))
 

@@ -40,16 +40,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, on_all_cores: bool = False) -> DataFrame:
     """Compute `frame` once onto shared storage, so that reusing it survives lost executors.
 
-    `on_all_cores` is for a result that may be small but is the start of much work; see `spread`.
+    Unlike a checkpoint, a Parquet copy is compressed, can be read column by column and tells the
+    planner its true size. `on_all_cores` is for a result that may be small but is the start of
+    much work; see `spread`.
     """
-    shared_folder(frame.sparkSession)
-    # Fresh column identities: Spark cannot plan a union of checkpoints that share filtered columns.
-    stored = frame.toDF(*frame.columns).checkpoint()
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "step")
+    frame.write.parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
     if on_all_cores and (wider := spread(stored)) is not stored:
-        return wider.checkpoint()
+        return materialize(wider)
     return stored
 
 
+def pin_layout(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but every row keeps its partition and its place in it."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Return the number of tasks over which a hot key should be spread."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
