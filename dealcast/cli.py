@@ -134,7 +134,8 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 @_command("--training-set", "--output", "--model", "--years")
 def backtest_years(spark: SparkSession, args: Namespace) -> None:
     """Score each year with a model that knew only the years before it."""
-    scored = backtest(read_training_rows(spark, args.training_set), args.years, LEARNERS[args.model])
+    rows = read_training_rows(spark, args.training_set)
+    scored = backtest(rows, args.years, LEARNERS[args.model])
     StoredTable(spark, args.output).replace(scored)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dealcast.functions.columns import union_all
 from dealcast.functions.text import clean_name, match_key
-from dealcast.matching.edit_join import CUTOFF, levenshtein_pairs
+from dealcast.matching.edit_join import CUTOFF, linking_pairs
 from dealcast.operators.components import connected_components
 from dealcast.operators.keyed import lookup
 from dealcast.runtime import materialize
@@ -19,8 +19,7 @@ def spelling_clusters(deals: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
         .where("key <> ''"),
         on_all_cores=True,
     )
-    links = levenshtein_pairs(names, names, cutoff).where("key < partner").select("key", "partner")
-    members = connected_components(links).withColumnRenamed("node", "key")
+    members = connected_components(linking_pairs(names, cutoff)).withColumnRenamed("node", "key")
     clusters = (
         members.join(names, "key")
         .groupBy("component")

@@ -106,15 +106,45 @@ def ambiguous_names(companies: DataFrame) -> DataFrame:
     )
 
 
+def _first_rows(companies: DataFrame) -> DataFrame:
+    by_key = companies.groupBy(match_key("legal_name").alias("key"))
+    return by_key.agg(F.min("row_no").alias("row_no"))
+
+
+def contested_matches(deals: DataFrame, companies: DataFrame) -> DataFrame:
+    """List the targets whose best weighted score several different company names share.
+
+    Row order alone then picks the winner. A bare word like 'Holding' fits hundreds of names, and
+    its deals label a company that was probably never bought.
+    """
+    targets = deals.groupBy(match_key("target_company").alias("key")).count()
+    by_score = first_per_key(
+        scored_choices(targets, _first_rows(companies), weighted_pairs),
+        ["key", "score"],
+        tied_names=F.count("*"),
+    )
+    return (
+        first_per_key(by_score, ["key"], -F.col("score"))
+        .where("tied_names > 1")
+        .join(targets, "key")
+        .selectExpr(
+            "key AS target_key",
+            "count AS deal_count",
+            "score",
+            "tied_names",
+            "partner AS winning_key",
+            "row_no AS company_row_no",
+        )
+    )
+
+
 def near_misses(
     deals: DataFrame, companies: DataFrame, floor: int = 80, per_target: int = 3
 ) -> DataFrame:
     """List the nearest companies, by edit similarity from `floor` up, of targets below 90."""
-    choices = companies.groupBy(match_key("legal_name").alias("key")).agg(
-        F.min("row_no").alias("row_no")
-    )
     wanted = deals.select(match_key("target_company").alias("key"))
-    scored = scored_choices(wanted, choices, partial(levenshtein_pairs, cutoff=floor))
+    scorer = partial(levenshtein_pairs, cutoff=floor)
+    scored = scored_choices(wanted, _first_rows(companies), scorer)
     nearest = top_per_group(
         scored, ["key"], [F.desc("score"), "row_no"], per_target, "candidate_rank"
     )

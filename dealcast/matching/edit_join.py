@@ -2,15 +2,18 @@
 
 Cut a name into k + 1 pieces: k edits must leave one piece intact, at a predictable place in the
 other name (Pass-Join, Li et al., VLDB 2011). So an equi-join on pieces finds every pair. The names
-that share a piece form a block.
+that have a piece are the members of its block, and those that look for it are its probes.
 
 Pieces like 'lding as' make blocks that hold a fixed share of all names. Such a crowded block is
 cut again, this time where its members differ, until blocks are small. The argument holds for any
 way of cutting, so nothing is lost. A block whose members are too alike to be told apart is salted.
+
+All functions take frames of distinct, non-empty `key` values. They read them several times, so
+the frames should be materialized.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +25,7 @@ from dealcast.runtime import materialize
 
 CUTOFF = 90
 
-# Up to this many names, going through a block is cheaper than cutting it again.
+# Up to this many members, going through a block is cheaper than cutting it again.
 BLOCK_SIZE = 2000
 
 # Long names use most letters, so their inventories rule little out and each pair costs far more.
@@ -41,8 +44,9 @@ _IS_NEAR = """CASE WHEN bit_count(inventory & ~partner_inventory) > losses THEN
                    WHEN bit_count(partner_inventory & ~inventory) > losses - gap THEN false
                    ELSE levenshtein(text, partner_text, edits) >= 0 END"""
 
-_EVEN_CUT = "int(({piece}) * size div pieces)"
-_PLANNED_CUT = "cuts[{piece}]"
+# Where a piece starts and stops.
+_EVEN_CUTS = ("int(piece * size div pieces) AS start", "int((piece + 1) * size div pieces) AS stop")
+_PLANNED_CUTS = ("cuts[piece] AS start", "cuts[piece + 1] AS stop")
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,12 @@ class Tolerance:
     share: Fraction
     substitutions: bool = True
 
+    @classmethod
+    def for_similarity(cls, cutoff: int) -> "Tolerance":
+        if not 0 < cutoff <= 100:
+            raise ValueError(f"The cutoff must lie between 1 and 100, not {cutoff}")
+        return cls(Fraction(100 - cutoff, 100))
+
     @property
     def _stretch(self) -> Fraction:
         return (1 if self.substitutions else 1 + self.share) / (1 - self.share)
@@ -82,34 +92,67 @@ def levenshtein_pairs(
     left: DataFrame, right: DataFrame, cutoff: int = CUTOFF, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Return (key, partner, score) wherever 100 * (1 - distance / longer length) >= `cutoff`."""
-    if not 0 < cutoff <= 100:
-        raise ValueError(f"The cutoff must lie between 1 and 100, not {cutoff}")
-    tolerance = Tolerance(Fraction(100 - cutoff, 100))
-    pairs = near_pairs(left, right, F.col("key"), tolerance, block_size).distinct()
+    blocks = Blocks.of(left, right, F.col("key"), Tolerance.for_similarity(cutoff), block_size)
     longer = "greatest(length(key), length(partner))"
     # A single division of whole numbers, so that equal fractions give equal scores.
-    return pairs.selectExpr("*", f"100D * ({longer} - levenshtein(key, partner)) / {longer} AS score")
+    score = f"100D * ({longer} - levenshtein(key, partner)) / {longer} AS score"
+    return blocks.pairs().selectExpr("*", score)
 
 
-def near_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    text: Column,
-    tolerance: Tolerance,
-    block_size: int = BLOCK_SIZE,
+def linking_pairs(
+    names: DataFrame, cutoff: int = CUTOFF, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Pair each `key` of `left` with the keys of `right` (`partner`) whose `text` is near its own.
+    """Return enough of the `levenshtein_pairs` within `names` to connect the same names.
 
-    Pairs may repeat. For a tolerance without substitutions they are a superset, which the caller's
-    score narrows. Both sides need non-empty keys and are read repeatedly, so materialize them.
+    A large group of near copies has too many pairs to list. But two names that are both near the
+    hub of their block are connected through it, so they are kept from meeting each other.
     """
-    members, probes = _members(right, text, tolerance), _probes(left, text, tolerance)
-    member_levels, probe_levels, sizes = zip(*_small_blocks(members, probes, block_size))
-    members = union_all(member_levels).selectExpr(
-        "block", "key AS partner", "text AS partner_text", "inventory AS partner_inventory"
-    )
-    pairs = union_all(probe_levels).join(broadcast_if_small(members, sum(sizes)), "block")
-    return pairs.where(_IS_NEAR).select("key", "partner")
+    tolerance = Tolerance.for_similarity(cutoff)
+    blocks = Blocks.of(names, names, F.col("key"), tolerance, block_size)
+    edits = tolerance.edits("own_size", "size")
+    is_spoke = f"(key <> hub AND levenshtein(key, coalesce(hub, ''), {edits}) >= 0) IS TRUE"
+
+    def divided(rows: DataFrame, half: str) -> DataFrame:
+        halves = rows.withColumn("half", F.expr(half))
+        return halves.withColumn("block", F.xxhash64("block", "half"))
+
+    members = divided(blocks.members, is_spoke)
+    visited = f"if({is_spoke}, array(false), array(false, true))"
+    probes = divided(blocks.probes, f"explode_outer({visited})")
+    return replace(blocks, members=members, probes=probes).pairs()
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Members and probes with the `block` in which they meet, and the members' size."""
+
+    members: DataFrame
+    probes: DataFrame
+    member_bytes: int
+
+    @classmethod
+    def of(
+        cls, left: DataFrame, right: DataFrame, text: Column, tolerance: Tolerance, block_size: int
+    ) -> "Blocks":
+        """Let `left` probe `right` by the `text` made from each key. Runs jobs for each level."""
+        start = _members(right, text, tolerance), _probes(left, text, tolerance)
+        levels = list(_levels(*start, block_size))
+        return cls(
+            union_all(level.members for level in levels),
+            union_all(level.probes for level in levels),
+            sum(level.member_bytes for level in levels),
+        )
+
+    def pairs(self) -> DataFrame:
+        """Return (key, partner) for the probes and members whose texts are near.
+
+        Without substitutions this is a superset, which the caller's score has to narrow.
+        """
+        partners = self.members.selectExpr(
+            "block", "key AS partner", "text AS partner_text", "inventory AS partner_inventory"
+        )
+        met = self.probes.join(broadcast_if_small(partners, self.member_bytes), "block")
+        return met.where(_IS_NEAR).select("key", "partner").distinct()
 
 
 def _texts(names: DataFrame, text: Column) -> DataFrame:
@@ -152,21 +195,17 @@ def _probes(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _bounds(cut: str) -> list[str]:
-    return [f"{cut.format(piece='piece')} AS start", f"{cut.format(piece='piece + 1')} AS stop"]
-
-
 def _into_child_blocks(pieces: DataFrame) -> DataFrame:
-    child = F.expr("xxhash64(block, piece, substring(text, start + shift + 1, stop - start))")
-    return pieces.withColumn("block", child).drop("piece", "start", "stop", "shift", "cuts", "lanes")
+    child = "xxhash64(block, piece, substring(text, start + shift + 1, stop - start)) AS block"
+    return pieces.selectExpr("* EXCEPT (block, piece, start, stop, shift)", child)
 
 
-def _cut_members(members: DataFrame, cut: str) -> DataFrame:
+def _cut_members(members: DataFrame, cuts: tuple[str, str]) -> DataFrame:
     pieces = members.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-    return _into_child_blocks(pieces.selectExpr("*", *_bounds(cut), "0 AS shift"))
+    return _into_child_blocks(pieces.selectExpr("*", *cuts, "0 AS shift"))
 
 
-def _cut_probes(probes: DataFrame, cut: str) -> DataFrame:
+def _cut_probes(probes: DataFrame, cuts: tuple[str, str]) -> DataFrame:
     """Look for each piece wherever it can lie.
 
     Some intact piece has exactly as many edits before it as its number, and the rest after it.
@@ -175,42 +214,45 @@ def _cut_probes(probes: DataFrame, cut: str) -> DataFrame:
     shifts = "greatest(-piece, gap - (edits - piece)), least(piece, gap + (edits - piece)), stride"
     return _into_child_blocks(
         probes.selectExpr("*", "explode(sequence(0, edits)) AS piece")
-        .selectExpr("*", *_bounds(cut))
+        .selectExpr("*", *cuts)
         .selectExpr("*", f"explode(sequence({shifts})) AS shift")
         .where("(shift BETWEEN -start AND own_size - stop) IS TRUE")
     )
 
 
-def _small_blocks(
-    members: DataFrame, probes: DataFrame, block_size: int
-) -> Iterator[tuple[DataFrame, DataFrame, int]]:
-    """Yield, level by level, the members and probes of final blocks, and the members' bytes."""
-    cut = _EVEN_CUT
+def _levels(members: DataFrame, probes: DataFrame, block_size: int) -> Iterator[Blocks]:
+    """Cut again and again, each time yielding the blocks that are not cut any further."""
+    cuts = _EVEN_CUTS
     while True:
-        members = _cut_members(members, cut)
+        members = _cut_members(members, cuts).drop("cuts")
         blocks = members.groupBy("block", "size").agg(
-            F.expr(f"count(*) * {_PAIR_COST} > {block_size} AS crowded"),
+            F.expr(f"ceil(count(*) * {_PAIR_COST} / {block_size}) AS lanes"),
             F.expr(f"sum(octet_length(key) + octet_length(text) + {_ROW_OVERHEAD_BYTES}) AS bytes"),
         )
-        lengths, all_bytes, plan_bytes = blocks.selectExpr(
+        lengths, member_bytes, plan_bytes = blocks.selectExpr(
             "collect_set(size)",
             "coalesce(sum(bytes), 0)",
-            f"sum(4 * size + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE crowded)",
+            f"sum(6 * size + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE lanes > 1)",
         ).first()
         # Long names have very many probes, and mostly for lengths that no member has.
-        probes = _cut_probes(probes.where(f"size IN ({', '.join(map(str, [0, *lengths]))})"), cut)
+        probes = probes.where(f"size IN ({', '.join(map(str, [0, *lengths]))})")
+        probes = _cut_probes(probes, cuts).drop("cuts")
         if not plan_bytes:
-            yield members, probes, all_bytes
+            no_hub = (rows.selectExpr("*", "string(NULL) AS hub") for rows in (members, probes))
+            yield Blocks(*no_hub, member_bytes)
             return
 
-        crowded = broadcast_if_small(blocks.where("crowded").select("block"), plan_bytes)
-        plan = materialize(_plan(members.join(crowded, "block", "semi"), block_size))
-        members = members.join(broadcast_if_small(plan, plan_bytes), "block", "left")
-        probes = probes.join(broadcast_if_small(plan, plan_bytes), "block", "left")
-        settled_members = _settled(members, own_lane("lanes", "key"))
-        yield settled_members, _settled(probes, every_lane("lanes")), all_bytes
-        members, probes = members.where("cuts IS NOT NULL"), probes.where("cuts IS NOT NULL")
-        cut = _PLANNED_CUT
+        crowded = broadcast_if_small(blocks.where("lanes > 1").select("block", "lanes"), plan_bytes)
+        crowd = materialize(members.join(crowded, "block"))
+        plan = broadcast_if_small(materialize(_plan(crowd, plan_bytes)), plan_bytes)
+        yield Blocks(
+            _settled(members.join(plan, "block", "left"), own_lane("lanes", "key")),
+            _settled(probes.join(plan, "block", "left"), every_lane("lanes")),
+            member_bytes,
+        )
+        recut = plan.where("cuts IS NOT NULL").select("block", "cuts")
+        members, probes = crowd.drop("lanes").join(recut, "block"), probes.join(recut, "block")
+        cuts = _PLANNED_CUTS
 
 
 def _settled(rows: DataFrame, lane: Column) -> DataFrame:
@@ -218,33 +260,44 @@ def _settled(rows: DataFrame, lane: Column) -> DataFrame:
     return in_lanes.withColumn("block", F.xxhash64("block", "lane")).drop("cuts", "lanes", "lane")
 
 
-def _plan(members: DataFrame, block_size: int) -> DataFrame:
-    """Decide per crowded block: new `cuts` that share out its variety evenly, or else `lanes`.
+def _plan(crowd: DataFrame, plan_bytes: int) -> DataFrame:
+    """Give each crowded block `lanes`, a member as `hub`, and `cuts` if they halve its pairs."""
+    proposed = crowd.join(broadcast_if_small(_cuts_by_variety(crowd), plan_bytes), "block")
+    parent = ["parent", "cuts", "pieces", "lanes"]
+    return (
+        _cut_members(proposed.withColumn("parent", F.col("block")), _PLANNED_CUTS)
+        .groupBy(*parent, "block")
+        .agg(F.count("*").alias("n"), F.min("key").alias("hub"))
+        .groupBy(*parent)
+        .agg(
+            F.expr("2 * sum(pow(n, 2)) <= pow(sum(n) / pieces, 2) AS pays"),
+            F.expr("max_by(hub, (n, hub)) AS hub"),
+        )
+        .selectExpr("parent AS block", "if(pays, cuts, NULL) AS cuts", "lanes", "hub")
+    )
+
+
+def _cuts_by_variety(crowd: DataFrame) -> DataFrame:
+    """Propose per block the `cuts` that give every piece the same share of its variety.
 
-    A position's variety is minus the log of the chance that two members agree on it. Cutting has
-    to promise fewer than a quarter of the pairs. Each level uses up variety, so cutting ends.
+    A position's variety is minus the log of the chance that two members agree on it.
     """
-    variety = (
-        members.selectExpr("block", "pieces", "posexplode(split(text, '')) AS (position, letter)")
+    return (
+        crowd.selectExpr("block", "pieces", "posexplode(split(text, '')) AS (position, letter)")
         .groupBy("block", "pieces", "position", "letter")
         .agg(F.count("*").alias("n"))
         .groupBy("block", "pieces", "position")
-        .agg(F.sum("n").alias("names"), F.expr("ln(pow(sum(n), 2) / sum(pow(n, 2))) AS variety"))
-    )
-    owners = variety.selectExpr(
-        "*",
-        """least(pieces - 1, floor(pieces * try_divide(
-               sum(variety) OVER (PARTITION BY block ORDER BY position) - variety / 2,
-               sum(variety) OVER (PARTITION BY block)))) AS owner""",
-    )
-    return (
-        owners.groupBy("block", "pieces", "names")
-        .agg(F.collect_list("owner").alias("owners"), F.sum("variety").alias("variety"))
+        .agg(F.expr("ln(pow(sum(n), 2) / sum(pow(n, 2))) AS variety"))
+        .selectExpr(
+            "*",
+            """least(pieces - 1, floor(pieces * try_divide(
+                   sum(variety) OVER (PARTITION BY block ORDER BY position) - variety / 2,
+                   sum(variety) OVER (PARTITION BY block)))) AS owner""",
+        )
+        .groupBy("block", "pieces")
+        .agg(F.collect_list("owner").alias("owners"))
         .selectExpr(
             "block",
-            """if(variety / pieces > ln(4 * pieces),
-                  transform(sequence(0, pieces), i -> size(filter(owners, owner -> owner < i))),
-                  NULL) AS cuts""",
-            f"ceil(names / {block_size}) AS lanes",
+            "transform(sequence(0, pieces), i -> size(filter(owners, owner -> owner < i))) AS cuts",
         )
     )

@@ -29,6 +29,7 @@ def attach_org_numbers(
     keyed = deals.drop(NUMBER, "orgnr_match_found").withColumn("_name", clean_name(target))
     numbers = names.selectExpr("clean_name AS _name", NUMBER)
     if deals.isStreaming:
+        # A stream cannot be joined to its own distinct keys; adaptive execution splits a hot name.
         joined = keyed.join(numbers, "_name", "left")
     else:
         joined = lookup(keyed, numbers, ["_name"], ["row_no" if "row_no" in deals.columns else "*"])

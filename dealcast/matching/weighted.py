@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.columns import union_all
-from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, Tolerance, near_pairs
+from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, Blocks, Tolerance
 from dealcast.operators.keyed import every_lane, own_lane
 from dealcast.runtime import concurrently, materialize, ship_with_tasks
 
@@ -43,21 +43,19 @@ def weighted_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SI
     variants = [_sorted_letters(_words("key")), _sorted_letters(F.array_distinct(_words("key")))]
     letters = F.explode(F.array_distinct(F.array(*variants)))
     both = left.selectExpr("key", "true AS is_left").union(right.selectExpr("key", "false"))
-    *candidates, contained = concurrently(
-        left.sparkSession,
-        [
-            lambda: _found(near_pairs(left, right, F.col("key"), _FULL_WEIGHT, block_size)),
-            lambda: _found(near_pairs(left, right, letters, _WORD_WEIGHT, block_size)),
-            lambda: _found(_covered(both, block_size)),
-            lambda: _found(_contained(both)),
-        ],
-    )
-    similar = _scored(union_all(candidates).distinct()).where(f"score >= {CUTOFF}")
-    return similar.union(contained.withColumn("score", F.lit(90.0)))
 
+    def near(text: Column, tolerance: Tolerance) -> DataFrame:
+        return materialize(Blocks.of(left, right, text, tolerance, block_size).pairs())
 
-def _found(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.distinct())
+    searches = [
+        lambda: near(F.col("key"), _FULL_WEIGHT),
+        lambda: near(letters, _WORD_WEIGHT),
+        lambda: materialize(_covered(both, block_size)),
+        lambda: materialize(_contained(both).distinct()),
+    ]
+    *candidates, contained = concurrently(left.sparkSession, searches)
+    similar = _scored(union_all(candidates).distinct()).where(f"score >= {CUTOFF}")
+    return similar.union(contained.withColumn("score", F.lit(90.0)))
 
 
 def _words(key: str) -> Column:
@@ -99,7 +97,8 @@ def _covered(both: DataFrame, block_size: int) -> DataFrame:
     asked = (
         words.selectExpr(
             "*",
-            """sum(width) OVER (PARTITION BY is_left, key ORDER BY names NULLS FIRST, width DESC, word
+            """sum(width) OVER (PARTITION BY is_left, key
+                                ORDER BY names NULLS FIRST, width DESC, word
                                 ROWS UNBOUNDED PRECEDING) - width AS rarer_width""",
         )
         .where("10 * rarer_width <= full_width")

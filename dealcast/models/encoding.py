@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealcast.errors import InputError
 from dealcast.functions.numeric import finite_or_zero_sql

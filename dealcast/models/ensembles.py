@@ -81,7 +81,7 @@ class Ensemble:
 
     @property
     def space(self) -> FeatureSpace:
-        indexers = [stage for stage in self.pipeline.stages if isinstance(stage, StringIndexerModel)]
+        indexers = [each for each in self.pipeline.stages if isinstance(each, StringIndexerModel)]
         names = indexers[0].labels if indexers else []
         return FeatureSpace(tuple(name.removeprefix(INDUSTRY_PREFIX) for name in names))
 

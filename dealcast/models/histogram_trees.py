@@ -20,7 +20,14 @@ _MIN_GAIN = 1e-6
 
 # A leaf is its own left child and its range covers all slots, so rows that reach it stay there.
 _NODE = np.dtype(
-    [("column", int), ("low", "i4"), ("high", "i4"), ("left", int), ("value", float), ("gain", float)]
+    [
+        ("column", int),
+        ("low", np.int32),
+        ("high", np.int32),
+        ("left", int),
+        ("value", float),
+        ("gain", float),
+    ]
 )
 
 
@@ -62,7 +69,8 @@ def fit_trees(
         derivatives = np.stack([weights * (chances - labels), weights * chances * (1 - chances)])
         sampled = random.random(len(labels)) < row_share
         drawn = random.permutation(features) < feature_share * features
-        tree, leaves = _grow(slots, derivatives, sampled, drawn.repeat(slots_per_feature), max_depth)
+        allowed = drawn.repeat(slots_per_feature)
+        tree, leaves = _grow(slots, derivatives, sampled, allowed, max_depth)
         tree["value"] *= learning_rate
         margins += tree["value"].take(leaves)
         trees.append(tree)
@@ -101,7 +109,7 @@ def _descend(tree: np.ndarray, nodes: np.ndarray, slots: np.ndarray) -> np.ndarr
 def _histograms(
     slots: np.ndarray, derivatives: np.ndarray, owners: np.ndarray, count: int, width: int
 ) -> np.ndarray:
-    """Sum both derivatives per slot for `count` nodes; rows whose owner is negative take no part."""
+    """Sum both derivatives per slot for `count` nodes, leaving out rows with a negative owner."""
     rows = np.flatnonzero(owners >= 0)
     cells = (slots.take(rows, axis=0) + width * owners.take(rows)[:, None]).ravel()
     sums = [

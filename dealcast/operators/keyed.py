@@ -92,7 +92,7 @@ def running_totals(
     offsets = bands.select(
         *groups,
         band,
-        *((F.sum(name).over(up_to_band) - F.col(name)).alias(f"running_{name}") for name in amounts),
+        *((F.sum(n).over(up_to_band) - F.col(n)).alias(f"running_{n}") for n in amounts),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
     up_to_row = (

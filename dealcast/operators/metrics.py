@@ -36,7 +36,8 @@ def curve_points(scores: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFra
     judged = judged_scores(scores)
     bands = band_count(scores.sparkSession)
     shares = ", ".join(f"{band / bands}D" for band in range(bands))
-    (quantiles,) = judged.selectExpr(f"approx_percentile(score, array({shares}), {2 * bands})").first()
+    sketch = f"approx_percentile(score, array({shares}), {2 * bands})"
+    (quantiles,) = judged.selectExpr(sketch).first()
     splits = sorted({-math.inf, 0.0, *(quantiles or []), math.inf})
     tied = judged.groupBy(*groups, "score").agg(
         F.expr(f"count_if({LABEL} = 1) AS hits"), F.expr(f"count_if({LABEL} = 0) AS misses")
@@ -166,6 +167,23 @@ def classification_report(
     )
 
 
+def calibration(scores: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
+    """Compare the mean score with the share of deals in each tenth of the range from 0 to 1.
+
+    Class weights make scores far higher than real chances. This table translates them back.
+    """
+    return (
+        judged_scores(scores)
+        .groupBy(*groups, F.expr("int(least(floor(score * 10), 9)) AS score_tenth"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(LABEL).alias("positives"),
+            F.avg("score").alias("mean_score"),
+            F.avg(LABEL).alias("deal_rate"),
+        )
+    )
+
+
 def estimated_rank_metrics(
     scores: DataFrame,
     groups: Sequence[str] = BY_MODEL,
@@ -212,7 +230,8 @@ def estimated_thresholds(
     scores: DataFrame, top_percents: Sequence[int], groups: Sequence[str] = BY_MODEL
 ) -> DataFrame:
     """Estimate the scores that select the given percentages, to about 0.01% of a group's rows."""
-    quantiles = F.percentile_approx("score", [1 - percent / 100 for percent in top_percents], 10_000)
+    shares_below = [1 - percent / 100 for percent in top_percents]
+    quantiles = F.percentile_approx("score", shares_below, 10_000)
     by_percent = F.map_from_arrays(F.lit(list(top_percents)), quantiles)
     return (
         valid_scores(scores)

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.functions.numeric import finite_or_zero_sql
 from dealcast.operators.keyed import band_count, lookup, running_totals
-from dealcast.schema import LABEL, SEED, SPLIT_YEAR
+from dealcast.schema import LABEL, NUMERIC_FEATURES, SEED, SPLIT_YEAR
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +85,36 @@ def split_balance(rows: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame:
     )
 
 
+def feature_drift(rows: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame:
+    """Measure per numeric feature how far the test years' values are from the training years'.
+
+    Values are taken as the models see them and binned on a signed logarithmic scale. `shift` is
+    the share of rows that would have to change bin to make both sides alike.
+    """
+    values = ", ".join(f"'{name}', {finite_or_zero_sql(name)}" for name in NUMERIC_FEATURES)
+    return (
+        rows.where("fiscal_year IS NOT NULL")
+        .selectExpr(
+            f"fiscal_year < {split_year} AS is_past",
+            f"stack({len(NUMERIC_FEATURES)}, {values}) AS (feature_name, x)",
+        )
+        .groupBy("feature_name", F.expr("int(signum(x) * ceil(2 * log1p(abs(x)))) AS bin"))
+        .agg(F.expr("count_if(is_past) AS train"), F.expr("count_if(NOT is_past) AS test"))
+        .selectExpr(
+            "feature_name",
+            "bin",
+            "try_divide(train, sum(train) OVER (PARTITION BY feature_name)) AS train_share",
+            "try_divide(test, sum(test) OVER (PARTITION BY feature_name)) AS test_share",
+        )
+        .groupBy("feature_name")
+        .agg(
+            F.expr("sum(train_share * int(bin = 0)) AS train_zero_share"),
+            F.expr("sum(test_share * int(bin = 0)) AS test_zero_share"),
+            F.expr("sum(abs(train_share - test_share)) / 2 AS shift"),
+        )
+    )
+
+
 def warn_without_test_positives(positives: int) -> None:
     if positives == 0:
         log.warning("The test years have no positive row, so ranking quality cannot be measured.")

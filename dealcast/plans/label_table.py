@@ -20,7 +20,8 @@ def name_histories(deals: DataFrame, names: DataFrame) -> DataFrame:
     Deals are summed up before the join, so a name that very many of them carry is one row.
     """
     named = dated_deals(deals).withColumn("clean_name", clean_name("target_company"))
-    return deal_histories(named, "clean_name").join(names.select("clean_name", NUMBER), "clean_name")
+    numbers = names.select("clean_name", NUMBER)
+    return deal_histories(named, "clean_name").join(numbers, "clean_name")
 
 
 def first_deals(deals: DataFrame, registry: DataFrame) -> DataFrame:

@@ -63,8 +63,13 @@ def model_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a deal really followed each level of each model's score."""
+    return metrics.calibration(_scores(spark, data_dir))
+
+
 def approx_rank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's ROC AUC to within 0.005 and average precision to within 0.01, without sorting."""
+    """Each model's ROC AUC to within 0.005 and average precision to within 0.01, from bins."""
     return metrics.estimated_rank_metrics(_scores(spark, data_dir))
 
 

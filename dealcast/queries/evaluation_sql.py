@@ -57,8 +57,8 @@ CLASSIFICATION_REPORT = f"""
 WITH classes AS (
     SELECT model_name, actual, row_count AS correct,
            sum(row_count) OVER (PARTITION BY model_name, actual) AS n,
-           coalesce(correct / nullif(sum(row_count) OVER (PARTITION BY model_name, predicted), 0), 0)
-               AS p,
+           sum(row_count) OVER (PARTITION BY model_name, predicted) AS called,
+           coalesce(correct / nullif(called, 0), 0) AS p,
            coalesce(correct / nullif(n, 0), 0) AS r, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM ({CONFUSION_MATRIX}) QUALIFY actual = predicted)
 SELECT model_name, actual::varchar AS report_line, p AS precision_value, r AS recall_value,
@@ -75,6 +75,12 @@ SELECT model_name, 'accuracy', NULL, NULL, sum(correct) / sum(n), sum(n)::bigint
 FROM classes GROUP BY 1
 """
 
+SCORE_CALIBRATION = f"""
+SELECT model_name, least(floor(score * 10), 9)::int AS score_tenth, count(*) AS row_count,
+       sum(y)::bigint AS positives, avg(score) AS mean_score, positives / row_count AS deal_rate
+FROM {_JUDGED} GROUP BY model_name, score_tenth
+"""
+
 CAPACITY_REPORT = f"""
 SELECT model_name, capacity, threshold, count(*) FILTER (score >= threshold) AS predicted,
        count(*) FILTER (score >= threshold AND y = 1) AS captured, sum(y)::bigint AS positives,
@@ -107,10 +113,11 @@ _BEST_ROW_PER_COMPANY = f"""(
 TOP_LEADS_PER_COMPANY = f"SELECT {_LEAD}, scored_rows FROM {_best_500(_BEST_ROW_PER_COMPANY)}"
 
 LEAD_LIST_OVERLAP = f"""
+WITH leads AS MATERIALIZED {LEAD_ROWS}
 SELECT a.model_name AS model_a, b.model_name AS model_b, count(DISTINCT a.orgnr) AS companies_a,
        count(DISTINCT b.orgnr) AS companies_b,
        count(DISTINCT a.orgnr) FILTER (a.orgnr = b.orgnr) AS shared_companies,
        shared_companies / nullif(companies_a + companies_b - shared_companies, 0) AS jaccard
-FROM {LEAD_ROWS} a JOIN {LEAD_ROWS} b ON a.model_name < b.model_name
+FROM leads a JOIN leads b ON a.model_name < b.model_name
 GROUP BY a.model_name, b.model_name
 """

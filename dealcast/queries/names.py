@@ -110,6 +110,12 @@ def match_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.cutoff_sweep(_matches(spark, data_dir))
 
 
+def contested_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets that fit several companies equally well, so that their match is doubtful."""
+    deals, firms = load(spark, data_dir, "deals"), load(spark, data_dir, "companies")
+    return companies.contested_matches(deals, firms)
+
+
 def ambiguous_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that no deal can be matched to, because several company rows bear them."""
     return companies.ambiguous_names(load(spark, data_dir, "companies"))

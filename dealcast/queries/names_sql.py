@@ -52,7 +52,8 @@ def _similar(left: str, right: str, cutoff: int) -> str:
          r AS MATERIALIZED (SELECT DISTINCT k AS b, {folded("k")} AS y FROM {right} WHERE k <> ''),
          possible AS MATERIALIZED (
              SELECT a, b FROM l JOIN r
-               ON 100 * strlen(x) >= {cutoff} * strlen(y) AND 100 * strlen(y) >= {cutoff} * strlen(x)
+               ON 100 * strlen(x) >= {cutoff} * strlen(y)
+              AND 100 * strlen(y) >= {cutoff} * strlen(x)
               AND 100 * levenshtein(x, y) <= {100 - cutoff} * greatest(strlen(x), strlen(y)))
     SELECT a, b, {similarity("a", "b")} AS score FROM possible WHERE score >= {cutoff})"""
 
@@ -100,7 +101,7 @@ LEVENSHTEIN_MATCHES = _best_company(_similar(_TARGET_KEYS, _COMPANY_KEYS, 90))
 
 # `lcs` fills the textbook table row by row, for the texts whose Levenshtein distance, a lower
 # bound of what a common subsequence leaves out, does not rule them out.
-_WEIGHTED_PAIRS = f"""(
+WEIGHTED_PAIRS = f"""(
     WITH RECURSIVE
     l AS (SELECT DISTINCT k AS a, list_sort(regexp_split_to_array(k, ' +')) AS wa
           FROM {_TARGET_KEYS} WHERE k <> ''),
@@ -133,7 +134,16 @@ _WEIGHTED_PAIRS = f"""(
     UNION ALL
     SELECT a, b, 90 FROM pairs WHERE q >= 1.5 AND (contains(a, b) OR contains(b, a)))"""
 
-WEIGHTED_MATCHES = _best_company(_WEIGHTED_PAIRS)
+WEIGHTED_MATCHES = _best_company(WEIGHTED_PAIRS)
+
+CONTESTED_MATCHES = f"""
+SELECT a AS target_key, deal_count, score, count(DISTINCT b) AS tied_names,
+       arg_min(b, row_no) AS winning_key, min(row_no) AS company_row_no
+FROM (SELECT * FROM {WEIGHTED_PAIRS} QUALIFY score = max(score) OVER (PARTITION BY a))
+JOIN (SELECT {key("target_company")} AS a, count(*) AS deal_count FROM deals GROUP BY a) USING (a)
+JOIN {_COMPANY_KEYS} ON k = b
+GROUP BY a, deal_count, score HAVING tied_names > 1
+"""
 
 MATCHED_DEALS = f"""(
     SELECT d.row_no AS deal_row_no, target_company, deal_date, company_row_no
@@ -187,7 +197,8 @@ FROM ({DEALS_WITH_ORG_NUMBERS}) LEFT JOIN ({WEIGHTED_MATCHES}) USING (target_com
 
 NEAR_MISSES = f"""
 SELECT a AS target_key,
-       row_number() OVER (PARTITION BY a ORDER BY score DESC, company_row_no)::int AS candidate_rank,
+       row_number() OVER (PARTITION BY a ORDER BY score DESC, company_row_no)::int
+           AS candidate_rank,
        b AS company_key, company_row_no, score
 FROM {_similar(_TARGET_KEYS, _COMPANY_KEYS, 80)}
 JOIN (SELECT k AS b, min(row_no) AS company_row_no FROM {_COMPANY_KEYS} GROUP BY k) USING (b)
@@ -198,7 +209,8 @@ TARGET_NAME_CLUSTERS = f"""
 WITH RECURSIVE
 spellings AS (SELECT k, count(*) AS n FROM {_CLEAN_TARGETS} WHERE k <> '' GROUP BY k),
 links AS MATERIALIZED {_similar("spellings", "spellings", 90)},
-reach AS (SELECT k AS origin, k FROM spellings UNION SELECT origin, b FROM reach JOIN links ON a = k)
+reach AS (
+    SELECT k AS origin, k FROM spellings UNION SELECT origin, b FROM reach JOIN links ON a = k)
 SELECT origin AS clean_name, max(n) FILTER (k = origin) AS deal_count,
        first(k ORDER BY n DESC, k) AS canonical_name, count(*) AS cluster_names
 FROM reach JOIN spellings USING (k) GROUP BY origin
@@ -213,7 +225,8 @@ aliases AS MATERIALIZED (
 reach AS (
     SELECT orgnr, orgnr AS other FROM aliases
     UNION
-    SELECT reach.orgnr, b.orgnr FROM reach JOIN aliases a ON a.orgnr = other JOIN aliases b USING (k))
+    SELECT reach.orgnr, b.orgnr
+    FROM reach JOIN aliases a ON a.orgnr = other JOIN aliases b USING (k))
 SELECT orgnr, name_count, min(other) AS cluster_orgnr, count(*) AS cluster_size
 FROM reach JOIN (SELECT orgnr, count(k) AS name_count FROM aliases GROUP BY orgnr) USING (orgnr)
 GROUP BY orgnr, name_count

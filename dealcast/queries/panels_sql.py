@@ -14,7 +14,9 @@ SELECT orgnr, metric, fiscal_year, amount
 FROM {COMPANY_YEARS} UNPIVOT INCLUDE NULLS (amount FOR metric IN ({_AMOUNTS}))
 """
 
-FINANCIAL_PANEL = f"SELECT orgnr, fiscal_year, legal_name, nace_code, {_AMOUNTS} FROM {COMPANY_YEARS}"
+FINANCIAL_PANEL = f"""
+SELECT orgnr, fiscal_year, legal_name, nace_code, {_AMOUNTS} FROM {COMPANY_YEARS}
+"""
 
 YEARLY_GROWTH = f"SELECT orgnr, fiscal_year, {_GROWTH} FROM {COMPANY_YEARS}"
 

@@ -64,10 +64,12 @@ KEPT_COMPANIES = """(
 
 DATED_DEALS = f"""(
     SELECT * FROM (
-        SELECT *, coalesce({day("announced_date")}, {day("completed_date")}) AS deal_date FROM deals)
+        SELECT *, coalesce({day("announced_date")}, {day("completed_date")}) AS deal_date
+        FROM deals)
     WHERE deal_date IS NOT NULL)"""
 
-_ONE_YEAR = "SELECT row_no, orgnr, {year} AS fiscal_year, legal_name, nace_code, {amounts} FROM kept"
+_ONE_YEAR = """
+    SELECT row_no, orgnr, {year} AS fiscal_year, legal_name, nace_code, {amounts} FROM kept"""
 _ALL_YEARS = " UNION ALL ".join(
     _ONE_YEAR.format(
         year=year, amounts=", ".join(f"nullif({m}_{year}, 'nan') AS {m}" for m in METRICS)

@@ -4,7 +4,9 @@ from dealcast.queries.evaluation_sql import LEAD_ROWS
 from dealcast.queries.names_sql import DEALS_WITH_ORG_NUMBERS, WEIGHTED_MATCHES
 from dealcast.queries.shared_sql import DATED_DEALS
 
-NUMBERED_DEALS = f"SELECT * EXCLUDE (announced_date, completed_date) FROM ({DEALS_WITH_ORG_NUMBERS})"
+NUMBERED_DEALS = f"""
+SELECT * EXCLUDE (announced_date, completed_date) FROM ({DEALS_WITH_ORG_NUMBERS})
+"""
 
 COUNTED_MATCHES = f"""
 SELECT m.*, count(*) AS deal_count, min(row_no) AS first_row_no

@@ -34,7 +34,8 @@ def _ranking_job(spark: SparkSession, data_dir: str, output: str | None) -> Rank
 def _importances(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     data = TrainingData.before(_rows(spark, data_dir))
     features = top_features(learner(data)) if data.counts.has_both else []
-    return small_frame(spark, features, "importance_rank int, feature_name string, importance double")
+    layout = "importance_rank int, feature_name string, importance double"
+    return small_frame(spark, features, layout)
 
 
 def time_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,11 @@ def time_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, sides.values(), balance.schema.toDDL())
 
 
+def time_split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature's values differ between the training and the test years."""
+    return splits.feature_drift(_rows(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each training row under both ways of making up for rare deals."""
     past = splits.past_rows(_rows(spark, data_dir))

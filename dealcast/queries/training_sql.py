@@ -3,7 +3,7 @@
 from dealcast.queries.shared_sql import finite
 from dealcast.schema import NUMERIC_FEATURES
 
-_SIDE = "CASE WHEN fiscal_year IS NULL THEN 'neither' ELSE if(fiscal_year < 2021, 'train', 'test') END"
+_SIDE = "if(fiscal_year IS NULL, 'neither', if(fiscal_year < 2021, 'train', 'test'))"
 
 TIME_SPLIT_BALANCE = f"""
 SELECT side, count(row_no) AS row_count, count(*) FILTER (deal_next_year = 1) AS positives,
@@ -39,3 +39,17 @@ FROM (SELECT *, [{_NUMERIC}] || [if(i = slot, 1, 0)::double FOR i IN range(slot_
       FROM training_rows JOIN ({INDUSTRY_SLOTS}) USING (row_no))
 WHERE fiscal_year IS NOT NULL
 """
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT fiscal_year < 2021 AS is_past, 1 / count(*) OVER (PARTITION BY is_past) AS weight,
+           unnest({list(NUMERIC_FEATURES)}) AS feature_name, unnest([{_NUMERIC}]) AS x
+    FROM training_rows WHERE fiscal_year IS NOT NULL),
+bins AS (
+    SELECT feature_name, (sign(x) * greatest(1, ceil(2 * ln(1 + abs(x)))))::int AS bin,
+           sum(if(is_past, weight, 0)) AS train, sum(if(is_past, 0, weight)) AS test
+    FROM cells GROUP BY ALL)
+SELECT feature_name, sum(if(bin = 0, train, 0)) AS train_zero_share,
+       sum(if(bin = 0, test, 0)) AS test_zero_share, sum(abs(train - test)) / 2 AS shift
+FROM bins GROUP BY feature_name
+"""

@@ -77,11 +77,14 @@ class StoredTable:
         parts = [self.spark.read.schema(v.schema).parquet(v.folder) for v in self.versions()]
         if not parts:
             raise MissingInputError(f"No finished table at {self.path}")
-        if len(parts) == 1:
-            return parts[0]
-        aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
-        newest = first_per_key(aged, self.key, "_age")
-        return newest.where(f"{DELETED} IS NOT TRUE").select(parts[-1].columns)
+        *patches, base = parts
+        if not patches:
+            return base
+        aged = union_all(patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(patches))
+        patched = first_per_key(aged, self.key, "_age").where(f"NOT {DELETED}")
+        same_key = [base[name].eqNullSafe(aged[name]) for name in self.key]
+        untouched = base.join(aged, same_key, "anti")
+        return untouched.union(patched.select(base.columns))
 
     def replace(
         self, rows: DataFrame, origin: str | None = None, partition_by: Sequence[str] = ()

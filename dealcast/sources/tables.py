@@ -46,7 +46,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, what: str) -> Dat
     declared = StructType.fromDDL(schema)
     try:
         table = require_columns(read_table(spark, path, what), declared.names, what)
-        retyped = [field for field in declared if table.schema[field.name].dataType != field.dataType]
+        retyped = [f for f in declared if table.schema[f.name].dataType != f.dataType]
         return table.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in retyped})
     except (InputError, PySparkException, Py4JJavaError) as error:
         log.warning("Treating the %s as empty: %s", what, str(error).split("\n\tat ")[0])

@@ -60,7 +60,7 @@ class Feed:
     def run(self, writer: DataStreamWriter, output: str) -> None:
         """Run a stream that writes under `output` until it has caught up, or is stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{output}/_progress").trigger(**trigger).start()
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")
         try:
             query.awaitTermination()
         finally:

@@ -64,7 +64,8 @@ def workbook(sheets: dict[str, Sequence[Sequence]], settings: str = "") -> bytes
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr(
             "xl/workbook.xml",
-            f'<workbook {_SHEETS} xmlns:r="{_LINKS}">{settings}<sheets>{entries}</sheets></workbook>',
+            f'<workbook {_SHEETS} xmlns:r="{_LINKS}">'
+            f"{settings}<sheets>{entries}</sheets></workbook>",
         )
     return content.getvalue()
 

@@ -147,7 +147,8 @@ def test_reports_and_combined_tables_count_the_same_rows(spark, small_data):
     workbooks = file_queries.combine_deal_workbooks(spark, small_data)
     rows = workbooks.union(file_queries.combine_deal_csv_files(spark, small_data))
     report = file_queries.deal_file_report(spark, small_data).where("data_rows > 0")
-    assert_rows(report.select("file_path", "data_rows"), rows.groupBy("file_path").count().collect())
+    rows_per_file = rows.groupBy("file_path").count().collect()
+    assert_rows(report.select("file_path", "data_rows"), rows_per_file)
     drift = file_queries.deal_header_drift(spark, small_data)
     assert_rows(drift.groupBy().sum("filled_cells"), rows.groupBy().sum("filled_cells").collect())
 
@@ -158,7 +159,7 @@ COMPANY_FILES = {
         {
             "Info": [["Orgnr"], [9]],
             "Main": [
-                ["Orgnr", NAME, "Sum driftsinnt., 2018", "Driftsres., sum, 2019", "Driftsres.", "x"],
+                ["Orgnr", NAME, "Sum driftsinnt., 2018", "Driftsres., a, 2019", "Driftsres.", "x"],
                 [1, "\xa0Fjord AS ", 100, "-", 5, 6],
                 [],
                 [1.5, None, None, -2.5],

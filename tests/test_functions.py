@@ -76,7 +76,8 @@ def test_arithmetic_is_zero_where_undefined(spark):
         (1e308, 1e-308, 0.0, 0.0, math.log(1e308)),
     ]
     amounts = small_frame(spark, [row[:2] for row in rows], "x double, p double")
-    results = numeric.percent_growth("x", "p"), numeric.percent_of("x", "p"), numeric.signed_log("x")
+    growth, share = numeric.percent_growth("x", "p"), numeric.percent_of("x", "p")
+    results = growth, share, numeric.signed_log("x")
     assert_rows(amounts.select("*", *results), rows)
 
 

@@ -22,7 +22,11 @@ def test_rank_metrics_by_hand(spark):
     quality = metrics.rank_metrics(metrics.curve_points(scores))
     assert_rows(
         quality.select("model_name", "roc_auc", "pr_auc", "average_precision"),
-        [("plain", 0.5, 5 / 12, 7 / 12), ("tied", 0.5, 5 / 8, 1 / 4), ("no_deals", None, None, None)],
+        [
+            ("plain", 0.5, 5 / 12, 7 / 12),
+            ("tied", 0.5, 5 / 8, 1 / 4),
+            ("no_deals", None, None, None),
+        ],
     )
 
 

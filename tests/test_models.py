@@ -109,7 +109,7 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, rows, tmp_path):
     model.save(spark, path)
     assert_rows(Ensemble.load(spark, path).score(rows), model.score(rows).collect())
 
-    accounts = {"revenue_2020": 1.0, "revenue_2023": 10.0, "revenue_2024": 15.0, "op_result_2024": 3.0}
+    accounts = dict(revenue_2020=1.0, revenue_2023=10.0, revenue_2024=15.0, op_result_2024=3.0)
     firms = companies(
         spark,
         company(1, "A", nace_code=" 62.010\xa0", **accounts),
@@ -118,9 +118,9 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, rows, tmp_path):
     )
     boards = board_changes(spark, (1, "2023-01-01"), (1, "2024-01-01"))
     scores = score_companies(firms, boards, path, str(tmp_path / "scores"))
-    shown = ["orgnr", "board_changes_last_year", "revenue_growth", "profit_margin", "industry_known"]
+    shown = ["board_changes_last_year", "revenue_growth", "profit_margin", "industry_known"]
     assert_rows(
-        scores.select(shown),
+        scores.select("orgnr", *shown),
         [(1, 1, 50.0, 20.0, True), (2, 0, 0.0, 0.0, False), (None, 0, 0.0, 0.0, False)],
     )
     assert_rows(model.score(scores.drop("deal_probability")), scores.collect())
@@ -128,7 +128,8 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, rows, tmp_path):
 
 def test_backtest_trains_on_earlier_years_only(rows):
     scored = backtest(rows, [2015, 2020, 2023], SMALL_FOREST)
-    assert_rows(scored.groupBy("fiscal_year", "train_rows").count(), [(2020, 750, 150), (2023, 1200, 150)])
+    sizes = scored.groupBy("fiscal_year", "train_rows").count()
+    assert_rows(sizes, [(2020, 750, 150), (2023, 1200, 150)])
     assert auc(scored) > 0.85
 
 

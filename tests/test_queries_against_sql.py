@@ -41,6 +41,7 @@ STATEMENTS = {
     names.companies_with_deals: names_sql.COMPANIES_WITH_DEALS,
     names.first_deal_per_company: names_sql.FIRST_DEAL_PER_COMPANY,
     names.match_rate_report: names_sql.MATCH_RATE,
+    names.contested_matches: names_sql.CONTESTED_MATCHES,
     names.match_cutoff_sweep: names_sql.CUTOFF_SWEEP,
     names.ambiguous_company_names: names_sql.AMBIGUOUS_COMPANY_NAMES,
     names.match_route_agreement: names_sql.ROUTE_AGREEMENT,
@@ -56,6 +57,7 @@ STATEMENTS = {
     panels.build_training_set: panels_sql.TRAINING_SET,
     panels.labels_by_org_number: panels_sql.LABELS_BY_ORG_NUMBER,
     panels.merge_new_deals_into_labels: panels_sql.LABEL_CHANGES_SINCE_2022,
+    training.time_split_drift: training_sql.FEATURE_DRIFT,
     training.time_split_balance: training_sql.TIME_SPLIT_BALANCE,
     training.class_weights: training_sql.CLASS_WEIGHTS,
     training.one_hot_industry: training_sql.INDUSTRY_SLOTS,
@@ -66,6 +68,7 @@ STATEMENTS = {
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.capacity_report: evaluation_sql.CAPACITY_REPORT,
+    evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     evaluation.model_quality_by_year: evaluation_sql.QUALITY_BY_YEAR,
     evaluation.top_leads: evaluation_sql.TOP_LEADS,
     evaluation.top_leads_per_company: evaluation_sql.TOP_LEADS_PER_COMPANY,
@@ -82,11 +85,11 @@ STATEMENTS = {
 def database(small_data):
     """Trying all pairs of names is slow, so the statements that build on it share one result."""
     connection = duckdb_over(small_data)
-    connection.execute(f"CREATE TABLE weighted_matches AS {names_sql.WEIGHTED_MATCHES}")
+    connection.execute(f"CREATE TABLE weighted_pairs AS {names_sql.WEIGHTED_PAIRS}")
     return connection
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_equals_its_statement(spark, small_data, database, query):
-    sql = STATEMENTS[query].replace(names_sql.WEIGHTED_MATCHES, "FROM weighted_matches")
+    sql = STATEMENTS[query].replace(names_sql.WEIGHTED_PAIRS, "weighted_pairs")
     assert_matches_sql(query(spark, small_data), database, sql)

@@ -10,9 +10,9 @@ from itertools import combinations, product
 
 import pytest
 
-from dealcast.matching import edit_join
-from dealcast.matching.edit_join import levenshtein_pairs
+from dealcast.matching.edit_join import Blocks, Tolerance, levenshtein_pairs, linking_pairs
 from dealcast.matching.weighted import common_subsequence_length, weighted_pairs
+from dealcast.operators.components import connected_components
 from dealcast.runtime import materialize, small_frame
 from tests.comparing import assert_rows
 
@@ -56,7 +56,8 @@ def garbled(draw: random.Random, name: str) -> str:
     if draw.random() < 0.3:
         draw.shuffle(words)
     if draw.random() < 0.3:
-        words.insert(draw.randrange(len(words) + 1), draw.choice([*words, "i", "nord", "sale of the"]))
+        extra = draw.choice([*words, "i", "nord", "sale of the"])
+        words.insert(draw.randrange(len(words) + 1), extra)
     if draw.random() < 0.2:
         words.pop(draw.randrange(len(words)))
     letters = list(" ".join(words))
@@ -69,7 +70,8 @@ def garbled(draw: random.Random, name: str) -> str:
 @cache
 def names() -> tuple[list[str], list[str]]:
     draw = random.Random(5)
-    stems = ["".join(draw.choices(LETTERS, k=draw.choice([1, 4, 9, 9, 9, 9, 30]))) for _ in range(45)]
+    lengths = draw.choices([1, 4, 9, 9, 9, 9, 30], k=45)
+    stems = ["".join(draw.choices(LETTERS, k=length)) for length in lengths]
     originals = [stem + draw.choice(TAILS) for stem in stems]
     left, right = ({garbled(draw, name) for name in originals * 3} for _ in range(2))
     return sorted(left | {"as", "holding", "a" * 20}), sorted(right | {*originals, "s", "a" * 22})
@@ -98,28 +100,48 @@ def test_weighted_pairs(spark):
     assert_rows(weighted_pairs(keys(spark, left), keys(spark, right)), expected)
 
 
-def test_recutting_and_salting_lose_no_pair(spark, as_on_large_data):
+def test_salting_loses_no_pair(spark, as_on_large_data):
     left, right = names()
     sides = keys(spark, left), keys(spark, right)
-    assert_rows(levenshtein_pairs(*sides, 80, block_size=2), all_pairs(left, right, edit_similarity, 80))
-    assert_rows(weighted_pairs(*sides, block_size=2), all_pairs(left, right, weighted_similarity, 90))
+    by_edits = all_pairs(left, right, edit_similarity, 80)
+    assert_rows(levenshtein_pairs(*sides, 80, block_size=2), by_edits)
+    by_weight = all_pairs(left, right, weighted_similarity, 90)
+    assert_rows(weighted_pairs(*sides, block_size=2), by_weight)
 
 
-def test_a_shared_ending_leaves_no_large_block(spark, monkeypatch):
+def holdings(count: int) -> list[str]:
     draw = random.Random(3)
-    holdings = {"".join(draw.choices("abdefgklmnoprstv", k=11)) + " holding as" for _ in range(3000)}
-    levels = []
-    original = edit_join._small_blocks
-
-    def recording(*arguments):
-        levels.extend(original(*arguments))
-        return levels
-
-    monkeypatch.setattr(edit_join, "_small_blocks", recording)
-    side = keys(spark, holdings)
-    assert levenshtein_pairs(side, side, block_size=50).count() >= len(holdings)
-    compared = sum(members.join(probes, "block").count() for members, probes, _ in levels)
-    assert compared < len(holdings) ** 2 / 100
+    return ["".join(draw.choices("abdefgklmnoprstv", k=11)) + " holding as" for _ in range(count)]
+
+
+def test_a_shared_ending_leaves_no_large_block(spark):
+    side = keys(spark, holdings(3000))
+    blocks = Blocks.of(side, side, side["key"], Tolerance.for_similarity(90), block_size=50)
+    assert blocks.members.join(blocks.probes, "block").count() < 3000**2 / 100
+
+
+@pytest.mark.parametrize("join", [levenshtein_pairs, weighted_pairs])
+def test_cutting_again_loses_no_pair(spark, join):
+    draw = random.Random(4)
+    right = holdings(1500)
+    sides = keys(spark, {garbled(draw, name) for name in right * 2}), keys(spark, right)
+    cut_once = join(*sides, block_size=10**6).collect()
+    assert len(cut_once) > 500
+    assert_rows(join(*sides, block_size=30), cut_once)
+
+
+def test_linking_pairs_connect_what_all_pairs_connect(spark):
+    side = keys(spark, {*names()[0], *names()[1]})
+    expected = connected_components(levenshtein_pairs(side, side, 85).drop("score")).collect()
+    assert_rows(connected_components(linking_pairs(side, 85, block_size=1)), expected)
+
+
+def test_near_copies_are_linked_without_meeting_each_other(spark):
+    name = "det store nordiske industrikonsernet as"
+    copies = {name[:i] + letter + name[i + 1 :] for i in range(len(name)) for letter in LETTERS}
+    links = materialize(linking_pairs(keys(spark, copies)))
+    assert links.count() < len(copies) ** 2 / 20
+    assert_rows(connected_components(links), [(copy, min(copies)) for copy in copies])
 
 
 def test_an_empty_side_gives_no_pairs(spark):

@@ -1,7 +1,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from dealcast.errors import MissingInputError
 from dealcast.runtime import scratch_folder, shared_folder, small_frame
@@ -12,8 +11,8 @@ from tests.comparing import assert_rows
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    failing = spark.range(0, 4, 1, 2).select(F.when(F.col("id") == 3, F.raise_error("stop")).alias("id"))
-    failing = failing.selectExpr("bigint(id) AS id")
+    numbers = spark.range(0, 4, 1, 2)
+    failing = numbers.selectExpr("if(id = 3, raise_error('stop'), id) AS id")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     with pytest.raises(MissingInputError):

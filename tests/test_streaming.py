@@ -129,12 +129,14 @@ def test_board_counts(spark, tmp_path):
 
 
 def test_top_leads(spark, tmp_path):
-    log = building.score_log(spark, a=[(0.5, 0), (0.9, 0), (0.5, 1), (0.1, 0), (None, 0)], b=[(0.2, 0)])
+    first_model = [(0.5, 0), (0.9, 0), (0.5, 1), (0.1, 0), (None, 0)]
+    log = building.score_log(spark, a=first_model, b=[(0.2, 0)])
     arrivals = [log.where(F.col("row_no").isin(numbers)) for numbers in ([3, 4], [2, 6], [1, 5])]
     table = follow(
         spark, tmp_path, arrivals, lambda feed, output: scores.follow_top_leads(feed, output, 2)
     )
-    assert_rows(table.select("model_name", "lead_rank", "row_no"), [("a", 1, 2), ("a", 2, 1), ("b", 1, 6)])
+    leads = table.select("model_name", "lead_rank", "row_no")
+    assert_rows(leads, [("a", 1, 2), ("a", 2, 1), ("b", 1, 6)])
 
 
 def test_scores_stay_with_the_first_model(spark, tmp_path):
@@ -149,4 +151,5 @@ def test_scores_stay_with_the_first_model(spark, tmp_path):
         return scores.follow_scores(feed, model_path, output)
 
     table = follow(spark, tmp_path, [rows.where(f"row_no % 3 = {i}") for i in range(3)], job)
-    assert_rows(table, first.score(rows.where("fiscal_year >= 2021")).select(table.columns).collect())
+    in_batch = first.score(rows.where("fiscal_year >= 2021"))
+    assert_rows(table, in_batch.select(table.columns).collect())

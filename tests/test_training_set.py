@@ -59,7 +59,8 @@ def test_training_set_by_hand(inputs, tmp_path, caplog):
 
 
 def test_the_earliest_deal_can_label_instead(inputs):
-    rows = training_set.labelled_panel(inputs, earliest_deal=True).where(f"orgnr = 1 AND {LABEL} = 1")
+    labelled = training_set.labelled_panel(inputs, earliest_deal=True)
+    rows = labelled.where(f"orgnr = 1 AND {LABEL} = 1")
     assert_rows(rows.select("fiscal_year", "deal_date"), [(2019, date(2020, 1, 1))])
 
 
@@ -93,7 +94,8 @@ def test_coverage_counts_only_finite_amounts(spark):
         quality.financial_coverage(wide).where("metric = 'wages'"),
         [("wages", 2019, 3, 1, 1, 1, 0), ("wages", 2020, 3, 1, 1, 0, 1)],
     )
-    assert_rows(quality.financial_coverage(wide.limit(0)).drop("metric", "fiscal_year"), [(0,) * 5] * 14)
+    without_companies = quality.financial_coverage(wide.limit(0))
+    assert_rows(without_companies.drop("metric", "fiscal_year"), [(0,) * 5] * 14)
 
 
 def test_reports_on_empty_tables(spark):
