@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.errors import InputError
 from dealcast.plans import ingest, scoring, training_set
-from dealcast.plans.inputs import RawInputs, read_deals, read_registry, read_training_rows
+from dealcast.plans.inputs import (
+    RawInputs,
+    read_deals,
+    read_registry,
+    read_rows_to_validate,
+    read_training_rows,
+)
 from dealcast.plans.label_table import LabelTable
 from dealcast.plans.org_numbers import write_deals_with_numbers
 from dealcast.plans.ranking import LEARNERS, RankingJob, backtest
@@ -79,10 +85,15 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("--input", "--output", "--suffixes")
+def _export(rows: DataFrame, args: Namespace) -> None:
+    if args.csv and not rows.isEmpty():
+        log.info("Exported to %s", csv_tables.write_csv(rows, args.csv))
+
+
+@_command("--input", "--output", "--suffixes", "--csv")
 def combine_deals(spark: SparkSession, args: Namespace) -> None:
     """Combine a folder of deal exports into one table."""
-    ingest.combine_deals(read_files(spark, args.input), args.output, args.suffixes)
+    _export(ingest.combine_deals(read_files(spark, args.input), args.output, args.suffixes), args)
 
 
 @_command("--input", "--output")
@@ -92,11 +103,11 @@ def import_companies(spark: SparkSession, args: Namespace) -> None:
     ingest.import_companies(read_files(spark, args.input), *outputs)
 
 
-@_command("--deals", "--registry", "--output")
+@_command("--deals", "--registry", "--output", "--csv")
 def attach_org_numbers(spark: SparkSession, args: Namespace) -> None:
     """Add the registry's organisation number to every deal."""
     registry = read_registry(spark, args.registry)
-    write_deals_with_numbers(read_deals(spark, args.deals), registry, args.output)
+    _export(write_deals_with_numbers(read_deals(spark, args.deals), registry, args.output), args)
 
 
 @_command("--companies", "--deals", "--board-changes", "--output", "--csv", "--earliest-deal")
@@ -104,14 +115,14 @@ def build_training_set(spark: SparkSession, args: Namespace) -> None:
     """Build the labelled company-year training set."""
     inputs = RawInputs.read(spark, args.companies, args.deals, args.board_changes)
     rows = training_set.build_training_set(inputs, args.output, args.earliest_deal)
-    if args.csv and not rows.isEmpty():
-        log.info("Exported to %s", csv_tables.write_training_csv(rows, args.csv))
+    _export(csv_tables.training_text(rows), args)
 
 
 @_command("--training-set", "--output")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Set broken training rows apart from sound ones."""
-    training_set.quarantine_broken_rows(read_training_rows(spark, args.training_set), args.output)
+    rows = read_rows_to_validate(spark, args.training_set)
+    training_set.quarantine_broken_rows(rows, args.output)
 
 
 def _ranking_job(spark: SparkSession, args: Namespace) -> RankingJob:

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from dealcast.errors import InputError, MissingColumnError
 
 
+def quoted(name: str) -> str:
+    """Protect a column name from a spreadsheet, in which a dot or a space is just a character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> DataFrame:
     """Return `frame`, or stop with the list of its columns if a required one is missing."""
     missing = [name for name in required if name not in frame.columns]

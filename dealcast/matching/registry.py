@@ -6,6 +6,7 @@ Where several units share a name, the one with the lowest `row_no` stands for it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.functions.columns import quoted
 from dealcast.functions.text import as_orgnr, bare_name, clean_name
 from dealcast.matching.best import best_choice
 from dealcast.matching.edit_join import levenshtein_pairs
@@ -32,7 +33,9 @@ def attach_org_numbers(
         # A stream cannot be joined to its own distinct keys; adaptive execution splits a hot name.
         joined = keyed.join(numbers, "_name", "left")
     else:
-        joined = lookup(keyed, numbers, ["_name"], ["row_no" if "row_no" in deals.columns else "*"])
+        hashable = [quoted(name) for name, kind in keyed.dtypes if "map<" not in kind]
+        salt_by = ["row_no"] if "row_no" in deals.columns else hashable
+        joined = lookup(keyed, numbers, ["_name"], salt_by)
     return joined.drop("_name").withColumn("orgnr_match_found", F.col(NUMBER).isNotNull())
 
 

@@ -119,7 +119,9 @@ def fit_forest(data: TrainingData, trees: int = 150, max_depth: int = 10) -> Ens
         seed=SEED,
         **_COLUMNS,
     )
-    return _fit(forest, data, [data.counts.balanced_weight().alias("_weight")])
+    # Multiples of 2^-16 add up exactly, so the order in which tasks report cannot tip a tied split.
+    weight = F.round(data.counts.balanced_weight() * 2**16) / 2**16
+    return _fit(forest, data, [weight.alias("_weight")])
 
 
 def fit_boosted(data: TrainingData, settings: BoostSettings = BoostSettings()) -> Ensemble:

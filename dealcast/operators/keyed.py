@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealcast.functions.columns import quoted
 from dealcast.runtime import shuffle_width
 
 BROADCAST_BYTES = 32 << 20
@@ -18,7 +19,7 @@ def first_per_key(
 
     Null keys form one group. Each task reduces its own rows first, so no key is ever gathered.
     """
-    rest = [name for name in rows.columns if name not in keys]
+    rest = [quoted(name) for name in rows.columns if name not in keys]
     aggregates = [total.alias(name) for name, total in totals.items()]
     return (
         rows.groupBy(*keys)

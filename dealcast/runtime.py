@@ -19,22 +19,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under `spark.checkpoint.dir`, which all executors reach.
+    """Return the folder that all executors reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may name none; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="dealcast-"))
-    return context.getCheckpointDir()
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder on shared storage, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Name a new folder on shared storage, among those of this application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, on_all_cores: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ class Storage:
     """Lists, reads and publishes small files next to the data that Spark writes."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -66,10 +66,11 @@ class Storage:
         """Give a finished file its final name in one step."""
         system, source = self._resolve(draft)
         target = self._hadoop.Path(path)
-        if not system.rename(source, target):
-            # HDFS and object stores rename onto an existing file only through this interface.
-            rename = self._hadoop.Options.Rename
-            options = self._jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
-            options[0] = rename.OVERWRITE
+        if system.exists(target):
+            # Only this interface renames onto an existing file on HDFS and object stores.
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
             context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
             context.rename(source, target, options)
+        elif not system.rename(source, target):
+            raise OSError(f"Could not rename {draft} to {path}")

@@ -26,12 +26,12 @@ MAX_PATCHES = 16
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: the whole table, or a patch of changed rows on the version before."""
+    """One finished write: the whole table, or with a `patch_key` just the rows that changed."""
 
     number: int
     folder: str
     schema: StructType
-    is_patch: bool
+    patch_key: list[str]
     origin: str | None
 
 
@@ -51,7 +51,7 @@ class StoredTable:
             facts = json.loads(self._storage.read_text(marker))
             facts["schema"] = StructType.fromJson(facts["schema"])
             live.append(Version(folder=marker.removesuffix(f"/{MARKER}"), **facts))
-            if not live[-1].is_patch:
+            if not live[-1].patch_key:
                 break
         return live
 
@@ -74,16 +74,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Read the table as it is now. Later writes do not change the returned frame."""
-        parts = [self.spark.read.schema(v.schema).parquet(v.folder) for v in self.versions()]
-        if not parts:
+        live = self.versions()
+        if not live:
             raise MissingInputError(f"No finished table at {self.path}")
-        *patches, base = parts
+        *patches, base = (self.spark.read.schema(v.schema).parquet(v.folder) for v in live)
         if not patches:
             return base
+        key = live[0].patch_key
         aged = union_all(patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(patches))
-        patched = first_per_key(aged, self.key, "_age").where(f"NOT {DELETED}")
-        same_key = [base[name].eqNullSafe(aged[name]) for name in self.key]
-        untouched = base.join(aged, same_key, "anti")
+        patched = first_per_key(aged, key, "_age").where(f"NOT {DELETED}")
+        untouched = base.join(aged, [base[name].eqNullSafe(aged[name]) for name in key], "anti")
         return untouched.union(patched.select(base.columns))
 
     def replace(
@@ -107,7 +107,7 @@ class StoredTable:
         if depth == 0:
             self.replace(rows.where(f"NOT {DELETED}").drop(DELETED), origin)
             return
-        self.commit(rows.schema, rows.write.parquet, origin, is_patch=True)
+        self.commit(rows.schema, rows.write.parquet, origin, patch_key=self.key)
         if depth >= MAX_PATCHES:
             self.replace(self.read(), origin)
 
@@ -116,7 +116,7 @@ class StoredTable:
         schema: StructType,
         write: Callable[[str], None],
         origin: str | None = None,
-        is_patch: bool = False,
+        patch_key: Sequence[str] = (),
     ) -> str:
         """Let `write` fill a new folder, mark that folder as finished and return its path."""
         latest = self.latest()
@@ -126,7 +126,7 @@ class StoredTable:
         facts = {
             "number": number,
             "schema": schema.jsonValue(),
-            "is_patch": is_patch,
+            "patch_key": list(patch_key),
             "origin": origin,
         }
         self._storage.write_text(f"{folder}/{MARKER}", json.dumps(facts))

@@ -21,12 +21,11 @@ def follow_deal_files(feed: Feed, output: str) -> DataFrame:
     A file that cannot be read leaves one row with its `error` under `readable=false`, in the same
     commit. All columns of a row are kept in the map `by_header`, so a new one changes no schema.
     """
-    by_header = """map_from_entries(transform(filter(cells, cell -> cell.header IS NOT NULL),
-                                              cell -> (cell.header, cell.text))) AS by_header"""
+    by_header = F.map_from_arrays("cells.header", "cells.text").alias("by_header")
     rows = (
         export_records(feed.files())
         .where(f"{IS_DATA} OR error IS NOT NULL")
-        .select(*deal_columns(), F.expr(by_header), "error", F.isnull("error").alias("readable"))
+        .select(*deal_columns(), by_header, "error", F.isnull("error").alias("readable"))
     )
     return feed.append(rows, output, ["readable"]).where("readable").drop("error", "readable")
 

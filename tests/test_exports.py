@@ -98,6 +98,8 @@ def test_every_column_is_kept_with_a_type_that_holds_all_files(spark, tmp_path):
         "target company": "string",
         "Target": "string",
         "Unused": "string",
+        "Unnamed: 5": "string",
+        "Unnamed: 7": "string",
     }
     assert_rows(combined.select("Stake", "Note"), [(51.0, "7"), (None, None), (33.4, "text")])
 

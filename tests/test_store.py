@@ -34,7 +34,7 @@ def test_upserts_deletes_and_folding(spark, tmp_path, monkeypatch):
     ]
     for number, (changes, content) in enumerate(steps):
         table.upsert(small_frame(spark, changes, "k int, v string, _deleted boolean"), str(number))
-        assert_rows(table.read(), content.items())
+        assert_rows(read_table(spark, str(tmp_path), "letters"), content.items())
         assert table.built_from(str(number))
     assert len(table.versions()) == 1
     assert len(table.superseded()) == 4
