@@ -144,10 +144,12 @@ def fit_balanced_boosted(data: TrainingData, rounds: int = 400) -> Ensemble:
 
 
 def _booster(settings: BoostSettings) -> GBTClassifier:
+    """Spark ML does not penalise leaf values, so a minimum leaf size has to curb overfitting."""
     return GBTClassifier(
         maxIter=settings.rounds,
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
+        minInstancesPerNode=20,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=SEED,

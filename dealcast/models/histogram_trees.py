@@ -102,9 +102,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _descend(tree: np.ndarray, nodes: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    found = slots.take(np.arange(0, slots.size, slots.shape[1]) + tree["column"].take(nodes))
-    goes_right = (found < tree["low"].take(nodes)) | (found > tree["high"].take(nodes))
-    return tree["left"].take(nodes) + goes_right
+    found = slots.ravel()[np.arange(0, slots.size, slots.shape[1]) + tree["column"][nodes]]
+    goes_right = (found < tree["low"][nodes]) | (found > tree["high"][nodes])
+    return tree["left"][nodes] + goes_right
 
 
 def _histograms(

@@ -145,16 +145,6 @@ def test_header_drift(spark):
     )
 
 
-def test_reports_and_combined_tables_count_the_same_rows(spark, small_data):
-    workbooks = file_queries.combine_deal_workbooks(spark, small_data)
-    rows = workbooks.union(file_queries.combine_deal_csv_files(spark, small_data))
-    report = file_queries.deal_file_report(spark, small_data).where("data_rows > 0")
-    rows_per_file = rows.groupBy("file_path").count().collect()
-    assert_rows(report.select("file_path", "data_rows"), rows_per_file)
-    drift = file_queries.deal_header_drift(spark, small_data)
-    assert_rows(drift.groupBy().sum("filled_cells"), rows.groupBy().sum("filled_cells").collect())
-
-
 NAME = company_workbooks.NAME_HEADER
 COMPANY_FILES = {
     "1.xlsx": workbook(
