@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.errors import InputError
+from dealcast.matching.edit_join import CUTOFF
 from dealcast.plans import ingest, scoring, training_set
 from dealcast.plans.inputs import (
     RawInputs,
@@ -67,6 +68,8 @@ _OPTIONS = {
     "--split-year": {"type": int, "default": SPLIT_YEAR, "help": "first year not trained on"},
     "--years": {"type": int, "nargs": "+", "default": training.BACKTEST_YEARS},
     "--stage": {"choices": STAGES, "help": "run just this stage, even if it is up to date"},
+    "--cutoff": {"type": int, "choices": range(CUTOFF, 101), "default": CUTOFF},
+    "--by-company": {"action": "store_true", "help": "keep each company within one fold"},
     "--earliest-deal": {"action": "store_true", "help": "label by date, not by order in the list"},
     "--rebuild": {"action": "store_true", "help": "forget the deals merged earlier"},
     "--files-per-batch": {"type": _positive, "help": "take a backlog in steps of this many files"},
@@ -110,11 +113,15 @@ def attach_org_numbers(spark: SparkSession, args: Namespace) -> None:
     _export(write_deals_with_numbers(read_deals(spark, args.deals), registry, args.output), args)
 
 
-@_command("--companies", "--deals", "--board-changes", "--output", "--csv", "--earliest-deal")
+@_command(
+    *("--companies", "--deals", "--board-changes", "--output"),
+    *("--csv", "--cutoff", "--earliest-deal"),
+)
 def build_training_set(spark: SparkSession, args: Namespace) -> None:
     """Build the labelled company-year training set."""
     inputs = RawInputs.read(spark, args.companies, args.deals, args.board_changes)
-    rows = training_set.build_training_set(inputs, args.output, args.earliest_deal)
+    rule = training_set.LabelRule(args.cutoff, args.earliest_deal)
+    rows = training_set.build_training_set(inputs, args.output, rule)
     _export(csv_tables.training_text(rows), args)
 
 
@@ -136,10 +143,10 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _ranking_job(spark, args).run(args.model)
 
 
-@_command("--training-set", "--output", "--capacity", "--split-year")
+@_command("--training-set", "--output", "--capacity", "--split-year", "--by-company")
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Search boosted-tree settings, then evaluate the best and write its leads."""
-    _ranking_job(spark, args).run_tuned()
+    _ranking_job(spark, args).run_tuned(by_company=args.by_company)
 
 
 @_command("--training-set", "--output", "--model", "--years")
@@ -169,10 +176,9 @@ def score(spark: SparkSession, args: Namespace) -> None:
 @_command("--deals", "--companies", "--registry", "--output", "--rebuild")
 def update_labels(spark: SparkSession, args: Namespace) -> None:
     """Merge deals into the stored label table, creating it on the first call."""
-    companies = read_table(spark, args.companies, "companies")
-    table = LabelTable(args.output, companies, read_registry(spark, args.registry))
+    table = LabelTable(args.output, read_table(spark, args.companies, "companies"))
     if args.rebuild or not table.exists():
-        table.rebuild(read_deals(spark, args.deals))
+        table.rebuild(read_deals(spark, args.deals), read_registry(spark, args.registry))
     else:
         log.info("%d labels changed", table.merge(read_deals(spark, args.deals)).count())
 

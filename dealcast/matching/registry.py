@@ -94,12 +94,11 @@ def tiered_match(deals: DataFrame, registry: DataFrame) -> DataFrame:
 
 def route_agreement(deals: DataFrame, registry: DataFrame, fuzzy_matches: DataFrame) -> DataFrame:
     """Compare per deal the registry's number with that of `fuzzy_matches`, one row per target."""
-    numbers = attach_org_numbers(
-        fuzzy_matches.select("target_company", "orgnr"), name_lookup(registry)
-    ).select(
-        "target_company",
-        as_orgnr(NUMBER).alias("registry_orgnr"),
-        F.col("orgnr").alias("fuzzy_orgnr"),
+    units = name_lookup(registry).select("clean_name", as_orgnr(NUMBER).alias("registry_orgnr"))
+    numbers = (
+        fuzzy_matches.withColumn("clean_name", clean_name("target_company"))
+        .join(units, "clean_name", "left")
+        .selectExpr("target_company", "registry_orgnr", "orgnr AS fuzzy_orgnr")
     )
     return lookup(deals.select("row_no", "target_company"), numbers, ["target_company"]).selectExpr(
         "row_no",

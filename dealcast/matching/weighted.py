@@ -1,4 +1,4 @@
-"""The weighted name similarity at cutoff 90, as equi-joins that miss no pair.
+"""The weighted name similarity, from 90 up, as equi-joins that miss no pair.
 
 Let r(x, y) = 200 * longest common subsequence / summed lengths. If the longer key is less than
 1.5 times the shorter, the score is the best of
@@ -37,8 +37,12 @@ _COUNTED_WORDS = 20_000
 _ANCHOR_LENGTHS = (1, 3, 8)
 
 
-def weighted_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Return (key, partner, score) for all keys of `left` and `right` that score at least 90."""
+def weighted_pairs(
+    left: DataFrame, right: DataFrame, cutoff: int = CUTOFF, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Return (key, partner, score) for all keys of `left` and `right` that reach `cutoff`."""
+    if not CUTOFF <= cutoff <= 100:
+        raise ValueError(f"The cutoff must lie between {CUTOFF} and 100, not {cutoff}")
     # Reordering words keeps the letters, so names near by words have near sorted letters.
     variants = [_sorted_letters(_words("key")), _sorted_letters(F.array_distinct(_words("key")))]
     letters = F.explode(F.array_distinct(F.array(*variants)))
@@ -54,8 +58,8 @@ def weighted_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SI
         lambda: materialize(_contained(both).distinct()),
     ]
     *candidates, contained = concurrently(left.sparkSession, searches)
-    similar = _scored(union_all(candidates).distinct()).where(f"score >= {CUTOFF}")
-    return similar.union(contained.withColumn("score", F.lit(90.0)))
+    similar = _scored(union_all(candidates).distinct())
+    return similar.union(contained.withColumn("score", F.lit(90.0))).where(f"score >= {cutoff}")
 
 
 def _words(key: str) -> Column:

@@ -33,8 +33,8 @@ _NODE = np.dtype(
 
 def bin_edges(numeric: np.ndarray) -> list[np.ndarray]:
     """Return for each column the quantiles that cut it into at most `BINS` bins."""
-    quantiles = np.quantile(numeric, np.arange(1, BINS) / BINS, axis=0, method="lower")
-    return [np.unique(cuts) for cuts in quantiles.T]
+    shares = np.array_split(np.sort(numeric, axis=0), BINS)
+    return [np.unique(cuts) for cuts in np.concatenate([share[-1:] for share in shares[:-1]]).T]
 
 
 def to_slots(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:

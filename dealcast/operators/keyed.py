@@ -90,23 +90,20 @@ def running_totals(
     bands = rows.groupBy(*groups, band).agg(*(F.sum(name).alias(name) for name in amounts))
     group = Window.partitionBy(*groups)
     up_to_band = group.orderBy(band)
-    offsets = bands.select(
-        *groups,
-        band,
-        *((F.sum(n).over(up_to_band) - F.col(n)).alias(f"running_{n}") for n in amounts),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
-    )
+    # As an array, no amount is pruned, so both sides of the join can share the shuffle of `rows`.
+    before_band = F.array(*(F.sum(name).over(up_to_band) - F.col(name) for name in amounts))
+    totals = (F.sum(name).over(group).alias(f"total_{name}") for name in amounts)
+    offsets = bands.select(*groups, band, before_band.alias("_before"), *totals)
     up_to_row = (
         Window.partitionBy(*groups, band)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return rows.join(offsets, [*groups, band]).withColumns(
-        {
-            f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(up_to_row)
-            for name in amounts
-        }
-    )
+    running = {
+        f"running_{name}": F.col("_before")[place] + F.sum(name).over(up_to_row)
+        for place, name in enumerate(amounts)
+    }
+    return rows.join(offsets, [*groups, band]).withColumns(running).drop("_before")
 
 
 def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:

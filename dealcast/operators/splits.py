@@ -127,10 +127,10 @@ def _deal_out(
     # Bands are ranges of the draw, so their number has no effect on the order.
     band_width = 2**64 // band_count(items.sparkSession)
     shuffled = items.withColumn("_draw", F.xxhash64(F.lit(seed), *identity)).selectExpr(
-        "*", f"coalesce(floor(_draw / {band_width}), 0) AS _band", "1 AS _one"
+        "*", f"coalesce(floor(_draw / {band_width}), 0) AS _band", "1 AS turn"
     )
-    dealt = running_totals(shuffled, [stratum], "_band", ["_draw", *identity], ["_one"])
-    return dealt.select(*items.columns, F.expr(f"int((running__one - 1) % {folds}) AS fold"))
+    dealt = running_totals(shuffled, [stratum], "_band", ["_draw", *identity], ["turn"])
+    return dealt.select(*items.columns, F.expr(f"int((running_turn - 1) % {folds}) AS fold"))
 
 
 def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

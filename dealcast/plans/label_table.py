@@ -24,9 +24,9 @@ def name_histories(deals: DataFrame, names: DataFrame) -> DataFrame:
     return deal_histories(named, "clean_name").join(numbers, "clean_name")
 
 
-def first_deals(deals: DataFrame, registry: DataFrame) -> DataFrame:
+def first_deals(deals: DataFrame, names: DataFrame) -> DataFrame:
     """The row and date of the first listed deal of each `orgnr`."""
-    numbered = name_histories(deals, name_lookup(registry)).withColumn("orgnr", as_orgnr(NUMBER))
+    numbered = name_histories(deals, names).withColumn("orgnr", as_orgnr(NUMBER))
     histories = merge_histories(numbered, "orgnr").where("orgnr IS NOT NULL")
     return histories.select("orgnr", "deal_row_no", "deal_date")
 
@@ -37,12 +37,12 @@ def labels_by_number(companies: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 class LabelTable:
-    """Labels under `folder`, together with the first deals that they follow from."""
+    """Labels under `folder`, together with the names and first deals that they follow from."""
 
-    def __init__(self, folder: str, companies: DataFrame, registry: DataFrame):
+    def __init__(self, folder: str, companies: DataFrame):
         spark = companies.sparkSession
         self._companies = companies
-        self._registry = registry
+        self._names = StoredTable(spark, f"{folder}/names")
         self._firsts = StoredTable(spark, f"{folder}/first_deals", ["orgnr"])
         self._labels = StoredTable(spark, f"{folder}/labels", ["orgnr", "fiscal_year"])
 
@@ -52,18 +52,20 @@ class LabelTable:
     def read(self) -> DataFrame:
         return self._labels.read()
 
-    def rebuild(self, deals: DataFrame) -> DataFrame:
+    def rebuild(self, deals: DataFrame, registry: DataFrame) -> DataFrame:
         """Label all companies from `deals` alone. Needed when companies or registry change."""
-        firsts = self._firsts.replace(first_deals(deals, self._registry))
+        names = self._names.replace(name_lookup(registry).select("clean_name", NUMBER))
+        firsts = self._firsts.replace(first_deals(deals, names))
         return self._labels.replace(labels_by_number(self._companies, firsts))
 
     def merge(self, new_deals: DataFrame) -> DataFrame:
-        """Apply `new_deals` and return the label rows that changed. Older deals are not read.
+        """Apply `new_deals` and return the label rows that changed.
 
-        The labels change in one final write. Every step before it can be repeated, so after a
-        stop the same call completes the merge, and after a success it changes nothing.
+        Neither older deals nor the registry are read. The labels change in one final write, and
+        every step before it can be repeated. So after a stop the same call completes the merge,
+        and after a success it changes nothing.
         """
-        arrived = first_deals(new_deals, self._registry)
+        arrived = first_deals(new_deals, self._names.read())
         both = self._firsts.read().withColumn("is_new", F.lit(False))
         both = both.unionByName(arrived.withColumn("is_new", F.lit(True)))
         firsts = first_per_key(both, ["orgnr"], "deal_row_no", touched=F.max("is_new"))

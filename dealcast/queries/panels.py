@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.matching.registry import name_lookup
 from dealcast.operators import features, panel
 from dealcast.operators.cleaning import clean_companies
 from dealcast.plans import label_table, training_set
@@ -79,7 +80,7 @@ def build_training_set(spark: SparkSession, data_dir: str, output: str | None =
 def labels_by_org_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of each company-year when deals are linked through the registry."""
     deals, registry = load(spark, data_dir, "deals"), load(spark, data_dir, "registry_units")
-    firsts = label_table.first_deals(deals, registry)
+    firsts = label_table.first_deals(deals, name_lookup(registry))
     return label_table.labels_by_number(load(spark, data_dir, "companies"), firsts)
 
 
@@ -87,12 +88,9 @@ def merge_new_deals_into_labels(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = "2022-01-01"
 ) -> DataFrame:
     """Store the labels as known at `since`, merge the deals loaded later, and list the changes."""
-    table = label_table.LabelTable(
-        output or scratch_folder(spark, "labels"),
-        load(spark, data_dir, "companies"),
-        load(spark, data_dir, "registry_units"),
-    )
+    output = output or scratch_folder(spark, "labels")
+    table = label_table.LabelTable(output, load(spark, data_dir, "companies"))
     deals = load(spark, data_dir, "deals")
     is_new = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
-    table.rebuild(deals.where(~is_new))
+    table.rebuild(deals.where(~is_new), load(spark, data_dir, "registry_units"))
     return table.merge(deals.where(is_new))

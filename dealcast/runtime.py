@@ -67,12 +67,13 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that precedes CPU-heavy work.
+    """Give every core a share of a scan that precedes CPU-heavy work.
 
-    Large inputs already have enough partitions and are not shuffled.
+    A small scan is cut into at most one split per core, and some of those may hold no row group.
+    A large one has more splits than cores and is left as it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
+    if frame.isStreaming or frame.rdd.getNumPartitions() > cores:
         return frame
     return frame.repartition(cores)
 

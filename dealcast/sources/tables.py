@@ -61,7 +61,7 @@ def is_file_table(path: str) -> bool:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder, a single file or a Parquet table of files, as one row per file.
 
-    `file_path` is relative to the folder.
+    Of a folder, only workbooks and CSV files are read, and `file_path` is relative to it.
     """
     storage = Storage(spark)
     if not storage.exists(path):
@@ -70,7 +70,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(FILES).parquet(path)
     root = storage.qualified(path)
     prefix = (root.rpartition("/")[0] if storage.is_file(path) else root) + "/"
-    listing = _listing(spark, path)
+    listing = _listing(spark, path, "*.{xlsx,csv}")
     # Scans pass over files of length 0, but an empty export has to be reported.
     listed = small_frame(spark, [(unquote(uri),) for uri in listing.inputFiles()], "path string")
     listed = listed.select(F.regexp_replace("path", ":///", ":/").alias("path"))
@@ -98,6 +98,6 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return str(_listing(spark, path).agg(digest).first()[0])
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
+def _listing(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(escape_glob(path))
+    return reader.load(escape_glob(path), pathGlobFilter=names)

@@ -115,6 +115,12 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     assert len(ingest.combine_deals(export, str(tmp_path)).first().target_company) == 300_000
 
 
+def test_a_long_file_is_taken_whole_or_not_at_all(spark):
+    long = b"Target Company\n" + b"Fjord AS\n" * 60_000
+    report = deal_exports.file_report(files(spark, {"a.csv": long, "b.csv": long + b"\xff"}))
+    assert_rows(report.drop("headers"), [("a.csv", "ok", 60_000), ("b.csv", "unreadable", None)])
+
+
 def test_file_report(spark):
     first = ["target company", "announced date", "deal value", "stake", "target company", "note"]
     assert_rows(

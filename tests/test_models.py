@@ -133,7 +133,23 @@ def test_backtest_trains_on_earlier_years_only(rows):
     assert auc(scored) > 0.85
 
 
-def test_the_full_forest_ranks_held_out_years(spark, small_data):
+def test_the_full_forest_ranks_held_out_years_alike_in_batch_and_stream(spark, small_data):
     ranked = training.forest_train_and_rank(spark, small_data)
     assert auc(ranked) > 0.75
     assert ranked.where("lead_rank IS NOT NULL").count() == 500
+    streamed = streams.stream_score_rows(spark, small_data)
+    assert_rows(streamed, ranked.select(streamed.columns).collect())
+
+
+def test_the_full_forest_relies_on_size_growth_and_margin(spark, small_data):
+    ranks, names, shares = zip(*training.forest_feature_importances(spark, small_data).collect())
+    assert ranks == tuple(range(1, 21))
+    assert {"revenue_log", "revenue_growth", "profit_margin"} <= set(names)
+    assert list(shares) == sorted(shares, reverse=True) and 0.5 < sum(shares) <= 1
+
+
+def test_workbooks_alone_give_a_useful_ranking(spark, small_data):
+    ranked = training.workbooks_to_leads(spark, small_data)
+    assert auc(ranked) > 0.6
+    order = [F.desc("deal_probability"), F.asc_nulls_last("orgnr"), "fiscal_year"]
+    assert [row.lead_rank for row in ranked.orderBy(*order).take(501)] == [*range(1, 501), None]

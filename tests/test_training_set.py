@@ -58,8 +58,9 @@ def test_training_set_by_hand(inputs, tmp_path, caplog):
         assert report in caplog.text
 
 
-def test_the_earliest_deal_can_label_instead(inputs):
-    labelled = training_set.labelled_panel(inputs, earliest_deal=True)
+@pytest.mark.parametrize("rule", [{"earliest_deal": True}, {"cutoff": 96}], ids=str)
+def test_another_rule_picks_another_deal(inputs, rule):
+    labelled = training_set.labelled_panel(inputs, training_set.LabelRule(**rule))
     rows = labelled.where(f"orgnr = 1 AND {LABEL} = 1")
     assert_rows(rows.select("fiscal_year", "deal_date"), [(2019, date(2020, 1, 1))])
 
