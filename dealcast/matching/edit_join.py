@@ -28,6 +28,9 @@ CUTOFF = 90
 # Up to this many members, going through a block is cheaper than cutting it again.
 BLOCK_SIZE = 2000
 
+# Another level takes about as long as this many full blocks, so less crowding is put up with.
+LEVEL_COST = 250
+
 # Long names use most letters, so their inventories rule little out and each pair costs far more.
 _PAIR_COST = "if(size > 32, 20, 1)"
 
@@ -42,6 +45,7 @@ _INVENTORY = """aggregate(split(text, ''), 0L, (seen, c) ->
 # compute every inventory twice.
 _IS_NEAR = """CASE WHEN bit_count(inventory & ~partner_inventory) > losses THEN false
                    WHEN bit_count(partner_inventory & ~inventory) > losses - gap THEN false
+                   WHEN text = partner_text THEN true
                    ELSE levenshtein(text, partner_text, edits) >= 0 END"""
 
 # Where a piece starts and stops.
@@ -105,7 +109,8 @@ def linking_pairs(
     """Return enough of the `levenshtein_pairs` within `names` to connect the same names.
 
     A large group of near copies has too many pairs to list. But two names that are both near the
-    hub of their block are connected through it, so they are kept from meeting each other.
+    hub of their block are connected through it, so they are kept from meeting each other. Of two
+    names of different length, only the longer looks for the other.
     """
     tolerance = Tolerance.for_similarity(cutoff)
     blocks = Blocks.of(names, names, F.col("key"), tolerance, block_size)
@@ -118,7 +123,7 @@ def linking_pairs(
 
     members = divided(blocks.members, is_spoke)
     visited = f"if({is_spoke}, array(false), array(false, true))"
-    probes = divided(blocks.probes, f"explode_outer({visited})")
+    probes = divided(blocks.probes.where("gap >= 0"), f"explode_outer({visited})")
     return replace(blocks, members=members, probes=probes).pairs()
 
 
@@ -229,15 +234,16 @@ def _levels(members: DataFrame, probes: DataFrame, block_size: int) -> Iterator[
             F.expr(f"ceil(count(*) * {_PAIR_COST} / {block_size}) AS lanes"),
             F.expr(f"sum(octet_length(key) + octet_length(text) + {_ROW_OVERHEAD_BYTES}) AS bytes"),
         )
-        lengths, member_bytes, plan_bytes = blocks.selectExpr(
+        lengths, member_bytes, plan_bytes, crowding = blocks.selectExpr(
             "collect_set(size)",
             "coalesce(sum(bytes), 0)",
             f"sum(6 * size + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE lanes > 1)",
+            f"coalesce(sum(pow(lanes, 2) / {_PAIR_COST}) FILTER (WHERE lanes > 1), 0)",
         ).first()
         # Long names have very many probes, and mostly for lengths that no member has.
         probes = probes.where(f"size IN ({', '.join(map(str, [0, *lengths]))})")
         probes = _cut_probes(probes, cuts).drop("cuts")
-        if not plan_bytes:
+        if crowding <= LEVEL_COST:
             no_hub = (rows.selectExpr("*", "string(NULL) AS hub") for rows in (members, probes))
             yield Blocks(*no_hub, member_bytes)
             return

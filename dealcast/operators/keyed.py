@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealcast.functions.columns import quoted
 from dealcast.runtime import shuffle_width
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 MAX_BANDS = 16_384
 
 
@@ -28,10 +28,6 @@ def first_per_key(
     )
 
 
-def _with_salt(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), shuffle_width(rows.sparkSession)))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -44,30 +40,28 @@ def lookup(
     The rows of a key are spread over many tasks by a hash of `salt_by`. The table may be of any
     size: an entry is copied only to the salts that ask for it.
     """
-    salted = _with_salt(rows, salt_by)
+    salt = F.pmod(F.xxhash64(*salt_by), shuffle_width(rows.sparkSession))
+    salted = rows.withColumn("_salt", salt)
     answers = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(answers, [*keys, "_salt"], how).drop("_salt")
 
 
 def top_per_group(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    size: int,
-    rank: str,
-    salt_by: Sequence[str] = ("row_no",),
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], size: int, rank: str
 ) -> DataFrame:
     """Keep each group's first `size` rows by `order`, numbered from 1 in the column `rank`.
 
-    Salted heats come first, so the task that ranks a group sees only the winners of its heats.
+    Every task sends just its own best rows to one of many heats, and the task that ranks a group
+    sees only the winners of those.
     """
 
     def winners(field: DataFrame, *partition: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return field.withColumn(rank, place).where(F.col(rank) <= size)
 
-    heats = winners(_with_salt(rows, salt_by), *groups, "_salt")
-    return winners(heats.drop("_salt"), *groups)
+    heat = F.spark_partition_id() % shuffle_width(rows.sparkSession)
+    finalists = winners(rows.withColumn("_heat", heat), *groups, "_heat")
+    return winners(finalists.drop("_heat"), *groups)
 
 
 def band_count(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dealcast.models.ensembles import Ensemble, TrainingData, fit_forest
 from dealcast.operators.cleaning import clean_companies
 from dealcast.operators.features import feature_panel
-from dealcast.operators.panel import Accounts
+from dealcast.operators.panel import Accounts, with_board_history
 from dealcast.runtime import materialize
 from dealcast.schema import NUMERIC_FEATURES, SPLIT_YEAR
 from dealcast.sources.store import StoredTable
@@ -42,7 +42,8 @@ def score_companies(
     accounts = Accounts.of(companies)
     latest = accounts.years[-1:]
     older = [name for (_, year), name in accounts.columns.items() if year < latest[0] - 1]
-    features = feature_panel(clean_companies(companies.drop(*older)), board_changes, latest)
+    recent = with_board_history(clean_companies(companies.drop(*older)), board_changes)
+    features = feature_panel(recent, latest)
     features = features.select("orgnr", "legal_name", "fiscal_year", *NUMERIC_FEATURES, "nace_code")
     scored = model.space.industry_slots(model.score(materialize(features))).select(
         *features.columns, F.col("slot").isNotNull().alias("industry_known"), "deal_probability"

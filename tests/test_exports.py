@@ -90,7 +90,7 @@ def test_a_folder_is_combined_and_bad_files_are_reported(spark, tmp_path, caplog
 
 
 def test_every_column_is_kept_with_a_type_that_holds_all_files(spark, tmp_path):
-    combined = ingest.combine_deals(files(spark, EXPORTS), str(tmp_path), [".xlsx"])
+    combined = ingest.combine_deals(files(spark, EXPORTS), str(tmp_path))
     assert dict(combined.drop(*deal_exports.DEAL_COLUMNS).dtypes) == {
         "Deal Value": "string",
         "Stake": "double",
@@ -101,7 +101,16 @@ def test_every_column_is_kept_with_a_type_that_holds_all_files(spark, tmp_path):
         "Unnamed: 5": "string",
         "Unnamed: 7": "string",
     }
-    assert_rows(combined.select("Stake", "Note"), [(51.0, "7"), (None, None), (33.4, "text")])
+    assert_rows(
+        combined.select("Stake", "Note", "Deal Value"),
+        [
+            (51.0, "7", "12"),
+            (None, None, "12"),
+            (33.4, "text", None),
+            (None, None, "-1.5"),
+            (None, None, "1e3"),
+        ],
+    )
 
 
 def test_nothing_is_written_without_a_readable_file(spark, tmp_path):

@@ -20,6 +20,11 @@ LETTERS = "abdeknorsæø𝔞"
 TAILS = ["", " as", " holding as", " holding as", " bygg og anlegg as", " a s", " as as", "   co"]
 
 
+@pytest.fixture(autouse=True)
+def no_crowding_is_put_up_with(monkeypatch):
+    monkeypatch.setattr("dealcast.matching.edit_join.LEVEL_COST", 0)
+
+
 def edit_distance(a: str, b: str, substitution: int) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
