@@ -4,6 +4,7 @@ A BPE tokenizer encodes each word on its own, and a corpus repeats its words ove
 every Python worker asks the library once per word and remembers the answer.
 """
 
+import json
 import os
 import re
 from array import array
@@ -34,7 +35,21 @@ _SLICE_BYTES = 4 << 20
 _WORD = re.compile(
     r"\s*+(?:[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n,.])|\S++(?:(?![ \n])\s++\S*+)*+)|\s++"
 )
-_TRIAL_TEXT = "It's  the end.\nOf 1,024.5 café, words...\n\n  (so) \t they  say:\n-- no, no. \n"
+
+# The expression by which CLIP-style tokenizers find their words.
+_WORDS_AND_DIGITS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# Steps of a tokenizer that are known to treat the two sides of the end of a `_WORD` apart.
+_SAFE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_SAFE_SPLITTERS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {"pattern": {"Regex": _WORDS_AND_DIGITS}, "behavior": "Removed", "invert": True},
+)
+_SAFE_AFTER_SPLITTING = ({"type": "ByteLevel", "add_prefix_space": False},)
 
 
 def load_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> "TextEncoder":
@@ -77,10 +92,7 @@ class _WordIds(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        trial = " and ".join([_TRIAL_TEXT, *(token.content for token in added), _TRIAL_TEXT])
-        # A tokenizer whose tokens reach across word ends has to see each text whole.
-        self._by_word = b"".join(map(self._ask, _WORD.findall(trial))) == self._ask(trial)
+        self._by_word = _respects_word_ends(json.loads(definition))
 
     def of(self, data: bytes) -> bytes:
         text = data.decode(errors="replace")
@@ -103,6 +115,27 @@ class _WordIds(dict):
         return ids
 
 
+def _respects_word_ends(tokenizer: dict) -> bool:
+    """Tell whether words may be encoded one by one. Any other tokenizer sees each text whole."""
+
+    def steps(stage: str, members: str) -> list[dict]:
+        return tokenizer[stage].get(members, [tokenizer[stage]]) if tokenizer[stage] else []
+
+    def among(actual: list[dict], known: tuple[dict, ...]) -> bool:
+        return all(any(step | safe == step for safe in known) for step in actual)
+
+    splitters = steps("pre_tokenizer", "pretokenizers")
+    return (
+        bool(splitters)
+        and among(splitters[:1], _SAFE_SPLITTERS)
+        and among(splitters[1:], _SAFE_AFTER_SPLITTING)
+        and among(steps("normalizer", "normalizers"), _SAFE_NORMALIZERS)
+        and among(tokenizer["added_tokens"], ({"rstrip": False, "single_word": False},))
+        and not any(re.search(r"[\s,.]", token["content"]) for token in tokenizer["added_tokens"])
+        and not tokenizer["model"].get("dropout")
+    )
+
+
 def id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Cut `ids` into consecutive lists of these lengths, without copying them."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), ids)
