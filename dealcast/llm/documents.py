@@ -42,11 +42,10 @@ def wrap(rows: DataFrame, *helpers: Column) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """Undo `wrap`. Each of `results` takes the place of its namesake or else comes last."""
-    columns = [
-        results.pop(name.lower(), F.col("row")[name]).alias(name)
-        for name in wrapped.schema["row"].dataType.names
-    ]
-    return wrapped.select(*columns, *(result.alias(name) for name, result in results.items()))
+    names = wrapped.schema["row"].dataType.names
+    columns = [results.pop(name.lower(), F.col("row")[name]) for name in names]
+    # Named in the same step, a column of the row could shadow a helper that a result refers to.
+    return wrapped.select(*columns, *results.values()).toDF(*names, *results)
 
 
 def join_side(table: DataFrame, list_column: str | None = None) -> DataFrame:
