@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.errors import InputError
 from dealcast.matching.edit_join import CUTOFF
-from dealcast.plans import ingest, scoring, training_set
+from dealcast.plans import deal_workbook, ingest, scoring, training_set
 from dealcast.plans.inputs import (
     RawInputs,
     read_deals,
@@ -26,8 +26,9 @@ from dealcast.queries import cleaning, evaluation, files, names, panels, streams
 from dealcast.schema import OUTREACH_CAPACITY, SPLIT_YEAR
 from dealcast.sources import csv_tables
 from dealcast.sources.deal_exports import SUFFIXES
+from dealcast.sources.folders import read_files
 from dealcast.sources.store import StoredTable
-from dealcast.sources.tables import read_files, read_table
+from dealcast.sources.tables import read_table
 from dealcast.streaming import boards, deals, scores
 from dealcast.streaming.feed import Feed
 
@@ -57,6 +58,7 @@ _OPTIONS = {
     "--deals": {"required": True, "help": "deal table"},
     "--companies": {"required": True, "help": "wide company table"},
     "--board-changes": {"required": True, "help": "table of board appointments"},
+    "--company-files": {"required": True, "help": "folder of company workbooks"},
     "--registry": {"required": True, "help": "registry table, or its CSV download"},
     "--training-set": {"required": True, "help": "training table, or its CSV export"},
     "--saved-model": {"required": True, "help": "output of save-model"},
@@ -81,6 +83,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
+    """Declare a subcommand with these `_OPTIONS`. One that ends in '?' may be left out."""
+
     def register(function: Command) -> Command:
         _COMMANDS[function] = options
         return function
@@ -113,6 +117,21 @@ def attach_org_numbers(spark: SparkSession, args: Namespace) -> None:
     _export(write_deals_with_numbers(read_deals(spark, args.deals), registry, args.output), args)
 
 
+@_command("--input", "--registry", "--output")
+def deliver_workbook(spark: SparkSession, args: Namespace) -> None:
+    """Write a folder of deal workbooks as workbooks for analysts, with organisation numbers."""
+    registry = read_registry(spark, args.registry)
+    deal_workbook.deliver_deal_workbooks(read_files(spark, args.input), registry, args.output)
+
+
+@_command("--input", "--company-files", "--output", "--suffixes", "--csv")
+def build_from_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Build the training set from a folder of deal exports and one of company workbooks."""
+    paths = (args.input, args.company_files, None, args.output)
+    rows = LeadRun(spark, *paths, suffixes=args.suffixes).training_set()
+    _export(csv_tables.training_text(rows), args)
+
+
 @_command(
     *("--companies", "--deals", "--board-changes", "--output"),
     *("--csv", "--cutoff", "--earliest-deal"),
@@ -133,8 +152,8 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ranking_job(spark: SparkSession, args: Namespace) -> RankingJob:
-    rows = read_training_rows(spark, args.training_set)
-    return RankingJob(rows, args.output, args.capacity, args.split_year)
+    settings = args.output, args.capacity, args.split_year
+    return RankingJob.from_path(spark, args.training_set, *settings)
 
 
 @_command("--training-set", "--output", "--model", "--capacity", "--split-year")
@@ -173,6 +192,14 @@ def score(spark: SparkSession, args: Namespace) -> None:
     scoring.score_companies(companies, board_changes, args.saved_model, args.output)
 
 
+@_command("--saved-model", "--companies", "--deals", "--board-changes", "--output")
+def rank_prospects(spark: SparkSession, args: Namespace) -> None:
+    """Rank by a saved model all companies that no known deal has bought."""
+    paths = {"companies": args.companies, "deals": args.deals, "board changes": args.board_changes}
+    inputs = RawInputs(*(read_table(spark, path, what) for what, path in paths.items()))
+    scoring.rank_open_prospects(inputs, args.saved_model, args.output)
+
+
 @_command("--deals", "--companies", "--registry", "--output", "--rebuild")
 def update_labels(spark: SparkSession, args: Namespace) -> None:
     """Merge deals into the stored label table, creating it on the first call."""
@@ -184,12 +211,15 @@ def update_labels(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    *("--input", "--companies", "--board-changes", "--output"),
+    *("--input", "--company-files?", "--companies?", "--board-changes?", "--output"),
     *("--stage", "--model", "--capacity", "--suffixes"),
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run all stages from deal exports to leads, resuming at the first unfinished one."""
-    paths = (args.input, args.companies, args.board_changes, args.output)
+    tables = args.companies, args.board_changes
+    if any(tables) if args.company_files else not all(tables):
+        raise InputError("Give either --company-files, or --companies and --board-changes.")
+    paths = (args.input, args.company_files or args.companies, args.board_changes, args.output)
     stages = LeadRun(spark, *paths, args.model, args.capacity, args.suffixes)
     if args.stage:
         stages.run_stage(args.stage)
@@ -262,7 +292,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            optional = {"required": False} if option.endswith("?") else {}
+            subparser.add_argument(flag, **_OPTIONS[flag] | optional)
     return parser
 
 

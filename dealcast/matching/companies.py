@@ -21,8 +21,19 @@ def match_targets(
     If several company rows bear the best name, nothing says which one was bought. The status is
     then 'ambiguous' and no company is given; otherwise it is 'matched' or 'none'.
     """
+    return match_to_names(targets, company_names(companies), scorer)
+
+
+def company_names(companies: DataFrame) -> DataFrame:
+    """One row per match `key`: its first company row, and how many `bearers` it has."""
     keyed = companies.select(match_key("legal_name").alias("key"), "row_no", "orgnr")
-    choices = first_per_key(keyed, ["key"], bearers=F.count("*"))
+    return first_per_key(keyed, ["key"], bearers=F.count("*"))
+
+
+def match_to_names(
+    targets: DataFrame, choices: DataFrame, scorer: Scorer = weighted_pairs
+) -> DataFrame:
+    """`match_targets` for a caller that keeps the `company_names` between calls."""
     wanted = targets.withColumn("key", match_key("target_company"))
     best = best_choice(wanted, choices, scorer).selectExpr(
         "key",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealcast.functions.columns import quoted
-from dealcast.runtime import shuffle_width
+from dealcast.runtime import materialize, shuffle_width
 
 BROADCAST_BYTES = 64 << 20
 MAX_BANDS = 16_384
@@ -100,6 +100,23 @@ def running_totals(
     return rows.join(offsets, [*groups, band]).withColumns(running).drop("_before")
 
 
+def ranked(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
+    """Number all rows from 1 by `order`, which must have no ties, in the new first column `rank`.
+
+    Each range of a distributed sort is numbered on its own, and only their sizes meet.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    placed = materialize(
+        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
+    )
+    sizes = placed.groupBy("_range").count()
+    starts = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count + 1 AS _start")
+    starts = broadcast_if_small(starts, 64 * shuffle_width(rows.sparkSession))
+    return placed.join(starts, "_range").select(
+        (F.col("_start") + F.col("_place")).alias(rank), *map(quoted, rows.columns)
+    )
+
+
 def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a join side of measured size for broadcast, or for a sort-merge join if it is large.
 

@@ -42,9 +42,12 @@ class ClassCounts:
         """1 for a negative; the positives together weigh `factor` times all negatives."""
         return F.when(F.col(LABEL) == 1, self.positive_weight(factor)).otherwise(1.0)
 
+    def balanced_weights(self) -> tuple[float, float]:
+        """The weights of a positive and a negative, if each class weighs half of the row count."""
+        return self.rows / (2 * max(1, self.positives)), self.rows / (2 * max(1, self.negatives))
+
     def balanced_weight(self) -> Column:
-        """Each class weighs half of the row count."""
-        positive, negative = (self.rows / (2 * max(1, n)) for n in (self.positives, self.negatives))
+        positive, negative = self.balanced_weights()
         return F.when(F.col(LABEL) == 1, positive).otherwise(negative)
 
 

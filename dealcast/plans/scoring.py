@@ -1,16 +1,20 @@
 """Training a model once, and scoring today's prospects with the saved copy."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.models.ensembles import Ensemble, TrainingData, fit_forest
+from dealcast.models.fitted import Learner, load_model, save_model, saved_version
+from dealcast.models.forest import fit_forest
+from dealcast.models.training_data import TrainingData
 from dealcast.operators.cleaning import clean_companies
 from dealcast.operators.features import feature_panel
+from dealcast.operators.keyed import ranked
 from dealcast.operators.panel import Accounts, with_board_history
-from dealcast.runtime import materialize
+from dealcast.plans.inputs import RawInputs
+from dealcast.plans.training_set import bought_companies
+from dealcast.runtime import concurrently, materialize
 from dealcast.schema import NUMERIC_FEATURES, SPLIT_YEAR
 from dealcast.sources.store import StoredTable
 
@@ -20,7 +24,7 @@ log = logging.getLogger(__name__)
 def train_and_save(
     rows: DataFrame,
     model_path: str,
-    learner: Callable[[TrainingData], Ensemble] = fit_forest,
+    learner: Learner = fit_forest,
     split_year: int = SPLIT_YEAR,
 ) -> bool:
     """Fit on the years before `split_year` and save; return False if they lack a class."""
@@ -28,7 +32,7 @@ def train_and_save(
     if not data.counts.has_both:
         log.warning("The training years lack a class, so no model was saved.")
         return False
-    learner(data).save(rows.sparkSession, model_path)
+    save_model(rows.sparkSession, learner(data), model_path)
     log.info("Saved a model fitted on %d rows to %s", data.counts.rows, model_path)
     return True
 
@@ -37,15 +41,38 @@ def score_companies(
     companies: DataFrame, board_changes: DataFrame, model_path: str, output: str
 ) -> DataFrame:
     """Store and return every company's features and probability for the latest year of accounts."""
+    scored = _latest_scores(companies, board_changes, model_path)
+    return StoredTable(companies.sparkSession, output).replace(scored)
+
+
+def rank_open_prospects(inputs: RawInputs, model_path: str, output: str) -> DataFrame:
+    """Store and return the ranking of all companies that no known deal has bought yet.
+
+    Ties go to the lower `orgnr`, and the company without one comes last among them.
+    """
+    spark = inputs.companies.sparkSession
+    scored, bought = concurrently(
+        spark,
+        [
+            lambda: _latest_scores(inputs.companies, inputs.board_changes, model_path),
+            lambda: bought_companies(inputs.companies, inputs.deals).selectExpr("orgnr AS bought"),
+        ],
+    )
+    shown = scored.select("orgnr", "legal_name", "nace_code", "deal_probability")
+    still_open = materialize(shown.join(bought, F.expr("orgnr <=> bought"), "anti"))
+    order = [F.desc("deal_probability"), F.asc_nulls_last("orgnr")]
+    return StoredTable(spark, output).replace(ranked(still_open, order, "prospect_rank"))
+
+
+def _latest_scores(companies: DataFrame, board_changes: DataFrame, model_path: str) -> DataFrame:
     spark = companies.sparkSession
-    model = Ensemble.load(spark, model_path)
+    model = load_model(spark, saved_version(spark, model_path))
     accounts = Accounts.of(companies)
     latest = accounts.years[-1:]
     older = [name for (_, year), name in accounts.columns.items() if year < latest[0] - 1]
     recent = with_board_history(clean_companies(companies.drop(*older)), board_changes)
     features = feature_panel(recent, latest)
     features = features.select("orgnr", "legal_name", "fiscal_year", *NUMERIC_FEATURES, "nace_code")
-    scored = model.space.industry_slots(model.score(materialize(features))).select(
+    return model.space.industry_slots(model.score(materialize(features))).select(
         *features.columns, F.col("slot").isNotNull().alias("industry_known"), "deal_probability"
     )
-    return StoredTable(spark, output).replace(scored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.operators.features import with_growth
 from dealcast.operators.panel import panel_from_cells
-from dealcast.plans import ingest
+from dealcast.plans import deal_workbook, ingest
 from dealcast.runtime import materialize, scratch_folder
 from dealcast.schema import METRICS
 from dealcast.sources import company_workbooks, csv_tables, deal_exports
@@ -29,6 +29,15 @@ def combine_deal_csv_files(
     return combined.select(*deal_exports.DEAL_COLUMNS)
 
 
+def deliver_deal_workbook(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write all workbook deals with their registry numbers for analysts, and read them back."""
+    files, registry = load(spark, data_dir, "deal_files"), load(spark, data_dir, "registry_units")
+    output = output or scratch_folder(spark, "deal-workbooks")
+    return deal_workbook.deliver_deal_workbooks(files, registry, output)
+
+
 def deal_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What combining would do with each file of the drop folder."""
     return deal_exports.file_report(load(spark, data_dir, "deal_files"))
@@ -42,12 +51,14 @@ def deal_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_company_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount cell of the company workbooks, with its company, metric and year."""
-    return ingest.workbook_amounts(load(spark, data_dir, "company_files"))
+    files = load(spark, data_dir, "company_files")
+    return ingest.workbook_amounts(files, scratch_folder(spark, "amounts"))
 
 
 def load_board_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every board appointment in the company workbooks."""
-    return ingest.workbook_board_changes(load(spark, data_dir, "company_files")).drop("board_role")
+    files = load(spark, data_dir, "company_files")
+    return ingest.workbook_board_changes(files, scratch_folder(spark, "boards")).drop("board_role")
 
 
 def panel_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.functions.columns import union_all
 from dealcast.functions.text import bare_name, clean_name, match_key
-from dealcast.matching import clusters, companies, registry
+from dealcast.matching import accuracy, clusters, companies, registry
 from dealcast.matching.best import Scorer
 from dealcast.matching.edit_join import levenshtein_pairs
 from dealcast.matching.weighted import weighted_pairs
 from dealcast.operators.cleaning import dated_deals
 from dealcast.plans.org_numbers import write_deals_with_numbers
-from dealcast.plans.training_set import company_histories, matched_targets
+from dealcast.plans.training_set import bought_companies, matched_targets
 from dealcast.runtime import scratch_folder
 from dealcast.sources.tables import load, read_table, table_path
 
@@ -90,10 +90,8 @@ def companies_with_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_deal_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal that labels each bought company, and whether it has one in an earlier year."""
-    firms = load(spark, data_dir, "companies")
-    histories = company_histories(matched_targets(load(spark, data_dir, "deals"), firms))
-    kept = firms.groupBy("orgnr").min("row_no").toDF("orgnr", "row_no")
-    return kept.join(histories, "row_no").selectExpr(
+    firms, deals = load(spark, data_dir, "companies"), load(spark, data_dir, "deals")
+    return bought_companies(firms, deals).selectExpr(
         *("orgnr", "deal_count", "deal_row_no", "deal_date", "earliest_date"),
         "year(deal_date) <> year(earliest_date) AS year_differs",
     )
@@ -127,6 +125,12 @@ def match_route_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.route_agreement(deals, units, _matches(spark, data_dir))
 
 
+def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of the five matching routes, on deals verified by hand."""
+    names = ("checked_deals", "companies", "registry_units")
+    return accuracy.route_accuracy(*(load(spark, data_dir, name) for name in names))
+
+
 def target_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that probably mean the same target, under the most used one."""
     return clusters.spelling_clusters(load(spark, data_dir, "deals"))

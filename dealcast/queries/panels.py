@@ -8,6 +8,7 @@ from dealcast.operators import features, panel
 from dealcast.operators.cleaning import clean_companies
 from dealcast.plans import label_table, training_set
 from dealcast.plans.inputs import RawInputs
+from dealcast.plans.stages import LeadRun
 from dealcast.runtime import scratch_folder
 from dealcast.schema import METRICS
 from dealcast.sources.tables import load, table_path
@@ -19,11 +20,6 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_companies(load(spark, data_dir, "companies"))
 
 
-def _raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
-    paths = (table_path(data_dir, name) for name in ("companies", "deals", "board_changes"))
-    return RawInputs.read(spark, *paths)
-
-
 def unpivot_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts as one row per company, metric and year."""
     return panel.long_amounts(_companies(spark, data_dir))
@@ -65,7 +61,7 @@ def margin_and_signed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_company_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's raw accounts and board turnover for the years before its deal."""
-    return training_set.labelled_panel(_raw_inputs(spark, data_dir)).select(
+    return training_set.labelled_panel(RawInputs.of_folder(spark, data_dir)).select(
         *(*_KEY, "legal_name", "nace_code", "has_deal", "deal_date"),
         *(*METRICS, "board_changes_last_year"),
     )
@@ -74,7 +70,16 @@ def build_company_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labelled company-years with their model features."""
     output = output or scratch_folder(spark, "training-set")
-    return training_set.build_training_set(_raw_inputs(spark, data_dir), output)
+    return training_set.build_training_set(RawInputs.of_folder(spark, data_dir), output)
+
+
+def training_set_from_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the training set that the company workbooks and their deal workbooks give."""
+    folders = (table_path(data_dir, name) for name in ("prospect_deal_files", "company_files"))
+    output = output or scratch_folder(spark, "workbook-run")
+    return LeadRun(spark, *folders, None, output).training_set()
 
 
 def labels_by_org_number(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.models import search
+from dealcast.models.boosting import fit_boosted
 from dealcast.models.encoding import FeatureSpace
-from dealcast.models.ensembles import TrainingData, fit_boosted, fit_forest, top_features
+from dealcast.models.fitted import Learner, top_features
+from dealcast.models.forest import fit_forest
+from dealcast.models.training_data import TrainingData
 from dealcast.operators import splits
 from dealcast.plans import scoring
-from dealcast.plans.inputs import read_training_rows
-from dealcast.plans.ranking import Learner, RankingJob, backtest
+from dealcast.plans.inputs import RawInputs
+from dealcast.plans.ranking import RankingJob, backtest
 from dealcast.plans.stages import LeadRun
 from dealcast.runtime import scratch_folder, small_frame
 from dealcast.schema import LABEL
@@ -20,6 +23,10 @@ _PROSPECT_SCORES = (
     "orgnr bigint, board_changes_last_year bigint, revenue_growth double, profit_margin double, "
     "industry_known boolean, deal_probability double"
 )
+_OPEN_PROSPECTS = (
+    "prospect_rank bigint, orgnr bigint, legal_name string, nace_code string, "
+    "deal_probability double"
+)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +34,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranking_job(spark: SparkSession, data_dir: str, output: str | None) -> RankingJob:
-    rows = read_training_rows(spark, table_path(data_dir, "training_rows"))
-    return RankingJob(rows, output or scratch_folder(spark, "leads"))
+    output = output or scratch_folder(spark, "leads")
+    return RankingJob.from_path(spark, table_path(data_dir, "training_rows"), output)
 
 
 def _importances(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
@@ -155,6 +162,15 @@ def score_companies_with_saved_model(
     return scores.select(nothing.columns)
 
 
+def open_prospects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a forest, then rank by the saved copy all companies that are not bought yet."""
+    output = output or scratch_folder(spark, "prospects")
+    if not scoring.train_and_save(_rows(spark, data_dir), f"{output}/model"):
+        return small_frame(spark, [], _OPEN_PROSPECTS)
+    tables = (load(spark, data_dir, name) for name in ("companies", "deals", "board_changes"))
+    return scoring.rank_open_prospects(RawInputs(*tables), f"{output}/model", f"{output}/ranking")
+
+
 def workbooks_to_leads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages from the deal workbooks to the forest's ranking; resumes within `output`."""
     paths = (table_path(data_dir, name) for name in ("deal_files", "companies", "board_changes"))

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -54,10 +55,21 @@ def materialize(frame: DataFrame, on_all_cores: bool = False) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for a while. It leaves no files, and what is lost is redone."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def pin_layout(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but every row keeps its partition and its place in it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # A checkpoint runs its plan twice, once to count the rows and once to write them.
+    with cached(frame):
+        return frame.checkpoint()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -38,6 +38,10 @@ REGISTRY_UNITS = (
     "row_no bigint, organisasjonsnummer string, navn string, legal_form string, "
     "nace_code string, municipality string, employees int, activity string"
 )
+CHECKED_DEALS = (
+    "row_no bigint, target_company string, announced_date string, completed_date string, "
+    "verified_orgnr bigint"
+)
 FILES = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 TRAINING_ROWS = (
     "row_no bigint, orgnr bigint, legal_name string, deal_next_year int, fiscal_year int, "
@@ -58,6 +62,8 @@ FIXED_SCHEMAS = {
     "registry_units": REGISTRY_UNITS,
     "deal_files": FILES,
     "company_files": FILES,
+    "prospect_deal_files": FILES,
+    "checked_deals": CHECKED_DEALS,
     "training_rows": TRAINING_ROWS,
     "score_log": SCORE_LOG,
 }

@@ -43,6 +43,20 @@ class Storage:
         found = islice(system.globStatus(location) or [], limit)
         return sorted(status.getPath().toString() for status in found)
 
+    def count(self, folder: str, pattern: str) -> int:
+        """Count the paths under `folder` that match `pattern`, without fetching them."""
+        system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
+        return len(system.globStatus(location) or [])
+
+    def file_facts(self, folder: str, pattern: str) -> list[tuple[str, int, int]]:
+        """Return path, length and time of change, in epoch milliseconds, of the matching files."""
+        system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
+        return [
+            (status.getPath().toString(), status.getLen(), status.getModificationTime())
+            for status in system.globStatus(location) or []
+            if status.isFile()
+        ]
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealcast.errors import MissingInputError
-from dealcast.functions.columns import union_all
-from dealcast.operators.keyed import first_per_key
+from dealcast.functions.columns import quoted, union_all
+from dealcast.operators.keyed import broadcast_if_small, first_per_key
 from dealcast.sources.storage import Storage
 
 MARKER = "_COMMITTED"
@@ -78,6 +78,9 @@ class StoredTable:
         if not live:
             raise MissingInputError(f"No finished table at {self.path}")
         *patches, base = (self.spark.read.schema(v.schema).parquet(v.folder) for v in live)
+        if base.columns != live[-1].schema.names:
+            # A scan puts the columns that name folders last.
+            base = base.select(*map(quoted, live[-1].schema.names))
         if not patches:
             return base
         key = live[0].patch_key
@@ -86,6 +89,12 @@ class StoredTable:
         untouched = base.join(aged, [base[name].eqNullSafe(aged[name]) for name in key], "anti")
         return untouched.union(patched.select(base.columns))
 
+    def rows_with_keys(self, wanted: DataFrame) -> DataFrame:
+        """Read the rows whose key is in `wanted`. Few keys are broadcast to spare a shuffle."""
+        keys = wanted.select(self.key)
+        size = keys.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        return self.read().join(broadcast_if_small(keys, size), self.key, "semi")
+
     def replace(
         self, rows: DataFrame, origin: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:

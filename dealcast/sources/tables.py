@@ -1,7 +1,6 @@
 """Finding and reading the input tables."""
 
 import logging
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,8 +11,8 @@ from pyspark.sql.types import StructType
 from dealcast.errors import InputError, MissingInputError
 from dealcast.functions.columns import require_columns
 from dealcast.runtime import small_frame
-from dealcast.schema import FILES, FIXED_SCHEMAS
-from dealcast.sources.storage import Storage, escape_glob
+from dealcast.schema import FIXED_SCHEMAS
+from dealcast.sources.storage import Storage
 from dealcast.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -51,53 +50,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, what: str) -> Dat
     except (InputError, PySparkException, Py4JJavaError) as error:
         log.warning("Treating the %s as empty: %s", what, str(error).split("\n\tat ")[0])
         return small_frame(spark, [], schema)
-
-
-def is_file_table(path: str) -> bool:
-    """Tell a Parquet table that holds files from a folder of the files themselves."""
-    return path.rstrip("/").endswith(".parquet")
-
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder, a single file or a Parquet table of files, as one row per file.
-
-    Of a folder, only workbooks and CSV files are read, and `file_path` is relative to it.
-    """
-    storage = Storage(spark)
-    if not storage.exists(path):
-        raise MissingInputError(f"There are no files at {path}")
-    if is_file_table(path):
-        return spark.read.schema(FILES).parquet(path)
-    root = storage.qualified(path)
-    prefix = (root.rpartition("/")[0] if storage.is_file(path) else root) + "/"
-    listing = _listing(spark, path, "*.{xlsx,csv}")
-    # Scans pass over files of length 0, but an empty export has to be reported.
-    listed = small_frame(spark, [(unquote(uri),) for uri in listing.inputFiles()], "path string")
-    listed = listed.select(F.regexp_replace("path", ":///", ":/").alias("path"))
-    empty = listed.join(listing, "path", "anti").withColumn("content", F.lit(b""))
-    return as_file_rows(listing.unionByName(empty, allowMissingColumns=True), prefix)
-
-
-def as_file_rows(listing: DataFrame, prefix: str) -> DataFrame:
-    """Give a `binaryFile` scan of the paths under `prefix` the layout of a table of files."""
-    return listing.select(
-        F.expr(f"substring(path, {len(prefix) + 1})").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Return text that changes whenever the table or folder at `path` does. Reads no content."""
-    latest = StoredTable(spark, path).latest()
-    if latest:
-        return latest.folder
-    if not Storage(spark).exists(path):
-        raise MissingInputError(f"There is no input at {path}")
-    digest = F.expr("bit_xor(xxhash64(path, length, modificationTime))")
-    return str(_listing(spark, path).agg(digest).first()[0])
-
-
-def _listing(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(escape_glob(path), pathGlobFilter=names)

@@ -1,22 +1,23 @@
 """The stream over board appointments."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealcast.operators.panel import board_changes_per_year
-from dealcast.runtime import small_frame
 from dealcast.schema import BOARD_CHANGES
 from dealcast.sources.store import StoredTable
 from dealcast.streaming.feed import Feed
 
 
 def follow_board_counts(feed: Feed, output: str) -> DataFrame:
-    """Keep the appointments per company and year current, and return them once caught up.
-
-    The state store holds the running counts and emits those that changed. These are totals, so
-    storing a replayed batch a second time does no harm.
-    """
+    """Keep the appointments per company and year current, and return them once caught up."""
     table = StoredTable(feed.spark, output, ["orgnr", "appointed_year"])
-    counts = board_changes_per_year(feed.rows(BOARD_CHANGES))
-    changes = counts.writeStream.outputMode("update")
-    feed.run(changes.foreachBatch(lambda changed, _: table.upsert(changed)), output)
-    return table.read() if table.exists() else small_frame(feed.spark, [], counts.schema.toDDL())
+
+    def merge(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(table.key).agg(
+            F.sum("change_count").alias("change_count"),
+            F.max("last_appointed").alias("last_appointed"),
+        )
+
+    appointments = feed.rows(BOARD_CHANGES).select("orgnr", "appointed_date")
+    return feed.accumulate(appointments, table, board_changes_per_year, merge)

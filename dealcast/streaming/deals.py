@@ -1,13 +1,15 @@
 """Streams over deal exports and deals. Each job returns its table once it has caught up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.matching.companies import count_targets, match_targets
+from dealcast.matching.companies import company_names, count_targets, match_to_names
 from dealcast.matching.registry import NUMBER, attach_org_numbers, name_lookup
 from dealcast.operators.labels import merge_histories
 from dealcast.plans.label_table import name_histories
-from dealcast.runtime import materialize
+from dealcast.runtime import cached, materialize
 from dealcast.schema import DEALS
 from dealcast.sources.deal_exports import deal_columns, export_records
 from dealcast.sources.sheets import IS_DATA
@@ -23,11 +25,12 @@ def follow_deal_files(feed: Feed, output: str) -> DataFrame:
     """
     by_header = F.map_from_arrays("cells.header", "cells.text").alias("by_header")
     rows = (
-        export_records(feed.files())
+        export_records(feed.files(output))
         .where(f"{IS_DATA} OR error IS NOT NULL")
         .select(*deal_columns(), by_header, "error", F.isnull("error").alias("readable"))
     )
-    return feed.append(rows, output, ["readable"]).where("readable").drop("error", "readable")
+    table = feed.append(rows, output, ["readable"], partial(feed.queue_overlooked, output))
+    return table.where("readable").drop("error", "readable")
 
 
 def follow_org_numbers(feed: Feed, registry: DataFrame, output: str) -> DataFrame:
@@ -40,41 +43,39 @@ def follow_first_deals(feed: Feed, registry: DataFrame, output: str) -> DataFram
     """Keep the deal history of each registry unit; a batch writes only the units it touches."""
     table = StoredTable(feed.spark, output, [NUMBER])
     names = materialize(name_lookup(registry).select("clean_name", NUMBER))
-
-    def add(batch: DataFrame, origin: str) -> None:
-        histories = merge_histories(name_histories(batch, names), NUMBER)
-        if table.exists():
-            arrived = materialize(histories)
-            known = table.read().join(arrived, NUMBER, "semi")
-            histories = merge_histories(known.unionByName(arrived), NUMBER)
-        table.upsert(histories, origin)
-
+    merge = partial(merge_histories, key=NUMBER)
     deals = feed.rows(DEALS).select("row_no", "target_company", "announced_date", "completed_date")
-    feed.fold(deals, table, add)
-    return table.read()
+    return feed.accumulate(deals, table, lambda batch: merge(name_histories(batch, names)), merge)
 
 
 def follow_target_matches(feed: Feed, companies: DataFrame, output: str) -> DataFrame:
-    """Keep each target's company and deal count; only spellings never seen before are matched."""
+    """Keep each target's company and deal count; only spellings never seen before are matched.
+
+    The companies are read, and their names cleaned and made distinct, once per start.
+    """
     table = StoredTable(feed.spark, output, ["target_company"])
+    names = materialize(company_names(companies))
 
     def add(batch: DataFrame, origin: str) -> None:
-        arrived = materialize(count_targets(batch))
-        if not table.exists():
-            table.upsert(match_targets(arrived, companies), origin)
-            return
-        stored = table.read().withColumnsRenamed({"deal_count": "seen", "first_row_no": "first"})
-        merged = materialize(
-            arrived.join(stored, "target_company", "left")
-            .withColumn("deal_count", F.expr("deal_count + coalesce(seen, 0)"))
-            .withColumn("first_row_no", F.least("first_row_no", "first"))
-            .drop("seen", "first")
-        )
-        changed = merged.where("status IS NOT NULL")
-        unseen = merged.where("status IS NULL").select(arrived.columns)
-        if not unseen.isEmpty():
-            changed = changed.unionByName(match_targets(unseen, companies))
-        table.upsert(changed, origin)
+        with cached(count_targets(batch)) as arrived:
+            if table.exists():
+                with cached(table.rows_with_keys(arrived)) as known:
+                    table.upsert(_updated_matches(arrived, known, names), origin)
+            else:
+                table.upsert(match_to_names(arrived, names), origin)
 
     feed.fold(feed.rows(DEALS).select("row_no", "target_company"), table, add)
     return table.read()
+
+
+def _updated_matches(arrived: DataFrame, known: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the `arrived` counts to the `known` targets, and match the others."""
+    more = arrived.withColumnsRenamed({"deal_count": "more", "first_row_no": "first"})
+    totals = {"deal_count": "deal_count + more", "first_row_no": "least(first_row_no, first)"}
+    recounted = (
+        known.join(more, "target_company")
+        .withColumns({name: F.expr(total) for name, total in totals.items()})
+        .select(known.columns)
+    )
+    unseen = arrived.join(known, "target_company", "anti")
+    return recounted if unseen.isEmpty() else recounted.unionByName(match_to_names(unseen, names))

@@ -5,18 +5,19 @@ Each job keeps its progress inside its output folder, so running it again resume
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from dealcast.errors import MissingInputError
+from dealcast.runtime import cached
 from dealcast.schema import FILES
+from dealcast.sources.folders import LISTING, as_file_rows, is_file_table, overlooked_files
 from dealcast.sources.storage import Storage, escape_glob
 from dealcast.sources.store import StoredTable
-from dealcast.sources.tables import as_file_rows, is_file_table
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SECONDS_BETWEEN_CHORES = 60
 
 
 @dataclass(frozen=True)
@@ -50,26 +51,55 @@ class Feed:
             source = f"{folder}{slash}{{{name}}}"
         return self._reader(schema).parquet(source)
 
-    def files(self) -> DataFrame:
-        """Stream arriving files, from a drop folder or a Parquet table of files."""
+    def files(self, output: str) -> DataFrame:
+        """Stream arriving files, from a drop folder or a Parquet table of files.
+
+        Those that Spark's file source overlooks come in once `queue_overlooked` has seen them.
+        """
         if is_file_table(self.path):
             return self.rows(FILES)
-        listing = self._reader(_BINARY_FILES).format("binaryFile").load(escape_glob(self.path))
-        return as_file_rows(listing, Storage(self.spark).qualified(self.path) + "/")
+        scan = self._reader(f"{LISTING}, content binary").format("binaryFile")
+        self.queue_overlooked(output)
+        queued = replace(self, path=_queue(output)).rows(FILES)
+        return as_file_rows(scan.load(escape_glob(self.path)), self.path).union(queued)
+
+    def queue_overlooked(self, output: str) -> None:
+        """Copy the drop folder's new hidden and empty files to a table that `files` follows too."""
+        if is_file_table(self.path):
+            return
+        queue = _queue(output)
+        exists = Storage(self.spark).exists(queue)
+        known = self.spark.read.schema(FILES).parquet(queue) if exists else None
+        arrived = overlooked_files(self.spark, self.path, known)
+        if not exists or not arrived.isEmpty():
+            arrived.write.mode("append").parquet(queue)
+
+    def run(
+        self, writer: DataStreamWriter, output: str, chore: Callable[[], None] | None = None
+    ) -> None:
+        """Run a stream that writes under `output` until it has caught up, or is stopped.
 
-    def run(self, writer: DataStreamWriter, output: str) -> None:
-        """Run a stream that writes under `output` until it has caught up, or is stopped."""
+        For as long as it runs, `chore` is called once a minute.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_SECONDS_BETWEEN_CHORES):
+                if chore:
+                    chore()
         finally:
             query.stop()
 
-    def append(self, rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        output: str,
+        partition_by: Sequence[str] = (),
+        chore: Callable[[], None] | None = None,
+    ) -> DataFrame:
         """Append `rows` to the Parquet table at `output` and return that table."""
         writer = rows.writeStream.format("parquet").option("path", output)
-        self.run(writer.partitionBy(list(partition_by)), output)
+        self.run(writer.partitionBy(list(partition_by)), output, chore)
         return self.spark.read.schema(rows.schema).parquet(output)
 
     def fold(
@@ -88,3 +118,31 @@ class Feed:
         self.run(rows.writeStream.foreachBatch(once), table.path)
         if not table.exists():
             step(self.spark.createDataFrame([], rows.schema).limit(0), "no batch yet")
+
+    def accumulate(
+        self,
+        rows: DataFrame,
+        table: StoredTable,
+        summarise: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Keep a summary per key of `table`, and return that table. No key may be null.
+
+        `summarise` reduces a batch to a row per key, and `merge` does so for such rows. The table
+        is all the state there is, and a batch shuffles and writes only the keys that it touches.
+        """
+
+        def add(batch: DataFrame, origin: str) -> None:
+            with cached(summarise(batch)) as arrived:
+                if table.exists():
+                    known = table.rows_with_keys(arrived)
+                    table.upsert(merge(known.unionByName(arrived)), origin)
+                else:
+                    table.upsert(arrived, origin)
+
+        self.fold(rows, table, add)
+        return table.read()
+
+
+def _queue(output: str) -> str:
+    return f"{output}/_overlooked/files"

@@ -1,9 +1,8 @@
 """Streams that produce and consume scores. Each job returns its table once it has caught up."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from dealcast.models.ensembles import Ensemble, saved_version
+from dealcast.models.fitted import load_model, saved_version
 from dealcast.operators.leads import top_leads
 from dealcast.schema import LABEL, OUTREACH_CAPACITY, SCORE_LOG, SPLIT_YEAR, TRAINING_ROWS
 from dealcast.sources.storage import Storage
@@ -35,7 +34,7 @@ def follow_scores(
     storage, pin = Storage(feed.spark), f"{output}/_model_version"
     if not storage.exists(pin):
         storage.write_text(pin, saved_version(feed.spark, model_path))
-    model = Ensemble(PipelineModel.load(storage.read_text(pin)))
+    model = load_model(feed.spark, storage.read_text(pin))
     scored = model.score(feed.rows(TRAINING_ROWS).where(f"fiscal_year >= {from_year}"))
     columns = ["row_no", "orgnr", "legal_name", "fiscal_year", LABEL, "deal_probability"]
     return feed.append(scored.select(columns), output)

@@ -33,6 +33,11 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def as_on_large_data(spark, monkeypatch):
     """Take away the short cuts for small data: no broadcast by size, no merged partitions."""

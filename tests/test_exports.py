@@ -9,8 +9,8 @@ from dealcast.operators.panel import panel_from_cells
 from dealcast.plans import ingest
 from dealcast.queries import files as file_queries
 from dealcast.sources import company_workbooks, deal_exports
+from dealcast.sources.folders import read_files
 from dealcast.sources.store import StoredTable
-from dealcast.sources.tables import read_files
 from dealcast.sources.xlsx import sheet_rows
 from tests.building import RawCell, files, workbook
 from tests.comparing import assert_rows
@@ -195,9 +195,9 @@ COMPANY_FILES = {
 }
 
 
-def test_amounts_of_company_workbooks(spark, caplog):
+def test_amounts_of_company_workbooks(spark, output, caplog):
     assert_rows(
-        ingest.workbook_amounts(files(spark, COMPANY_FILES)).where("file_path <> '2.xlsx'"),
+        ingest.workbook_amounts(files(spark, COMPANY_FILES), output).where("file_path <> '2.xlsx'"),
         [
             ("1.xlsx", 2, 3, 1, "Fjord AS", None, "revenue", 2018, 100.0),
             ("1.xlsx", 2, 4, 1, "Fjord AS", None, "op_result", 2019, None),
@@ -211,8 +211,9 @@ def test_amounts_of_company_workbooks(spark, caplog):
         assert problem in caplog.text
 
 
-def test_the_first_cell_wins_and_growth_spans_missing_years(spark):
-    panel = with_growth(panel_from_cells(ingest.workbook_amounts(files(spark, COMPANY_FILES))))
+def test_the_first_cell_wins_and_growth_spans_missing_years(spark, output):
+    amounts = ingest.workbook_amounts(files(spark, COMPANY_FILES), output)
+    panel = with_growth(panel_from_cells(amounts))
     assert_rows(
         panel.select("orgnr", "fiscal_year", "revenue", "op_result", "revenue_growth"),
         [
@@ -225,8 +226,9 @@ def test_the_first_cell_wins_and_growth_spans_missing_years(spark):
     )
 
 
-def test_the_wide_table_keeps_the_order_of_the_sheets(spark):
-    wide = company_workbooks.company_table(ingest.workbook_amounts(files(spark, COMPANY_FILES)))
+def test_the_wide_table_keeps_the_order_of_the_sheets(spark, output):
+    amounts = ingest.workbook_amounts(files(spark, COMPANY_FILES), output)
+    wide = company_workbooks.company_table(amounts)
     rows = wide.orderBy("row_no").select("orgnr", "revenue_2018", "op_result_2019", "wages_2021")
     assert rows.collect() == [(1, 100, None, None), (None, None, -2.5, None), (1, None, 77, None)]
 
@@ -242,9 +244,9 @@ def test_the_wide_table_holds_every_first_amount(spark, small_data):
     assert_rows(amounts, [(*place, x) for place, x in expected.items() if x is not None])
 
 
-def test_board_sheets(spark):
+def test_board_sheets(spark, output):
     assert_rows(
-        ingest.workbook_board_changes(files(spark, COMPANY_FILES)),
+        ingest.workbook_board_changes(files(spark, COMPANY_FILES), output),
         [
             ("3.xlsx", 2, 1, None, "Chair", date(2019, 5, 2)),
             ("3.xlsx", 3, None, None, None, date(2020, 1, 31)),
@@ -253,8 +255,8 @@ def test_board_sheets(spark):
     )
 
 
-def test_no_workbooks_give_typed_empty_tables(spark):
+def test_no_workbooks_give_typed_empty_tables(spark, output):
     for read in (ingest.workbook_amounts, ingest.workbook_board_changes):
-        empty = read(files(spark, {}))
-        assert empty.dtypes == read(files(spark, COMPANY_FILES)).dtypes
+        empty = read(files(spark, {}), output)
+        assert empty.dtypes == read(files(spark, COMPANY_FILES), output).dtypes
         assert_rows(empty, [])

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from dealcast.operators.splits import past_rows
+from dealcast.plans.inputs import read_registry, read_training_rows
 from dealcast.queries import cleaning, evaluation, names, panels, training
 
 
@@ -46,3 +48,15 @@ def test_scans_read_only_what_is_needed(spark, tiny_data, capsys):
     assert "GreaterThanOrEqual(score,0.0)" in scores
     units = plan_of(names.registry_name_lookup(spark, tiny_data), capsys)
     assert "ReadSchema: struct<row_no:bigint,organisasjonsnummer:string,navn:string>" in units
+
+
+def test_a_time_split_reads_only_the_folders_of_its_years(spark, tiny_data, output, capsys):
+    panels.build_training_set(spark, tiny_data, output)
+    plan = plan_of(past_rows(read_training_rows(spark, output)), capsys)
+    assert re.search(r"PartitionFilters: .*\(fiscal_year#\d+ < 2021\)", plan)
+
+
+def test_a_registry_in_one_file_is_spread_after_its_scan(spark, tmp_path):
+    (tmp_path / "units.csv").write_text("organisasjonsnummer,navn\n1,A\n")
+    units = read_registry(spark, str(tmp_path))
+    assert units.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

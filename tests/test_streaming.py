@@ -4,10 +4,14 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from dealcast.matching.companies import count_targets, match_targets
-from dealcast.models.ensembles import TrainingData, fit_forest
+from dealcast.matching.companies import count_targets, match_targets, match_to_names
+from dealcast.models.boosting import BoostSettings, fit_boosted
+from dealcast.models.fitted import save_model
+from dealcast.models.forest import fit_forest
+from dealcast.models.training_data import TrainingData
 from dealcast.schema import TRAINING_ROWS
 from dealcast.sources.deal_exports import DEAL_COLUMNS
 from dealcast.streaming import boards, scores
@@ -67,8 +71,7 @@ def test_deal_files_are_taken_once_however_old(spark, tmp_path):
     assert_rows(combined.select(*DEAL_COLUMNS), DEAL_ROWS)
     assert combined.where("file_path = 'b.xlsx'").first().by_header["Stake"] == "33.4"
     errors = spark.read.parquet(str(output)).where("error IS NOT NULL")
-    # File scans never deliver a file of length 0.
-    assert_rows(errors.select("file_path"), [(name,) for name in UNREADABLE if EXPORTS[name]])
+    assert_rows(errors.select("file_path"), zip(UNREADABLE))
 
 
 def test_org_numbers(spark, tmp_path):
@@ -100,11 +103,11 @@ def test_each_spelling_is_matched_once(spark, tmp_path, monkeypatch):
     firms = building.companies(spark, company(4, "Fjord AS"))
     matched = []
 
-    def recording(targets, companies):
+    def recording(targets, names):
         matched.extend(row.target_company for row in targets.collect())
-        return match_targets(targets, companies)
+        return match_to_names(targets, names)
 
-    monkeypatch.setattr(deal_streams, "match_targets", recording)
+    monkeypatch.setattr(deal_streams, "match_to_names", recording)
     table = follow(
         spark,
         tmp_path,
@@ -139,15 +142,17 @@ def test_top_leads(spark, tmp_path):
     assert_rows(leads, [("a", 1, 2), ("a", 2, 1), ("b", 1, 6)])
 
 
-def test_scores_stay_with_the_first_model(spark, tmp_path):
+@pytest.mark.parametrize("order", [1, -1], ids=["forest", "boosted"])
+def test_scores_stay_with_the_first_model(spark, tmp_path, order):
     rows = building.table(spark, TRAINING_ROWS, building.planted_rows(300))
-    first, later = (fit_forest(TrainingData.before(rows), trees, 3) for trees in (5, 1))
+    data = TrainingData.before(rows)
+    first, later = [fit_forest(data, 5, 3), fit_boosted(data, BoostSettings(2, 0.3, 2))][::order]
     model_path = str(tmp_path / "model")
     saves = iter([first, later])
 
     def job(feed, output):
         if model := next(saves, None):
-            model.save(spark, model_path)
+            save_model(spark, model, model_path)
         return scores.follow_scores(feed, model_path, output)
 
     table = follow(spark, tmp_path, [rows.where(f"row_no % 3 = {i}") for i in range(3)], job)
