@@ -52,7 +52,7 @@ def test_best_fit_equals_trying_every_sequence(capacity):
         chosen = min(fitting, key=lambda number: round(scale @ (rooms[number] - need), 12))
         expected[piece] = chosen, capacity.tokens - rooms[chosen][0]
         rooms[chosen] -= need
-    assert list(zip(*best_fit(lengths, capacity))) == [expected[piece] for piece in sorted(expected)]
+    assert list(zip(*best_fit(lengths, capacity))) == [expected[n] for n in sorted(expected)]
 
 
 def test_impossible_capacities_are_refused():

@@ -79,8 +79,8 @@ def test_an_empty_table_and_too_short_a_length(spark):
 
 def test_the_query_measures_every_document(spark, tiny_data):
     results = brute_force(stored_rows(tiny_data, "documents", "doc_id", "text"), 100)
-    expected = [
-        (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (n, text), (spans, kept) in results.items()
-    ]
+    expected = []
+    for (doc_id, text), (spans, kept) in results.items():
+        size = len(text.encode())
+        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
     assert_rows(queries.suffix_dedup(spark, tiny_data), expected)
