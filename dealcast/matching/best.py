@@ -9,20 +9,25 @@ from dealcast.operators.keyed import first_per_key
 from dealcast.runtime import materialize
 
 # Takes two frames of distinct keys and gives (key, partner, score) for the pairs worth a look.
+# If the second has a `precedence`, it may leave out a partner that ties with one that precedes it.
 Scorer = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def scored_choices(wanted: DataFrame, choices: DataFrame, scorer: Scorer) -> DataFrame:
+def scored_choices(
+    wanted: DataFrame, choices: DataFrame, scorer: Scorer, all_ties: bool = True
+) -> DataFrame:
     """Return (key, partner, score) and the partner's other columns for the keys of `wanted`.
 
     `choices` has one row per `key`. A key found there scores 100, which nothing can equal, so it
-    gets that partner alone and skips the search. Null and empty keys match nothing.
+    gets that partner alone and skips the search. Null and empty keys match nothing. Without
+    `all_ties`, partners that score the same as one with a lower `row_no` may be missing.
     """
     wanted = wanted.where("key <> ''").select("key").distinct().withColumn("_wanted", F.lit(True))
     offered = choices.where("key <> ''").withColumn("partner", F.col("key"))
     names = materialize(wanted.join(offered, "key", "full"), on_all_cores=True)
     offered = names.where("partner IS NOT NULL")
-    near = scorer(names.where("partner IS NULL").select("key"), offered.select("key"))
+    partners = offered.selectExpr("key", *([] if all_ties else ["row_no AS precedence"]))
+    near = scorer(names.where("partner IS NULL").select("key"), partners)
     equal = offered.where("_wanted").drop("_wanted").withColumn("score", F.lit(100.0))
     return near.join(offered.drop("key", "_wanted"), "partner").unionByName(equal)
 
@@ -30,4 +35,4 @@ def scored_choices(wanted: DataFrame, choices: DataFrame, scorer: Scorer) -> Dat
 def best_choice(wanted: DataFrame, choices: DataFrame, scorer: Scorer) -> DataFrame:
     """Keep each key's highest row of `scored_choices`; ties go to the choice's lowest `row_no`."""
     order = F.struct(-F.col("score"), "row_no")
-    return first_per_key(scored_choices(wanted, choices, scorer), ["key"], order)
+    return first_per_key(scored_choices(wanted, choices, scorer, all_ties=False), ["key"], order)

@@ -1,7 +1,5 @@
 """Fuzzy matching of deal targets to the company list, and reports on how well it went."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,20 +151,19 @@ def near_misses(
     deals: DataFrame, companies: DataFrame, floor: int = 80, per_target: int = 3
 ) -> DataFrame:
     """List the nearest companies, by edit similarity from `floor` up, of targets below 90."""
+
+    def below_cutoff(left: DataFrame, right: DataFrame) -> DataFrame:
+        # The wider search costs far more per name, so it gets only the names that need it.
+        unmatched = left.join(levenshtein_pairs(left, right), "key", "anti")
+        return levenshtein_pairs(materialize(unmatched), right, floor)
+
     wanted = deals.select(match_key("target_company").alias("key"))
-    scorer = partial(levenshtein_pairs, cutoff=floor)
-    scored = scored_choices(wanted, _first_rows(companies), scorer)
-    nearest = top_per_group(
-        scored, ["key"], [F.desc("score"), "row_no"], per_target, "candidate_rank"
-    )
-    return (
-        nearest.selectExpr("*", "max(score) OVER (PARTITION BY key) AS best")
-        .where(f"best < {CUTOFF}")
-        .selectExpr(
-            "key AS target_key",
-            "candidate_rank",
-            "partner AS company_key",
-            "row_no AS company_row_no",
-            "score",
-        )
+    scored = scored_choices(wanted, _first_rows(companies), below_cutoff).where(f"score < {CUTOFF}")
+    order = [F.desc("score"), "row_no"]
+    return top_per_group(scored, ["key"], order, per_target, "candidate_rank").selectExpr(
+        "key AS target_key",
+        "candidate_rank",
+        "partner AS company_key",
+        "row_no AS company_row_no",
+        "score",
     )

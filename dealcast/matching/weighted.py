@@ -13,7 +13,9 @@ From 1.5 to 8 times the length, the score is 90 if one key contains the other.
 
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,11 @@ _ANCHOR_LENGTHS = (1, 3, 8)
 def weighted_pairs(
     left: DataFrame, right: DataFrame, cutoff: int = CUTOFF, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Return (key, partner, score) for all keys of `left` and `right` that reach `cutoff`."""
+    """Return (key, partner, score) for all keys of `left` and `right` that reach `cutoff`.
+
+    A bare word lies inside very many names, which all score 90. If `right` has a `precedence`,
+    only the first of those is returned.
+    """
     if not CUTOFF <= cutoff <= 100:
         raise ValueError(f"The cutoff must lie between {CUTOFF} and 100, not {cutoff}")
     # Reordering words keeps the letters, so names near by words have near sorted letters.
@@ -55,10 +61,10 @@ def weighted_pairs(
         lambda: near(F.col("key"), _FULL_WEIGHT),
         lambda: near(letters, _WORD_WEIGHT),
         lambda: materialize(_covered(both, block_size)),
-        lambda: materialize(_contained(both).distinct()),
+        lambda: materialize(_first_contained(_contained(both), right)),
     ]
     *candidates, contained = concurrently(left.sparkSession, searches)
-    similar = _scored(union_all(candidates).distinct())
+    similar = _scored(union_all(candidates).where(_SIMILAR_LENGTHS).distinct())
     return similar.union(contained.withColumn("score", F.lit(90.0))).where(f"score >= {cutoff}")
 
 
@@ -153,6 +159,13 @@ def _contained(both: DataFrame) -> DataFrame:
     return _oriented(excerpts.join(both, ["key", "is_left"], "semi"))
 
 
+def _first_contained(pairs: DataFrame, right: DataFrame) -> DataFrame:
+    if "precedence" not in right.columns:
+        return pairs.distinct()
+    ranked = pairs.join(right.withColumnRenamed("key", "partner"), "partner")
+    return ranked.groupBy("key").agg(F.min_by("partner", "precedence").alias("partner"))
+
+
 def _scored(pairs: DataFrame) -> DataFrame:
     """Score pairs of similar length. Only the subsequence lengths are computed in Python."""
     own, other = _words("key"), _words("partner")
@@ -168,7 +181,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
     )
 
     # Declared nondeterministic so that the cutoff is not pushed into the joins with a second call.
-    common = F.arrow_udf(_common_subsequence_lengths, "int").asNondeterministic()
+    common = F.arrow_udf(common_subsequence_lengths, "int").asNondeterministic()
 
     # Each score is a single division of whole numbers, so that equal fractions compare equal.
     def ratio(weight: float, a: str, b: str) -> Column:
@@ -180,20 +193,27 @@ def _scored(pairs: DataFrame) -> DataFrame:
         ratio(190.0, "own_set", "other_set"),
         F.expr("190D * shared / (shared + least(length(own_set), length(other_set)))"),
     )
-    return texts.select("key", "partner", F.when(F.expr(_SIMILAR_LENGTHS), score).alias("score"))
-
+    return texts.select("key", "partner", score.alias("score"))
 
-def common_subsequence_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence, by the bit-vector method of Hyyrö (2004)."""
-    places: dict[str, int] = {}
-    for index, letter in enumerate(a):
-        places[letter] = places.get(letter, 0) | 1 << index
-    unmatched = everywhere = (1 << len(a)) - 1
-    for letter in b:
-        hits = unmatched & places.get(letter, 0)
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & everywhere
-    return len(a) - unmatched.bit_count()
 
+def common_subsequence_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Return the length of the longest common subsequence of each pair of texts.
 
-def _common_subsequence_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array(map(common_subsequence_length, a.to_pylist(), b.to_pylist()), pa.int32())
+    Unequal pairs of about the same length fill in their tables together, a row at a time.
+    """
+    lengths = pc.max_element_wise(pc.utf8_length(a), pc.utf8_length(b)).to_numpy().copy()
+    doublings = np.where(pc.not_equal(a, b), np.frexp(lengths)[1], 0)
+    for doubling in np.setdiff1d(doublings, 0):
+        rows = (doublings == doubling).nonzero()[0]
+        own, other = (_code_points(texts.take(rows)) for texts in (a, b))
+        common = np.zeros((len(other) + 1, len(rows)), np.int32)
+        for letters in own:
+            matched = common[:-1] + ((other == letters) & (letters > 0))
+            np.maximum.accumulate(np.maximum(common[1:], matched), out=common[1:])
+        lengths[rows] = common[-1]
+    return pa.array(lengths, pa.int32())
+
+
+def _code_points(texts: pa.Array) -> np.ndarray:
+    """Lay out each text as a column, padded with zeros, which no match key contains."""
+    return np.array(texts.to_pylist(), str).view(np.uint32).reshape(len(texts), -1).T.copy()

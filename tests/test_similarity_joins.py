@@ -8,10 +8,11 @@ from fractions import Fraction
 from functools import cache
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 
 from dealcast.matching.edit_join import Blocks, Tolerance, levenshtein_pairs, linking_pairs
-from dealcast.matching.weighted import common_subsequence_length, weighted_pairs
+from dealcast.matching.weighted import common_subsequence_lengths, weighted_pairs
 from dealcast.operators.components import connected_components
 from dealcast.runtime import materialize, small_frame
 from tests.comparing import assert_rows
@@ -155,7 +156,9 @@ def test_an_empty_side_gives_no_pairs(spark):
     assert_rows(weighted_pairs(none, some), [])
 
 
-def test_common_subsequence_length():
+def test_common_subsequence_lengths():
     left, right = names()
-    for a, b in zip(["", *left], right):
-        assert len(a) + len(b) - 2 * common_subsequence_length(a, b) == edit_distance(a, b, 2)
+    pairs = [*zip(["", *left], right), ("", ""), ("same", "same"), ("ab" * 90, "ba" * 80)]
+    lengths = common_subsequence_lengths(*map(pa.array, zip(*pairs))).to_pylist()
+    for (a, b), common in zip(pairs, lengths, strict=True):
+        assert len(a) + len(b) - 2 * common == edit_distance(a, b, 2)
