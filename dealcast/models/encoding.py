@@ -1,5 +1,6 @@
 """The model's input: sixteen numeric features, then one indicator per industry code."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -8,21 +9,74 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.errors import InputError
 from dealcast.functions.numeric import finite_or_zero_sql
+from dealcast.operators.keyed import broadcast_if_small, ranked
+from dealcast.runtime import materialize
 from dealcast.schema import NUMERIC_FEATURES
 
 INDUSTRY_PREFIX = "NACE_"
 
-# Industry classifications have about a thousand codes. Far more means a wrong column.
+# A model carries its codes. Classifications have about a thousand; far more means a wrong column.
 MAX_INDUSTRIES = 100_000
 
+_SLOT_BYTES = 64
+
 NUMERIC_INPUTS = tuple(f"_{name}" for name in NUMERIC_FEATURES)
 _NUMERIC_INPUTS_SQL = tuple(f"{finite_or_zero_sql(name)} AS _{name}" for name in NUMERIC_FEATURES)
 _INDUSTRY_SQL = f"concat('{INDUSTRY_PREFIX}', nace_code) AS _industry"
 
 
+class Encoding(ABC):
+    """A numbering of the industry codes from 0, in code point order."""
+
+    industry_count: int
+
+    @abstractmethod
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        """Add `NUMERIC_INPUTS`, all finite, and `_slot`, one past the last for an unknown code."""
+
+    def industry_slots(self, rows: DataFrame) -> DataFrame:
+        """Add the `slot` and `feature_name` of each row's indicator, if any, and `slot_count`."""
+        count = self.industry_count
+        return self.inputs(rows).selectExpr(
+            *rows.columns,
+            f"if(_slot < {count}, int(_slot), NULL) AS slot",
+            f"if(_slot < {count}, _industry, NULL) AS feature_name",
+            f"{count} AS slot_count",
+        )
+
+    def sparse_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add each row's vector as plain columns: its length, non-zero positions and values."""
+        first_indicator = len(NUMERIC_INPUTS)
+        entries = [(f"{name} <> 0", str(place), name) for place, name in enumerate(NUMERIC_INPUTS)]
+        entries.append((f"_slot < {self.industry_count}", f"{first_indicator} + int(_slot)", "1D"))
+        places = ", ".join(f"if({is_set}, {place}, -1)" for is_set, place, _ in entries)
+        values = ", ".join(f"if({is_set}, {value}, 0D)" for is_set, _, value in entries)
+        return self.inputs(rows).selectExpr(
+            *rows.columns,
+            f"{first_indicator + self.industry_count} AS feature_count",
+            f"array_remove(array({places}), -1) AS feature_indices",
+            f"array_remove(array({values}), 0D) AS feature_values",
+        )
+
+
+class IndustryTable(Encoding):
+    """The codes of `rows`, numbered in a table and joined on, so that there may be any number."""
+
+    def __init__(self, rows: DataFrame):
+        numbered = ranked(rows.select("nace_code").dropna().distinct(), ["nace_code"], "place")
+        slots = materialize(numbered.selectExpr("nace_code", "place - 1 AS _slot"))
+        size = f"coalesce(sum(octet_length(nace_code) + {_SLOT_BYTES}), 0)"
+        self.industry_count, size_in_bytes = slots.selectExpr("count(*)", size).first()
+        self._slots = broadcast_if_small(slots, size_in_bytes)
+
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        slotted = rows.join(self._slots, "nace_code", "left").fillna({"_slot": self.industry_count})
+        return slotted.selectExpr("*", *_NUMERIC_INPUTS_SQL, _INDUSTRY_SQL)
+
+
 @dataclass(frozen=True)
-class FeatureSpace:
-    """The industry codes that have an indicator, in code point order."""
+class FeatureSpace(Encoding):
+    """The industry codes that a model has an indicator for."""
 
     industries: tuple[str, ...]
 
@@ -34,6 +88,10 @@ class FeatureSpace:
             raise InputError(f"nace_code has over {MAX_INDUSTRIES} distinct values")
         return cls(tuple(sorted(code for (code,) in codes)))
 
+    @property
+    def industry_count(self) -> int:
+        return len(self.industries)
+
     @property
     def indicator_names(self) -> list[str]:
         return [INDUSTRY_PREFIX + code for code in self.industries]
@@ -46,7 +104,6 @@ class FeatureSpace:
         return StringIndexerModel.from_labels(self.indicator_names, "_industry", "_slot", "keep")
 
     def inputs(self, rows: DataFrame) -> DataFrame:
-        """Add `NUMERIC_INPUTS`, all finite, and `_slot`, one past the last for an unknown code."""
         return self._indexer().transform(rows.selectExpr("*", *_NUMERIC_INPUTS_SQL, _INDUSTRY_SQL))
 
     def stages(self, spark: SparkSession) -> list[Transformer]:
@@ -61,27 +118,3 @@ class FeatureSpace:
             stages += [indexer, encoder.fit(indexer.transform(spark.sql("SELECT '' AS _industry")))]
             parts.append("_indicators")
         return [*stages, VectorAssembler(inputCols=parts, outputCol="_features")]
-
-    def industry_slots(self, rows: DataFrame) -> DataFrame:
-        """Add the `slot` and `feature_name` of each row's indicator, if any, and `slot_count`."""
-        count = len(self.industries)
-        return self.inputs(rows).selectExpr(
-            *rows.columns,
-            f"if(_slot < {count}, int(_slot), NULL) AS slot",
-            f"if(_slot < {count}, _industry, NULL) AS feature_name",
-            f"{count} AS slot_count",
-        )
-
-    def sparse_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add each row's vector as plain columns: its length, non-zero positions and values."""
-        first_indicator = len(NUMERIC_INPUTS)
-        entries = [(f"{name} <> 0", str(place), name) for place, name in enumerate(NUMERIC_INPUTS)]
-        entries.append((f"_slot < {len(self.industries)}", f"{first_indicator} + int(_slot)", "1D"))
-        places = ", ".join(f"if({is_set}, {place}, -1)" for is_set, place, _ in entries)
-        values = ", ".join(f"if({is_set}, {value}, 0D)" for is_set, _, value in entries)
-        return self.inputs(rows).selectExpr(
-            *rows.columns,
-            f"{len(self.names)} AS feature_count",
-            f"array_remove(array({places}), -1) AS feature_indices",
-            f"array_remove(array({values}), 0D) AS feature_values",
-        )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.models import search
 from dealcast.models.boosting import fit_boosted
-from dealcast.models.encoding import FeatureSpace
+from dealcast.models.encoding import IndustryTable
 from dealcast.models.fitted import Learner, top_features
 from dealcast.models.forest import fit_forest
 from dealcast.models.training_data import TrainingData
@@ -69,14 +69,14 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry indicator that each row sets."""
     rows = _rows(spark, data_dir)
-    slots = FeatureSpace.of(rows).industry_slots(rows)
+    slots = IndustryTable(rows).industry_slots(rows)
     return slots.select("row_no", "nace_code", "slot", "feature_name", "slot_count")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the models get for each row with a year."""
     rows = _rows(spark, data_dir)
-    vectors = FeatureSpace.of(rows).sparse_vectors(rows.where("fiscal_year IS NOT NULL"))
+    vectors = IndustryTable(rows).sparse_vectors(rows.where("fiscal_year IS NOT NULL"))
     return vectors.withColumn("side", splits.side()).select(
         "row_no", "side", LABEL, "feature_count", "feature_indices", "feature_values"
     )
