@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ class Storage:
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._conf), location
 
+    def _matches(self, folder: str, pattern: str):
+        """Return Hadoop's statuses of the matching paths, sorted, as an array in the JVM."""
+        system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
+        return system.globStatus(location) or []
+
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.exists(location)
@@ -39,21 +45,23 @@ class Storage:
 
     def glob(self, folder: str, pattern: str, limit: int | None = None) -> list[str]:
         """Return the sorted paths under `folder` that match `pattern`, or `limit` of them."""
-        system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
-        found = islice(system.globStatus(location) or [], limit)
+        found = islice(self._matches(folder, pattern), limit)
         return sorted(status.getPath().toString() for status in found)
 
+    def last_first(self, folder: str, pattern: str) -> Iterator[str]:
+        """Yield what `glob` returns from the end, fetching only as many paths as are taken."""
+        for status in reversed(self._matches(folder, pattern)):
+            yield status.getPath().toString()
+
     def count(self, folder: str, pattern: str) -> int:
         """Count the paths under `folder` that match `pattern`, without fetching them."""
-        system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
-        return len(system.globStatus(location) or [])
+        return len(self._matches(folder, pattern))
 
     def file_facts(self, folder: str, pattern: str) -> list[tuple[str, int, int]]:
         """Return path, length and time of change, in epoch milliseconds, of the matching files."""
-        system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
         return [
             (status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in system.globStatus(location) or []
+            for status in self._matches(folder, pattern)
             if status.isFile()
         ]
 

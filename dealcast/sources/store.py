@@ -19,6 +19,7 @@ from dealcast.functions.columns import quoted, union_all
 from dealcast.operators.keyed import broadcast_if_small, first_per_key
 from dealcast.sources.storage import Storage
 
+VERSION_NAMES = "v?????????-????????"
 MARKER = "_COMMITTED"
 DELETED = "_deleted"
 MAX_PATCHES = 16
@@ -47,10 +48,12 @@ class StoredTable:
     def versions(self) -> list[Version]:
         """Return what makes up the table, newest first: any patches, then the last whole write."""
         live = []
-        for marker in reversed(self._storage.glob(self.path, f"v*/{MARKER}")):
-            facts = json.loads(self._storage.read_text(marker))
+        for folder in self._storage.last_first(self.path, VERSION_NAMES):
+            if not self._storage.exists(f"{folder}/{MARKER}"):
+                continue
+            facts = json.loads(self._storage.read_text(f"{folder}/{MARKER}"))
             facts["schema"] = StructType.fromJson(facts["schema"])
-            live.append(Version(folder=marker.removesuffix(f"/{MARKER}"), **facts))
+            live.append(Version(folder=folder, **facts))
             if not live[-1].patch_key:
                 break
         return live
@@ -69,7 +72,7 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """List the folders of replaced versions and of abandoned attempts before the live ones."""
         live = self.versions()
-        folders = self._storage.glob(self.path, "v*")
+        folders = self._storage.glob(self.path, VERSION_NAMES)
         return [folder for folder in folders if live and folder < live[-1].folder]
 
     def read(self) -> DataFrame:

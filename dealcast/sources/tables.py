@@ -13,7 +13,7 @@ from dealcast.functions.columns import require_columns
 from dealcast.runtime import small_frame
 from dealcast.schema import FIXED_SCHEMAS
 from dealcast.sources.storage import Storage
-from dealcast.sources.store import StoredTable
+from dealcast.sources.store import VERSION_NAMES, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     if stored.exists():
         return stored.read()
     storage = Storage(spark)
-    if not storage.exists(path) or storage.glob(path, "v?????????-????????"):
+    if not storage.exists(path) or storage.glob(path, VERSION_NAMES):
         raise MissingInputError(f"Cannot find the {what}: there is no finished table at {path}")
     return spark.read.parquet(path)
 
