@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealcast.functions.columns import union_all
 from dealcast.functions.text import as_orgnr
 from dealcast.matching.companies import match_targets
-from dealcast.matching.edit_join import levenshtein_pairs
+from dealcast.matching.edit_join import CUTOFF, levenshtein_pairs
 from dealcast.matching.registry import (
     NUMBER,
     attach_org_numbers,
@@ -27,12 +27,7 @@ def route_accuracy(checked: DataFrame, companies: DataFrame, registry: DataFrame
     A deal is `answered` if the route names a number for it, and `findable` if the table that the
     route searches has the verified one. Where that is null, any answer is wrong.
     """
-    pairs = materialize(
-        checked.groupBy("target_company", "verified_orgnr").agg(
-            F.count("*").alias("deals"), F.min("row_no").alias("row_no")
-        )
-    )
-    targets = materialize(pairs.groupBy("target_company").agg(F.min("row_no").alias("row_no")))
+    pairs, targets = _distinct_cases(checked)
     units = registry.select(as_orgnr(NUMBER).alias("orgnr"))
 
     def exact(deals: DataFrame, registry: DataFrame) -> DataFrame:
@@ -56,6 +51,38 @@ def route_accuracy(checked: DataFrame, companies: DataFrame, registry: DataFrame
     return union_all(tally.select(F.lit(route).alias("route"), "*") for route, tally in tallies)
 
 
+def accuracy_by_cutoff(checked: DataFrame, companies: DataFrame) -> DataFrame:
+    """Count the right and the wrong answers of the weighted match at each whole cutoff up to 100.
+
+    Every wrong answer labels a company that was not bought, so this shows which cutoff to use.
+    """
+    pairs, targets = _distinct_cases(checked)
+    answers = match_targets(targets.drop("row_no"), companies).where("orgnr IS NOT NULL")
+    surviving = lookup(pairs, answers, ["target_company"], ["verified_orgnr"], "inner").selectExpr(
+        "deals",
+        "orgnr <=> verified_orgnr AS is_right",
+        f"explode(sequence({CUTOFF}, int(floor(score)))) AS cutoff",
+    )
+    every_cutoff = checked.sparkSession.range(CUTOFF, 101, 1, 1).selectExpr("int(id) AS cutoff")
+    return (
+        union_all([surviving, every_cutoff])
+        .groupBy("cutoff")
+        .agg(
+            F.expr("sum(if(is_right, deals, 0)) AS correct"),
+            F.expr("sum(if(NOT is_right, deals, 0)) AS wrong"),
+        )
+        .selectExpr("*", "try_divide(correct, correct + wrong) AS precision_value")
+    )
+
+
+def _distinct_cases(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count the `deals` per target and verified company, and list the distinct targets."""
+    first = F.min("row_no").alias("row_no")
+    by_case = checked.groupBy("target_company", "verified_orgnr")
+    pairs = materialize(by_case.agg(F.count("*").alias("deals"), first))
+    return pairs, materialize(pairs.groupBy("target_company").agg(first))
+
+
 def _tally(pairs: DataFrame, answers: DataFrame, searched: DataFrame) -> DataFrame:
     """Count one route's `answers`, which have an `orgnr` per target, in a single row."""
     answers = answers.select("target_company", "orgnr")

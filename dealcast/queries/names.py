@@ -131,6 +131,12 @@ def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.route_accuracy(*(load(spark, data_dir, name) for name in names))
 
 
+def match_accuracy_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many verified deals the weighted match gets right and wrong at each cutoff."""
+    checked, firms = load(spark, data_dir, "checked_deals"), load(spark, data_dir, "companies")
+    return accuracy.accuracy_by_cutoff(checked, firms)
+
+
 def target_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that probably mean the same target, under the most used one."""
     return clusters.spelling_clusters(load(spark, data_dir, "deals"))
