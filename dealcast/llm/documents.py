@@ -30,6 +30,17 @@ def key_columns() -> list[Column]:
     ]
 
 
+def compact_key_columns(docs: DataFrame) -> list[Column]:
+    """`key_columns` for a job that shuffles many rows per document. Runs a job over the ids.
+
+    If no id repeats, the digest is not needed, and as a constant it compresses to nothing.
+    """
+    place, digest = key_columns()
+    if docs.groupBy(place).count().where("count > 1").isEmpty():
+        digest = F.lit(0).cast("long").alias("digest")
+    return [place, digest]
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

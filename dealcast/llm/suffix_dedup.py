@@ -31,7 +31,7 @@ from dealcast.llm.arrays import (
     run_starts,
     window_minima,
 )
-from dealcast.llm.documents import KEY, join_side, key_columns, text_bytes, unwrap, wrap
+from dealcast.llm.documents import KEY, compact_key_columns, join_side, text_bytes, unwrap, wrap
 from dealcast.llm.spans import merge_spans, or_none, reading, replace_spans
 from dealcast.llm.suffix_sort import MIN_DEPTH, suffix_ranks
 from dealcast.runtime import materialize, ship_with_tasks, shuffle_width, spread
@@ -69,11 +69,12 @@ def remove_repeats(
     """
     if length < MIN_DEPTH:
         raise ValueError(f"Repeats must be at least {MIN_DEPTH} bytes long")
-    texts = docs.select(*key_columns(), text_bytes().alias("text"))
+    key = compact_key_columns(docs)
+    texts = docs.select(*key, text_bytes().alias("text"))
     stretches = materialize(_shared_stretches(spread(texts), length))
     passages = _split_large_buckets(_passages(texts, stretches, length), length, bucket_bytes)
     spans = _repeated_spans(stretches, _first_occurrences(passages, length), length)
-    marked = wrap(docs, *key_columns()).join(join_side(spans, "spans"), KEY, "left")
+    marked = wrap(docs, *key).join(join_side(spans, "spans"), KEY, "left")
     removed = or_none("spans")
     return unwrap(marked, removed=removed, kept=replace_spans(text_bytes("row.text"), removed))
 
@@ -167,7 +168,7 @@ def _passages(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
             "stretches", lambda s: s.withField("passage", read(s.start, s.end + (length - 1)))
         )
 
-    with_text = texts.join(join_side(wanted, "stretches"), KEY)
+    with_text = texts.join(wanted.hint("merge"), KEY)
     return materialize(_earliest(with_text.select(*KEY, F.inline(reading(F.col("text"), cut)))))
 
 
