@@ -1,15 +1,13 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library.
 
 A BPE tokenizer encodes each word on its own, and a corpus repeats its words over and over. So
-every Python worker asks the library once per word and remembers the answer.
+every Python worker asks the library only about new words, and remembers the answers.
 """
 
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -26,20 +24,26 @@ from dealcast.sources.storage import Storage
 
 ship_with_tasks(__name__)
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
+# Roughly 400,000 words, and the text that is looked up among them in one go.
+_REMEMBERED_BYTES = 4 << 20
 _SLICE_BYTES = 4 << 20
 
-# A word with the white space before it. It ends where a space or line feed follows another kind
-# of character, or where a comma or full stop follows a Latin letter or a digit.
-_WORD = re.compile(
-    r"\s*+(?:[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n,.])|\S++(?:(?![ \n])\s++\S*+)*+)|\s++"
+# Most words are nothing but such letters, and reach the BPE model in one piece.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
+# Which bytes may end a word, and which may follow it: see `_word_edges`.
+_BY_SPACE, _BY_STOP = 1, 2
+_ENDS = bytes(
+    _BY_SPACE * (b > 32 and b != 127) + _BY_STOP * (b < 128 and chr(b).isalnum())
+    for b in range(256)
 )
+_FOLLOWS = bytes(_BY_SPACE * (b in b" \n") + _BY_STOP * (b in b",.") for b in range(256))
 
 # The expression by which CLIP-style tokenizers find their words.
 _WORDS_AND_DIGITS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Steps of a tokenizer that are known to treat the two sides of the end of a `_WORD` apart.
+# Steps of a tokenizer that are known to treat the two sides of the end of a word apart.
 _SAFE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -64,7 +68,7 @@ class TextEncoder:
     def __init__(self, shared: Broadcast, end_id: int):
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         self._shared = shared
-        self._end = array("i", [end_id]).tobytes()
+        self._end_id = end_id
 
     def encode(
         self, batches: Iterator[pa.RecordBatch]
@@ -78,13 +82,12 @@ class TextEncoder:
             cuts = [*run_starts(filled // _SLICE_BYTES), len(batch)]
             for first, last in zip(cuts, cuts[1:]):
                 rows = batch[first:last]
-                encoded = [state["words"].of(text.as_py()) + self._end for text in rows["text"]]
-                ids = np.frombuffer(b"".join(encoded), np.int32)
-                yield rows, ids, np.fromiter(map(len, encoded), np.int64) // ids.itemsize
+                ids, edges = state["words"].encode(rows["text"].to_pylist())
+                yield rows, np.insert(ids, edges[1:], self._end_id), np.diff(edges) + 1
 
 
-class _WordIds(dict):
-    """Maps a word to its ids, as the bytes of 32-bit integers."""
+class _WordIds:
+    """The words that a worker has met, in the order of meeting, and the ids of each."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -93,26 +96,62 @@ class _WordIds(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _respects_word_ends(json.loads(definition))
-
-    def of(self, data: bytes) -> bytes:
-        text = data.decode(errors="replace")
-        if not self._by_word:
-            return self._ask(text)
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
-
-    def _ask(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("i", encoding.ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            # Frequent words were met early, so it is the later half that goes.
-            for rare in list(islice(self, _REMEMBERED_WORDS // 2, None)):
-                del self[rare]
-        ids = self._ask(word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+        self._model = self._tokenizer.model
+        self._spelling = {ord(c): self._spell(c) for c in f" {_LATIN_LETTERS}" if self._by_word}
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all `texts`, and the edges between those of one and the next."""
+        data, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        edges = _word_edges(data, text_edges) if self._by_word else text_edges
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+        ids = self._look_up(pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers))
+        id_edges = ids.offsets.to_numpy()[np.searchsorted(edges, text_edges)]
+        return ids.values.to_numpy(), id_edges.astype(np.int64)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = [self._ask(word) for word in numbered.dictionary[known:].to_pylist()]
+        ids = pa.concat_arrays([self._ids, pa.array(new, self._ids.type)])
+        kept, sizes = len(ids), pc.binary_length(numbered.dictionary).to_numpy()
+        if sizes.sum() > _REMEMBERED_BYTES:
+            # Frequent words were met early, so it is the latest that make room.
+            kept = np.searchsorted(np.cumsum(sizes), 0.8 * _REMEMBERED_BYTES)
+        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
+        return ids.take(numbered.indices[known:])
+
+    def _ask(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            # Normalising and splitting would cost several times as much as the model itself.
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _spell(self, character: str) -> str:
+        """Return what the model gets to see of `character`."""
+        if self._tokenizer.normalizer is not None:
+            character = self._tokenizer.normalizer.normalize_str(character)
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(character)
+        return "".join(piece for piece, _ in pieces)
+
+
+def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
+    """Cut UTF-8 texts into words, each with the white space before it.
+
+    A word ends where a space or line feed follows anything but white space, and where a comma or
+    full stop follows an ASCII letter or digit.
+    """
+    raw = np.frombuffer(data, np.uint8)
+    ends, follows = (np.frombuffer(data.translate(kinds), np.uint8) for kinds in (_ENDS, _FOLLOWS))
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = ends[:-1] & follows[1:]
+    # All white space beyond ASCII begins with one of these bytes.
+    is_edge[2:-1] &= raw[:-2] != 0xC2
+    is_edge[3:-1] &= (raw[:-3] < 0xE1) | (raw[:-3] > 0xE3)
+    is_edge[text_edges] = True
+    return is_edge.nonzero()[0]
 
 
 def _respects_word_ends(tokenizer: dict) -> bool:
@@ -131,7 +170,7 @@ def _respects_word_ends(tokenizer: dict) -> bool:
         and among(splitters[1:], _SAFE_AFTER_SPLITTING)
         and among(steps("normalizer", "normalizers"), _SAFE_NORMALIZERS)
         and among(tokenizer["added_tokens"], ({"rstrip": False, "single_word": False},))
-        and not any(re.search(r"[\s,.]", token["content"]) for token in tokenizer["added_tokens"])
+        and all(re.fullmatch(r"<[^\s,.]+>", each["content"]) for each in tokenizer["added_tokens"])
         and not tokenizer["model"].get("dropout")
     )
 

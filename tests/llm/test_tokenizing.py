@@ -12,7 +12,7 @@ from dealcast.llm import tokenizing
 from tests.llm.corpus import prose, tokenizer_path, whole_text_ids
 
 AWKWARD = [
-    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000,.'s|<>_Σσ5½é\u0301中𝔞",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000,.'s|<>_ΣσµªßÅÿ×Q5½é\u0301中𝔞",
     *("  ", "'ll", "word", "<|endoftext|>"),
 ]
 
@@ -41,9 +41,10 @@ def test_encoding_word_by_word_equals_encoding_the_whole_text(name):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 200)
     definition, text = Path(tokenizer_path("byte_bpe_50k")).read_text(), prose(1, 500)
-    assert encode(definition, text) == whole_text_ids("byte_bpe_50k", text, 2)
+    for _ in range(2):
+        assert encode(definition, text) == whole_text_ids("byte_bpe_50k", text, 2)
 
 
 def test_tokens_that_span_words_survive():
