@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dealcast.llm.arrays import gram_hashes, run_starts, window_minima
-from dealcast.llm.documents import KEY, key_columns, text_bytes, without
+from dealcast.llm.documents import KEY, for_python, key_columns, text_bytes, without
 from dealcast.llm.spans import merge_spans, or_none, total_length
 from dealcast.operators.keyed import lookup
-from dealcast.runtime import materialize, ship_with_tasks, spread
+from dealcast.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -165,7 +165,7 @@ def _winnow_documents(docs: DataFrame, item_marks: DataFrame, gram: int) -> Data
         rows = [(len(words), _winnow(words, windows, gram, wanted)) for words in map(_words, texts)]
         return pa.array(rows, _WINNOWED)
 
-    marked = spread(docs.select("doc_id", "text")).select(
+    marked = for_python(docs.select("doc_id", "text")).select(
         "doc_id", *key_columns(), winnowed(text_bytes()).alias("winnowed")
     )
     return marked.select("doc_id", *KEY, "winnowed.*")

@@ -9,16 +9,17 @@ A table of documents has an integer `doc_id` and a `text`. These rules hold for
   a result replaces a column of the same name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.operators.keyed import broadcast_if_small
-from dealcast.runtime import materialize
+from dealcast.runtime import materialize, spread
 
 KEY = ["place", "digest"]
 
 _LAST_PLACE = 2**63 - 1
 _ROW_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def key_columns() -> list[Column]:
@@ -46,6 +47,21 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    Every batch exists in several copies outside the executor's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """Prepare a scan whose texts Python will work on: all cores get some, in small batches."""
+    limit_arrow_batches(texts.sparkSession)
+    return spread(texts)
+
+
 def wrap(rows: DataFrame, *helpers: Column) -> DataFrame:
     """Put each row into the struct `row`, where its columns cannot clash with `helpers`."""
     return rows.select(F.struct("*").alias("row"), *helpers)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealcast.errors import InputError
-from dealcast.llm.documents import text_bytes, unwrap, wrap
-from dealcast.runtime import pin_layout, ship_with_tasks, spread
+from dealcast.llm.documents import for_python, text_bytes, unwrap, wrap
+from dealcast.runtime import pin_layout, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -103,7 +103,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         fields = [pa.array(languages).take(chances.argmax(axis=1)), chances.max(axis=1)]
         return pa.StructArray.from_arrays(fields, ["language", "score"])
 
-    guessed = wrap(spread(docs), likeliest(text_bytes()).alias("guess"))
+    guessed = wrap(for_python(docs), likeliest(text_bytes()).alias("guess"))
     readable = _has_letter("row.text")
     return unwrap(
         guessed,
@@ -189,7 +189,7 @@ def _document_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np
                 containing[_ngram_counts(text.as_py(), settings)[0]] += 1
         return containing
 
-    return _sum_over_tasks(spread(labelled.select("text")), count, shape)
+    return _sum_over_tasks(for_python(labelled.select("text")), count, shape)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:

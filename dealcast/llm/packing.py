@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealcast.llm.arrays import places_within
-from dealcast.llm.documents import key_columns, text_bytes
-from dealcast.llm.tokenizing import TextEncoder, id_lists
-from dealcast.runtime import materialize, ship_with_tasks, spread
+from dealcast.llm.documents import for_python, key_columns, text_bytes
+from dealcast.llm.tokenizing import TextEncoder, checksums, id_lists
+from dealcast.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_PIECES = 24_000
 
 _MAX_TASKS = 65_536
-_PIECES = "doc_id long, digest long, piece int, start long, length long, ids array<int>"
+_PIECES = (
+    "doc_id long, digest long, piece int, start long, length long, ids array<int>, ids_crc32 long"
+)
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,9 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: Capacity = Capac
     """Encode every row of `docs`, and cut only those that no sequence can hold whole.
 
     All pieces of a document but its first are as long as a piece can be. Each has its number
-    `piece`, its `start` in the document, its `length` and its `ids`. A null or empty text is one
-    piece, the end id. A repeated row is cut again, and `digest` tells texts with one id apart.
+    `piece`, its `start` in the document, its `length`, its `ids` and their checksum. A null or
+    empty text is one piece, the end id. A repeated row is cut again, and `digest` tells texts with
+    one id apart.
     """
     size = capacity.longest_piece
 
@@ -73,6 +76,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: Capacity = Capac
             row, piece = places_within((lengths - 1) // size + 1)
             end = ((lengths - 1) % size + 1)[row] + piece * size
             start = np.maximum(end - size, 0)
+            lists = id_lists(ids, end - start)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(row),
@@ -80,12 +84,13 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: Capacity = Capac
                     "piece": piece.astype(np.int32),
                     "start": start,
                     "length": end - start,
-                    "ids": id_lists(ids, end - start),
+                    "ids": lists,
+                    "ids_crc32": checksums(lists),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), text_bytes().alias("text"))
-    return spread(texts).mapInArrow(cut, _PIECES)
+    return for_python(texts).mapInArrow(cut, _PIECES)
 
 
 def pack(

@@ -21,7 +21,7 @@ from dealcast.llm.simhash import near_duplicate_groups
 from dealcast.llm.spans import total_length
 from dealcast.llm.suffix_dedup import remove_repeats
 from dealcast.llm.token_files import TokenFiles
-from dealcast.llm.tokenizing import ids_checksum, load_encoder
+from dealcast.llm.tokenizing import checksums, load_encoder
 from dealcast.llm.url_filter import RULES, judge_urls
 from dealcast.runtime import materialize, scratch_folder, small_frame
 from dealcast.sources.tables import load
@@ -68,8 +68,7 @@ def best_fit_packing(
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Return where each piece of `docs` lies in its sequence, with a checksum of its ids."""
     encoder = load_encoder(docs.sparkSession, _tokenizer(tokenizer_dir, "byte_bpe_50k"), end_id=2)
-    pieces = cut_pieces(docs, encoder).withColumn("ids_crc32", ids_checksum("ids"))
-    return pack(pieces.drop("ids")).drop("digest")
+    return pack(cut_pieces(docs, encoder).drop("ids")).drop("digest")
 
 
 def token_files(
@@ -79,7 +78,8 @@ def token_files(
     encoder = load_encoder(spark, _tokenizer(tokenizer_dir, "word_bpe_49k"), end_id=1)
     docs = load(spark, data_dir, "documents")
     files = TokenFiles.write(docs, encoder, output or scratch_folder(spark, "tokens"))
-    return files.documents().withColumn("ids_crc32", ids_checksum("ids")).drop("ids")
+    checksum = F.arrow_udf(checksums, "long")("ids")
+    return files.documents().withColumn("ids_crc32", checksum).drop("ids")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dealcast.functions.columns import union_all
-from dealcast.llm.documents import KEY, join_side, key_columns, text_bytes, unwrap, without, wrap
+from dealcast.llm.documents import (
+    KEY,
+    for_python,
+    join_side,
+    key_columns,
+    text_bytes,
+    unwrap,
+    without,
+    wrap,
+)
 from dealcast.operators.components import connected_components
 from dealcast.operators.keyed import first_per_key, lookup
-from dealcast.runtime import materialize, ship_with_tasks, spread
+from dealcast.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -60,7 +69,7 @@ def near_duplicate_groups(
     rows of the group's first document. All texts without a word are in one group.
     """
     printed = materialize(
-        spread(docs.select("doc_id", "text")).select(
+        for_python(docs.select("doc_id", "text")).select(
             "doc_id", *key_columns(), fingerprint(shingle_words).alias("fingerprint")
         )
     )
@@ -126,7 +135,8 @@ def hamming_components(
         entries = materialize(entries.join(crowded, _BUCKET, "semi"))
         probes = materialize(probes.join(crowded, _BUCKET, "semi"))
         masks = [mask | half for mask, halves in segments.items() for half in halves]
-    links = union_all(found).mapInArrow(_spanning_links, "a long, b long")
+    # Two Python steps in one stage would leave every core with a second worker for good.
+    links = materialize(union_all(found).mapInArrow(_spanning_links, "a long, b long"))
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 

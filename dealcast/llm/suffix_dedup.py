@@ -31,10 +31,18 @@ from dealcast.llm.arrays import (
     run_starts,
     window_minima,
 )
-from dealcast.llm.documents import KEY, compact_key_columns, join_side, text_bytes, unwrap, wrap
+from dealcast.llm.documents import (
+    KEY,
+    compact_key_columns,
+    for_python,
+    join_side,
+    text_bytes,
+    unwrap,
+    wrap,
+)
 from dealcast.llm.spans import merge_spans, or_none, reading, replace_spans
 from dealcast.llm.suffix_sort import MIN_DEPTH, suffix_ranks
-from dealcast.runtime import materialize, ship_with_tasks, shuffle_width, spread
+from dealcast.runtime import materialize, ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
@@ -71,7 +79,7 @@ def remove_repeats(
         raise ValueError(f"Repeats must be at least {MIN_DEPTH} bytes long")
     key = compact_key_columns(docs)
     texts = docs.select(*key, text_bytes().alias("text"))
-    stretches = materialize(_shared_stretches(spread(texts), length))
+    stretches = materialize(_shared_stretches(for_python(texts), length))
     passages = _split_large_buckets(_passages(texts, stretches, length), length, bucket_bytes)
     spans = _repeated_spans(stretches, _first_occurrences(passages, length), length)
     marked = wrap(docs, *key).join(join_side(spans, "spans"), KEY, "left")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealcast.errors import MissingInputError
-from dealcast.llm.documents import KEY, key_columns, text_bytes
+from dealcast.llm.documents import KEY, key_columns, limit_arrow_batches, text_bytes
 from dealcast.llm.tokenizing import TextEncoder, id_lists
 from dealcast.operators.keyed import broadcast_if_small
 from dealcast.runtime import ship_with_tasks
@@ -93,6 +93,8 @@ class TokenFiles:
                 )
                 written += len(ids)
 
+        spark = docs.sparkSession
+        limit_arrow_batches(spark)
         # Texts are smaller than their ids, so they are put in order before they are encoded.
         ordered = (
             docs.select(F.col("doc_id").cast("long"), *key_columns(), text_bytes().alias("text"))
@@ -102,7 +104,6 @@ class TokenFiles:
         tokens = ordered.mapInArrow(encode, _TOKENS)
         tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
-        spark = docs.sparkSession
         stored = spark.read.schema(_TOKENS).parquet(f"{path}/tokens")
         parts = stored.groupBy("part").agg(
             F.min("doc_id").alias("first_doc_id"),

@@ -14,8 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from dealcast.llm.arrays import run_starts
@@ -79,7 +78,8 @@ class TextEncoder:
             state["words"] = _WordIds(state["definition"])
         for batch in batches:
             filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = [*run_starts(filled // _SLICE_BYTES), len(batch)]
+            total = filled.max(initial=0) + 1
+            cuts = [*run_starts(filled * round(total / _SLICE_BYTES) // total), len(batch)]
             for first, last in zip(cuts, cuts[1:]):
                 rows = batch[first:last]
                 ids, edges = state["words"].encode(rows["text"].to_pylist())
@@ -180,12 +180,7 @@ def id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), ids)
 
 
-def ids_checksum(column: str) -> Column:
-    """The unsigned CRC-32 of a list of ids, written as little-endian 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, edges = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
-        return pa.array([crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
-
-    return checksums(column)
+def checksums(lists: pa.Array) -> pa.Array:
+    """Return the unsigned CRC-32 of each list of ids, written as little-endian 32-bit integers."""
+    ids, edges = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+    return pa.array([crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
