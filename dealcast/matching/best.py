@@ -33,6 +33,10 @@ def scored_choices(
 
 
 def best_choice(wanted: DataFrame, choices: DataFrame, scorer: Scorer) -> DataFrame:
-    """Keep each key's highest row of `scored_choices`; ties go to the choice's lowest `row_no`."""
-    order = F.struct(-F.col("score"), "row_no")
-    return first_per_key(scored_choices(wanted, choices, scorer, all_ties=False), ["key"], order)
+    """Keep each key's `highest` row of `scored_choices`."""
+    return highest(scored_choices(wanted, choices, scorer, all_ties=False))
+
+
+def highest(scored: DataFrame) -> DataFrame:
+    """Keep the best `score` of each `key`; ties go to the choice's lowest `row_no`."""
+    return first_per_key(scored, ["key"], F.struct(-F.col("score"), "row_no"))

@@ -1,14 +1,17 @@
 """Fuzzy matching of deal targets to the company list, and reports on how well it went."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.text import match_key, strip
-from dealcast.matching.best import Scorer, best_choice, scored_choices
+from dealcast.matching.best import Scorer, best_choice, highest, scored_choices
 from dealcast.matching.edit_join import CUTOFF, levenshtein_pairs
-from dealcast.matching.weighted import weighted_pairs
-from dealcast.operators.keyed import first_per_key, lookup, top_per_group
-from dealcast.runtime import materialize
+from dealcast.matching.weighted import weighted_pairs, weighted_search
+from dealcast.operators.keyed import first_per_key, lookup, measured, top_per_group
+from dealcast.runtime import cached, materialize
 
 
 def match_targets(
@@ -19,21 +22,35 @@ def match_targets(
     If several company rows bear the best name, nothing says which one was bought. The status is
     then 'ambiguous' and no company is given; otherwise it is 'matched' or 'none'.
     """
-    return match_to_names(targets, company_names(companies), scorer)
+    wanted = targets.withColumn("key", match_key("target_company"))
+    return _with_status(wanted, best_choice(wanted, _company_names(companies), scorer))
+
+
+class CompanyIndex:
+    """The company list, prepared once for the weighted match of many small batches of targets."""
 
+    def __init__(self, companies: DataFrame):
+        names = materialize(_company_names(companies).where("key <> ''"), on_all_cores=True)
+        self._search = weighted_search(names.selectExpr("key", "row_no AS precedence"))
+        self._choices = names.withColumnRenamed("key", "partner")
 
-def company_names(companies: DataFrame) -> DataFrame:
+    @contextmanager
+    def matching(self, targets: DataFrame) -> Iterator[DataFrame]:
+        """Give the result of `match_targets`. Its steps are cached until the context is left."""
+        wanted = targets.withColumn("key", match_key("target_company"))
+        keys = wanted.where("key <> ''").select("key").distinct()
+        with cached(keys), cached(self._search(keys)) as pairs:
+            yield _with_status(wanted, highest(measured(pairs).join(self._choices, "partner")))
+
+
+def _company_names(companies: DataFrame) -> DataFrame:
     """One row per match `key`: its first company row, and how many `bearers` it has."""
     keyed = companies.select(match_key("legal_name").alias("key"), "row_no", "orgnr")
     return first_per_key(keyed, ["key"], bearers=F.count("*"))
 
 
-def match_to_names(
-    targets: DataFrame, choices: DataFrame, scorer: Scorer = weighted_pairs
-) -> DataFrame:
-    """`match_targets` for a caller that keeps the `company_names` between calls."""
-    wanted = targets.withColumn("key", match_key("target_company"))
-    best = best_choice(wanted, choices, scorer).selectExpr(
+def _with_status(wanted: DataFrame, choices: DataFrame) -> DataFrame:
+    best = choices.selectExpr(
         "key",
         "if(bearers = 1, 'matched', 'ambiguous') AS status",
         "score",

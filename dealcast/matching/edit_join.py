@@ -15,6 +15,7 @@ the frames should be materialized.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,11 +97,11 @@ def levenshtein_pairs(
     left: DataFrame, right: DataFrame, cutoff: int = CUTOFF, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Return (key, partner, score) wherever 100 * (1 - distance / longer length) >= `cutoff`."""
-    blocks = Blocks.of(left, right, F.col("key"), Tolerance.for_similarity(cutoff), block_size)
+    index = PieceIndex.of(right, F.col("key"), Tolerance.for_similarity(cutoff), block_size)
     longer = "greatest(length(key), length(partner))"
     # A single division of whole numbers, so that equal fractions give equal scores.
     score = f"100D * ({longer} - levenshtein(key, partner)) / {longer} AS score"
-    return blocks.pairs().selectExpr("*", score)
+    return index.pairs(index.probes(left)).selectExpr("*", score)
 
 
 def linking_pairs(
@@ -113,7 +114,7 @@ def linking_pairs(
     names of different length, only the longer looks for the other.
     """
     tolerance = Tolerance.for_similarity(cutoff)
-    blocks = Blocks.of(names, names, F.col("key"), tolerance, block_size)
+    index = PieceIndex.of(names, F.col("key"), tolerance, block_size)
     edits = tolerance.edits("own_size", "size")
     is_spoke = f"(key <> hub AND levenshtein(key, coalesce(hub, ''), {edits}) >= 0) IS TRUE"
 
@@ -121,43 +122,67 @@ def linking_pairs(
         halves = rows.withColumn("half", F.expr(half))
         return halves.withColumn("block", F.xxhash64("block", "half"))
 
-    members = divided(blocks.members, is_spoke)
+    members = divided(index.members, is_spoke)
     visited = f"if({is_spoke}, array(false), array(false, true))"
-    probes = divided(blocks.probes.where("gap >= 0"), f"explode_outer({visited})")
-    return replace(blocks, members=members, probes=probes).pairs()
+    probes = divided(index.probes(names).where("gap >= 0"), f"explode_outer({visited})")
+    return replace(index, members=members).pairs(probes)
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Members and probes with the `block` in which they meet, and the members' size."""
+class _Level(NamedTuple):
+    """One cutting of members of these `lengths`, and the `members` that are cut no further.
+
+    The last level has no `plan` for crowded blocks.
+    """
 
+    cuts: tuple[str, str]
+    lengths: list[int]
+    plan: DataFrame | None
     members: DataFrame
-    probes: DataFrame
     member_bytes: int
 
+
+@dataclass(frozen=True)
+class PieceIndex:
+    """Names as the `members` of blocks, and the cuts that lead any other name to those blocks."""
+
+    text: Column
+    tolerance: Tolerance
+    levels: list[_Level]
+    members: DataFrame
+
     @classmethod
     def of(
-        cls, left: DataFrame, right: DataFrame, text: Column, tolerance: Tolerance, block_size: int
-    ) -> "Blocks":
-        """Let `left` probe `right` by the `text` made from each key. Runs jobs for each level."""
-        start = _members(right, text, tolerance), _probes(left, text, tolerance)
-        levels = list(_levels(*start, block_size))
-        return cls(
-            union_all(level.members for level in levels),
-            union_all(level.probes for level in levels),
-            sum(level.member_bytes for level in levels),
-        )
-
-    def pairs(self) -> DataFrame:
-        """Return (key, partner) for the probes and members whose texts are near.
+        cls, names: DataFrame, text: Column, tolerance: Tolerance, block_size: int
+    ) -> "PieceIndex":
+        """Index `names` by the `text` made from each key. Runs jobs for each level."""
+        levels = list(_levels(_members(names, text, tolerance), block_size))
+        return cls(text, tolerance, levels, union_all(level.members for level in levels))
+
+    def stored(self) -> "PieceIndex":
+        return replace(self, members=materialize(self.members))
+
+    def probes(self, names: DataFrame) -> DataFrame:
+        """Give each of `names` a row for every `block` in which it may find a partner."""
+        probes, settled = _probes(names, self.text, self.tolerance), []
+        for level in self.levels:
+            # Long names have very many probes, and mostly for lengths that no member has.
+            probes = probes.where(f"size IN ({', '.join(map(str, [0, *level.lengths]))})")
+            probes = _cut_probes(probes, level.cuts).drop("cuts")
+            settled.append(_settled(probes, level.plan, every_lane("lanes")))
+            if level.plan is not None:
+                probes = _to_cut_again(probes, level.plan)
+        return union_all(settled)
+
+    def pairs(self, probes: DataFrame) -> DataFrame:
+        """Return (key, partner) for the `probes` and members whose texts are near.
 
         Without substitutions this is a superset, which the caller's score has to narrow.
         """
         partners = self.members.selectExpr(
             "block", "key AS partner", "text AS partner_text", "inventory AS partner_inventory"
         )
-        met = self.probes.join(broadcast_if_small(partners, self.member_bytes), "block")
-        return met.where(_IS_NEAR).select("key", "partner").distinct()
+        partners = broadcast_if_small(partners, sum(level.member_bytes for level in self.levels))
+        return probes.join(partners, "block").where(_IS_NEAR).select("key", "partner").distinct()
 
 
 def _texts(names: DataFrame, text: Column) -> DataFrame:
@@ -225,8 +250,8 @@ def _cut_probes(probes: DataFrame, cuts: tuple[str, str]) -> DataFrame:
     )
 
 
-def _levels(members: DataFrame, probes: DataFrame, block_size: int) -> Iterator[Blocks]:
-    """Cut again and again, each time yielding the blocks that are not cut any further."""
+def _levels(members: DataFrame, block_size: int) -> Iterator[_Level]:
+    """Cut again and again, until the crowding that is left would not pay for another level."""
     cuts = _EVEN_CUTS
     while True:
         members = _cut_members(members, cuts).drop("cuts")
@@ -240,29 +265,28 @@ def _levels(members: DataFrame, probes: DataFrame, block_size: int) -> Iterator[
             f"sum(6 * size + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE lanes > 1)",
             f"coalesce(sum(pow(lanes, 2) / {_PAIR_COST}) FILTER (WHERE lanes > 1), 0)",
         ).first()
-        # Long names have very many probes, and mostly for lengths that no member has.
-        probes = probes.where(f"size IN ({', '.join(map(str, [0, *lengths]))})")
-        probes = _cut_probes(probes, cuts).drop("cuts")
         if crowding <= LEVEL_COST:
-            no_hub = (rows.selectExpr("*", "string(NULL) AS hub") for rows in (members, probes))
-            yield Blocks(*no_hub, member_bytes)
+            settled = _settled(members, None, own_lane("lanes", "key"))
+            yield _Level(cuts, lengths, None, settled, member_bytes)
             return
 
         crowded = broadcast_if_small(blocks.where("lanes > 1").select("block", "lanes"), plan_bytes)
         crowd = materialize(members.join(crowded, "block"))
         plan = broadcast_if_small(materialize(_plan(crowd, plan_bytes)), plan_bytes)
-        yield Blocks(
-            _settled(members.join(plan, "block", "left"), own_lane("lanes", "key")),
-            _settled(probes.join(plan, "block", "left"), every_lane("lanes")),
-            member_bytes,
-        )
-        recut = plan.where("cuts IS NOT NULL").select("block", "cuts")
-        members, probes = crowd.drop("lanes").join(recut, "block"), probes.join(recut, "block")
-        cuts = _PLANNED_CUTS
+        settled = _settled(members, plan, own_lane("lanes", "key"))
+        yield _Level(cuts, lengths, plan, settled, member_bytes)
+        members, cuts = _to_cut_again(crowd.drop("lanes"), plan), _PLANNED_CUTS
+
+
+def _to_cut_again(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return rows.join(plan.where("cuts IS NOT NULL").select("block", "cuts"), "block")
 
 
-def _settled(rows: DataFrame, lane: Column) -> DataFrame:
-    in_lanes = rows.where("cuts IS NULL").withColumn("lane", lane)
+def _settled(rows: DataFrame, plan: DataFrame | None, lane: Column) -> DataFrame:
+    """Keep the rows whose block is not cut again, and salt those of a crowded one."""
+    if plan is None:
+        return rows.selectExpr("*", "string(NULL) AS hub")
+    in_lanes = rows.join(plan, "block", "left").where("cuts IS NULL").withColumn("lane", lane)
     return in_lanes.withColumn("block", F.xxhash64("block", "lane")).drop("cuts", "lanes", "lane")
 
 

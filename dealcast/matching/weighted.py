@@ -11,7 +11,10 @@ Let r(x, y) = 200 * longest common subsequence / summed lengths. If the longer k
 From 1.5 to 8 times the length, the score is 90 if one key contains the other.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.columns import union_all
-from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, Blocks, Tolerance
-from dealcast.operators.keyed import every_lane, own_lane
+from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, PieceIndex, Tolerance
+from dealcast.operators.keyed import broadcast_if_small, every_lane, measured, own_lane, size_of
 from dealcast.runtime import concurrently, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,12 +35,11 @@ _WORD_WEIGHT = Tolerance(Fraction(1, 19), substitutions=False)
 
 _SIMILAR_LENGTHS = "2 * length(key) < 3 * length(partner) AND 2 * length(partner) < 3 * length(key)"
 
-# How many of the most frequent words get a broadcast count; all others are treated as rare.
-_COUNTED_WORDS = 20_000
-
 # A contained name is looked up by the longest of these prefix lengths that it has.
 _ANCHOR_LENGTHS = (1, 3, 8)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def weighted_pairs(
     left: DataFrame, right: DataFrame, cutoff: int = CUTOFF, block_size: int = BLOCK_SIZE
@@ -49,23 +51,124 @@ def weighted_pairs(
     """
     if not CUTOFF <= cutoff <= 100:
         raise ValueError(f"The cutoff must lie between {CUTOFF} and 100, not {cutoff}")
-    # Reordering words keeps the letters, so names near by words have near sorted letters.
-    variants = [_sorted_letters(_words("key")), _sorted_letters(F.array_distinct(_words("key")))]
-    letters = F.explode(F.array_distinct(F.array(*variants)))
-    both = left.selectExpr("key", "true AS is_left").union(right.selectExpr("key", "false"))
+    index = _Index.of(right, left.select("key").union(right.select("key")), block_size)
+    return index.pairs(left, keep=materialize).where(f"score >= {cutoff}")
 
-    def near(text: Column, tolerance: Tolerance) -> DataFrame:
-        return materialize(Blocks.of(left, right, text, tolerance, block_size).pairs())
 
-    searches = [
-        lambda: near(F.col("key"), _FULL_WEIGHT),
-        lambda: near(letters, _WORD_WEIGHT),
-        lambda: materialize(_covered(both, block_size)),
-        lambda: materialize(_first_contained(_contained(both), right)),
-    ]
-    *candidates, contained = concurrently(left.sparkSession, searches)
-    similar = _scored(union_all(candidates).where(_SIMILAR_LENGTHS).distinct())
-    return similar.union(contained.withColumn("score", F.lit(90.0))).where(f"score >= {cutoff}")
+def weighted_search(right: DataFrame, block_size: int = BLOCK_SIZE) -> Step:
+    """Prepare `weighted_pairs` for many short lists of keys that all look in the same `right`.
+
+    Its blocks, words and places are stored now. A list that is small enough is then broadcast past
+    them, so that nothing of `right` is cut or shuffled again, and no file is written.
+    """
+    return partial(_Index.of(right, right, block_size).stored().pairs, bring=measured)
+
+
+def _as_it_is(frame: DataFrame) -> DataFrame:
+    return frame
+
+
+class _Words(NamedTuple):
+    """The words that each name of one side asks for, and those that it offers to the other."""
+
+    asked: DataFrame
+    offered: DataFrame
+
+
+class _Anchors(NamedTuple):
+    """The `names` of one side, how they start, and the `places` in them where another may start."""
+
+    names: DataFrame
+    starts: DataFrame
+    places: DataFrame
+
+
+class _Index(NamedTuple):
+    """All that the four searches derive from the names on the right."""
+
+    by_typos: PieceIndex
+    by_letters: PieceIndex
+    word_counts: DataFrame
+    words: _Words
+    anchors: _Anchors
+    name_bytes: int
+
+    @classmethod
+    def of(cls, right: DataFrame, counted: DataFrame, block_size: int) -> "_Index":
+        """Which words are rare, and which need salting, is judged by the names in `counted`."""
+        # Reordering words keeps the letters, so names near by words have near sorted letters.
+        variants = map(_sorted_letters, [_words("key"), F.array_distinct(_words("key"))])
+        letters = F.explode(F.array_distinct(F.array(*variants)))
+        jobs = [
+            partial(PieceIndex.of, right, F.col("key"), _FULL_WEIGHT, block_size),
+            partial(PieceIndex.of, right, letters, _WORD_WEIGHT, block_size),
+            partial(_word_counts, counted, block_size),
+            partial(size_of, right),
+        ]
+        *pieces, counts, name_bytes = concurrently(right.sparkSession, jobs)
+        partners = right.selectExpr("key AS partner", *({"precedence"} & set(right.columns)))
+        words = _asked_and_offered(partners, "partner", counts)
+        return cls(*pieces, counts, words, _anchors(partners, "partner"), name_bytes)
+
+    def stored(self) -> "_Index":
+        jobs = {
+            "by_typos": self.by_typos.stored,
+            "by_letters": self.by_letters.stored,
+            "words": lambda: _Words(*map(materialize, self.words)),
+            "anchors": lambda: _Anchors(*map(materialize, self.anchors)),
+        }
+        parts = concurrently(self.word_counts.sparkSession, jobs.values())
+        return self._replace(**dict(zip(jobs, parts)))
+
+    def pairs(self, left: DataFrame, bring: Step = _as_it_is, keep: Step = _as_it_is) -> DataFrame:
+        """Score the partners of `left`, from `CUTOFF` up.
+
+        `bring` is applied to what `left` takes into a join, and `keep` to what a search finds.
+        """
+
+        def near(index: PieceIndex) -> DataFrame:
+            return index.pairs(bring(index.probes(left)))
+
+        searches = [
+            lambda: keep(near(self.by_typos)),
+            lambda: keep(near(self.by_letters)),
+            lambda: keep(self._covered(left, bring)),
+            lambda: keep(self._contained(left, bring)),
+        ]
+        *candidates, contained = concurrently(left.sparkSession, searches)
+        similar = _scored(union_all(candidates).where(_SIMILAR_LENGTHS).distinct())
+        return similar.where(f"score >= {CUTOFF}").union(contained.withColumn("score", F.lit(90.0)))
+
+    def _covered(self, left: DataFrame, bring: Step) -> DataFrame:
+        """Find the pairs whose shared words make up nine tenths of one name's distinct words."""
+        asked, offered = _asked_and_offered(left, "key", self.word_counts)
+        pairs = union_all(
+            bring(own).join(other.hint("merge"), ["word", "lane"])
+            for own, other in [(asked, self.words.offered), (offered, self.words.asked)]
+        )
+        shared = F.length(F.array_join(F.array_intersect(_words("key"), _words("partner")), " "))
+        covered = pairs.where(_SIMILAR_LENGTHS).where(10 * shared >= 9 * F.col("full_width"))
+        return covered.select("key", "partner")
+
+    def _contained(self, left: DataFrame, bring: Step) -> DataFrame:
+        """Find the pairs in which a name lies inside one that is 1.5 to 8 times as long.
+
+        Each place in a long name looks up the lengths of the names that start like it, and then the
+        text of those lengths. Both joins meet distinct values, so a common start multiplies nothing.
+        """
+        own, other = _anchors(left.select("key"), "key"), self.anchors
+        if_few_keys = partial(broadcast_if_small, size_in_bytes=size_of(own.names))
+        if_few_partners = partial(broadcast_if_small, size_in_bytes=self.name_bytes)
+        in_keys = _excerpts(bring(own.places), if_few_partners(other.starts), "key", "partner")
+        in_partners = _excerpts(other.places, if_few_keys(own.starts), "partner", "key")
+        pairs = (
+            bring(in_keys)
+            .join(if_few_partners(other.names), "partner")
+            .unionByName(in_partners.join(if_few_keys(own.names), "key", "semi"))
+        )
+        if "precedence" not in pairs.columns:
+            return pairs.select("key", "partner").distinct()
+        return pairs.groupBy("key").agg(F.min_by("partner", "precedence").alias("partner"))
 
 
 def _words(key: str) -> Column:
@@ -76,94 +179,73 @@ def _sorted_letters(words: Column) -> Column:
     return F.array_join(F.sort_array(F.split(F.array_join(words, " "), "")), "")
 
 
-def _oriented(pairs: DataFrame) -> DataFrame:
-    """Put the left name first in pairs that were searched from both sides at once."""
-    return pairs.selectExpr(
-        "if(is_left, key, partner) AS key", "if(is_left, partner, key) AS partner"
+def _distinct_words(names: DataFrame, name: str) -> DataFrame:
+    return (
+        names.withColumn("words", F.array_distinct(_words(name)))
+        .selectExpr("*", "length(concat_ws(' ', words)) AS full_width")
+        .selectExpr(name, "full_width", "explode(words) AS text")
+        .selectExpr("* EXCEPT (text)", "xxhash64(text) AS word", "length(text) + 1 AS width")
     )
 
 
-def _covered(both: DataFrame, block_size: int) -> DataFrame:
-    """Find the pairs whose shared words make up nine tenths of one name's distinct words.
+def _word_counts(names: DataFrame, block_size: int) -> DataFrame:
+    """Count the `names` of every word that is in more than two, and the `lanes` that they need."""
+    counts = _distinct_words(names, "key").groupBy("word").agg(F.count("*").alias("names"))
+    frequent = counts.where("names > 2").withColumn("lanes", F.ceil(F.col("names") / block_size))
+    return measured(materialize(frequent))
+
 
-    A name can do without a tenth of its text, so it asks for its rarest words only, until more
-    than a tenth is asked for. Usually that is one word. Blocks of frequent words are salted.
+def _asked_and_offered(names: DataFrame, name: str, word_counts: DataFrame) -> _Words:
+    """Offer all words of each `name`, and ask for the rarest. Frequent words are salted.
+
+    A name can do without a tenth of its text, so it asks until more than a tenth is asked for.
+    Usually that is one word.
     """
-    words = (
-        both.withColumn("words", F.array_distinct(_words("key")))
-        .selectExpr("*", "length(concat_ws(' ', words)) AS full_width")
-        .selectExpr("key", "is_left", "full_width", "explode(words) AS text")
-        .selectExpr("* EXCEPT (text)", "xxhash64(text) AS word", "length(text) + 1 AS width")
-    )
-    frequent = (
-        words.groupBy("word")
-        .agg(F.count("*").alias("names"))
-        .where("names > 2")
-        .orderBy(F.desc("names"), "word")
-        .limit(_COUNTED_WORDS)
+    words = _distinct_words(names, name).join(word_counts, "word", "left")
+    rarer_width = f"""sum(width) OVER (
+        PARTITION BY {name} ORDER BY names NULLS FIRST, width DESC, word ROWS UNBOUNDED PRECEDING
+    ) - width AS rarer_width"""
+    rarest = words.selectExpr("*", rarer_width).where("10 * rarer_width <= full_width")
+    return _Words(
+        asked=rarest.select(name, "word", "full_width", every_lane("lanes").alias("lane")),
+        offered=words.select(name, "word", own_lane("lanes", name).alias("lane")),
     )
-    words = words.join(F.broadcast(frequent), "word", "left")
-    words = words.withColumn("lanes", F.ceil(F.col("names") / block_size))
-    asked = (
-        words.selectExpr(
-            "*",
-            """sum(width) OVER (PARTITION BY is_left, key
-                                ORDER BY names NULLS FIRST, width DESC, word
-                                ROWS UNBOUNDED PRECEDING) - width AS rarer_width""",
-        )
-        .where("10 * rarer_width <= full_width")
-        .select("key", "is_left", "word", "full_width", every_lane("lanes").alias("lane"))
-    )
-    offered = words.select(
-        F.col("key").alias("partner"),
-        (~F.col("is_left")).alias("is_left"),
-        "word",
-        own_lane("lanes", "key").alias("lane"),
-    )
-    shared = F.length(F.array_join(F.array_intersect(_words("key"), _words("partner")), " "))
-    pairs = asked.join(offered.hint("merge"), ["word", "lane", "is_left"]).where(_SIMILAR_LENGTHS)
-    return _oriented(pairs.where(10 * shared >= 9 * F.col("full_width")))
-
 
-def _contained(both: DataFrame) -> DataFrame:
-    """Find the pairs in which a name lies inside one that is 1.5 to 8 times as long.
 
-    Each place in a long name looks up the lengths of the names that start like it, and then the
-    text of those lengths. Both joins meet distinct values, so a common start multiplies nothing.
-    """
+def _anchors(names: DataFrame, name: str) -> _Anchors:
     sizes = f"array{_ANCHOR_LENGTHS}"
-    anchor_size = f"array_max(filter({sizes}, size -> size <= {{length}}))"
-    starts = both.selectExpr(
-        f"xxhash64(is_left, left(key, {anchor_size.format(length='length(key)')})) AS anchor",
-        "length(key) AS span",
-    ).distinct()
+
+    def anchor_size(length: str) -> str:
+        return f"array_max(filter({sizes}, size -> size <= {length}))"
+
+    starts = names.selectExpr(
+        f"xxhash64(left({name}, {anchor_size(f'length({name})')})) AS anchor",
+        f"length({name}) AS span",
+    )
     places = (
-        both.selectExpr(
-            "key AS partner",
-            "NOT is_left AS is_left",
-            "length(key) AS room",
-            "int(ceil(length(key) / 8)) AS shortest",
-            "int(length(key) * 2 div 3) AS longest",
+        names.selectExpr(
+            "*",
+            f"length({name}) AS room",
+            f"int(ceil(length({name}) / 8)) AS shortest",
+            f"int(length({name}) * 2 div 3) AS longest",
         )
-        .selectExpr("*", f"{anchor_size.format(length='shortest')} AS smallest")
+        .selectExpr("*", f"{anchor_size('shortest')} AS smallest")
         .selectExpr("*", f"explode({sizes}) AS size")
         .where("size BETWEEN smallest AND longest")
         .selectExpr("*", "explode(sequence(1, room - size + 1)) AS place")
-        .selectExpr("*", "xxhash64(is_left, substring(partner, place, size)) AS anchor")
+        .withColumn("anchor", F.expr(f"xxhash64(substring({name}, place, size))"))
     )
-    excerpts = (
+    return _Anchors(names, starts.distinct(), places.drop("smallest", "size"))
+
+
+def _excerpts(places: DataFrame, starts: DataFrame, whole: str, part: str) -> DataFrame:
+    """Cut out of each `whole` name the `part`s that start like another name and are as long."""
+    return (
         places.join(starts, "anchor")
         .where("span BETWEEN shortest AND longest AND place + span - 1 <= room")
-        .selectExpr("substring(partner, place, span) AS key", "is_left", "partner")
+        .withColumn(part, F.expr(f"substring({whole}, place, span)"))
+        .drop("anchor", "span", "shortest", "longest", "place", "room")
     )
-    return _oriented(excerpts.join(both, ["key", "is_left"], "semi"))
-
-
-def _first_contained(pairs: DataFrame, right: DataFrame) -> DataFrame:
-    if "precedence" not in right.columns:
-        return pairs.distinct()
-    ranked = pairs.join(right.withColumnRenamed("key", "partner"), "partner")
-    return ranked.groupBy("key").agg(F.min_by("partner", "precedence").alias("partner"))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from dealcast.runtime import materialize, shuffle_width
 BROADCAST_BYTES = 64 << 20
 MAX_BANDS = 16_384
 
+# What a value takes in a row of a join's hash table, apart from its text.
+_FIELD_BYTES = 32
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column | str = "row_no", **totals: Column
@@ -125,6 +128,18 @@ def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
     return frame.hint("broadcast" if size_in_bytes <= BROADCAST_BYTES else "merge")
 
 
+def size_of(frame: DataFrame) -> int:
+    """Run a job that measures, in bytes, a frame whose columns are texts and numbers."""
+    texts = [quoted(name) for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(frame.columns)
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def measured(frame: DataFrame) -> DataFrame:
+    """Take the `size_of` a join side, and `broadcast_if_small`."""
+    return broadcast_if_small(frame, size_of(frame))
+
+
 def own_lane(lanes: str, identity: str) -> Column:
     """Deal the rows of a hot join key into `lanes` parts (null means one). See `every_lane`."""
     return F.expr(f"int(pmod(xxhash64({identity}), coalesce({lanes}, 1)))")

@@ -1,11 +1,13 @@
 """Streams over deal exports and deals. Each job returns its table once it has caught up."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.matching.companies import company_names, count_targets, match_to_names
+from dealcast.functions.columns import union_all
+from dealcast.matching.companies import CompanyIndex, count_targets
 from dealcast.matching.registry import NUMBER, attach_org_numbers, name_lookup
 from dealcast.operators.labels import merge_histories
 from dealcast.plans.label_table import name_histories
@@ -51,31 +53,33 @@ def follow_first_deals(feed: Feed, registry: DataFrame, output: str) -> DataFram
 def follow_target_matches(feed: Feed, companies: DataFrame, output: str) -> DataFrame:
     """Keep each target's company and deal count; only spellings never seen before are matched.
 
-    The companies are read, and their names cleaned and made distinct, once per start.
+    The companies are read and indexed once per start. A batch writes nothing but its changed rows.
     """
     table = StoredTable(feed.spark, output, ["target_company"])
-    names = materialize(company_names(companies))
+    index = CompanyIndex(companies)
 
     def add(batch: DataFrame, origin: str) -> None:
-        with cached(count_targets(batch)) as arrived:
+        with ExitStack() as held:
+            unseen = arrived = held.enter_context(cached(count_targets(batch)))
+            changed = []
             if table.exists():
-                with cached(table.rows_with_keys(arrived)) as known:
-                    table.upsert(_updated_matches(arrived, known, names), origin)
-            else:
-                table.upsert(match_to_names(arrived, names), origin)
+                known = held.enter_context(cached(table.rows_with_keys(arrived)))
+                changed.append(_recounted(known, arrived))
+                unseen = arrived.join(known, "target_company", "anti")
+            if not changed or not unseen.isEmpty():
+                changed.append(held.enter_context(index.matching(unseen)))
+            table.upsert(union_all(changed), origin)
 
     feed.fold(feed.rows(DEALS).select("row_no", "target_company"), table, add)
     return table.read()
 
 
-def _updated_matches(arrived: DataFrame, known: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the `arrived` counts to the `known` targets, and match the others."""
+def _recounted(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Add the `arrived` counts to those of the `known` targets."""
     more = arrived.withColumnsRenamed({"deal_count": "more", "first_row_no": "first"})
     totals = {"deal_count": "deal_count + more", "first_row_no": "least(first_row_no, first)"}
-    recounted = (
+    return (
         known.join(more, "target_company")
         .withColumns({name: F.expr(total) for name, total in totals.items()})
         .select(known.columns)
     )
-    unseen = arrived.join(known, "target_company", "anti")
-    return recounted if unseen.isEmpty() else recounted.unionByName(match_to_names(unseen, names))

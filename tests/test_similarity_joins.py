@@ -11,8 +11,8 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 
-from dealcast.matching.edit_join import Blocks, Tolerance, levenshtein_pairs, linking_pairs
-from dealcast.matching.weighted import common_subsequence_lengths, weighted_pairs
+from dealcast.matching.edit_join import PieceIndex, Tolerance, levenshtein_pairs, linking_pairs
+from dealcast.matching.weighted import common_subsequence_lengths, weighted_pairs, weighted_search
 from dealcast.operators.components import connected_components
 from dealcast.runtime import materialize, small_frame
 from tests.comparing import assert_rows
@@ -106,6 +106,13 @@ def test_weighted_pairs(spark):
     assert_rows(weighted_pairs(keys(spark, left), keys(spark, right)), expected)
 
 
+def test_a_prepared_search_serves_one_list_after_another(spark):
+    left, right = names()
+    search = weighted_search(keys(spark, right))
+    for some in (left[::2], left[1::2]):
+        assert_rows(search(keys(spark, some)), all_pairs(some, right, weighted_similarity, 90))
+
+
 def test_salting_loses_no_pair(spark, as_on_large_data):
     left, right = names()
     sides = keys(spark, left), keys(spark, right)
@@ -122,8 +129,8 @@ def holdings(count: int) -> list[str]:
 
 def test_a_shared_ending_leaves_no_large_block(spark):
     side = keys(spark, holdings(3000))
-    blocks = Blocks.of(side, side, side["key"], Tolerance.for_similarity(90), block_size=50)
-    assert blocks.members.join(blocks.probes, "block").count() < 3000**2 / 100
+    index = PieceIndex.of(side, side["key"], Tolerance.for_similarity(90), block_size=50)
+    assert index.members.join(index.probes(side), "block").count() < 3000**2 / 100
 
 
 @pytest.mark.parametrize("join", [levenshtein_pairs, weighted_pairs])

@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dealcast.matching.companies import count_targets, match_targets, match_to_names
+from dealcast.matching.companies import CompanyIndex, count_targets, match_targets
 from dealcast.models.boosting import BoostSettings, fit_boosted
 from dealcast.models.fitted import save_model
 from dealcast.models.forest import fit_forest
 from dealcast.models.training_data import TrainingData
+from dealcast.runtime import shared_folder
 from dealcast.schema import TRAINING_ROWS
 from dealcast.sources.deal_exports import DEAL_COLUMNS
 from dealcast.streaming import boards, scores
@@ -101,13 +102,13 @@ def test_first_deals(spark, tmp_path):
 
 def test_each_spelling_is_matched_once(spark, tmp_path, monkeypatch):
     firms = building.companies(spark, company(4, "Fjord AS"))
-    matched = []
+    matched, matching = [], CompanyIndex.matching
 
-    def recording(targets, names):
+    def recording(index, targets):
         matched.extend(row.target_company for row in targets.collect())
-        return match_to_names(targets, names)
+        return matching(index, targets)
 
-    monkeypatch.setattr(deal_streams, "match_to_names", recording)
+    monkeypatch.setattr(CompanyIndex, "matching", recording)
     table = follow(
         spark,
         tmp_path,
@@ -119,6 +120,20 @@ def test_each_spelling_is_matched_once(spark, tmp_path, monkeypatch):
     assert_rows(table, at_once.collect())
 
 
+def test_an_indexed_match_equals_the_batch_match_and_writes_no_file(spark):
+    names = ["Fjord Bygg AS", "Fjell Bygg AS", "Tvilling AS", "TVILLING AS", None, ""]
+    firms = building.companies(spark, *(company(*numbered) for numbered in enumerate(names)))
+    spellings = ["Fjord Bygg AS", "Bygg Fjell AS", "Bygg", "Tvilling AS", "Annet", "()"]
+    targets = count_targets(deals(spark, *map(deal, spellings)))
+    expected = match_targets(targets, firms).collect()
+    assert {row.status for row in expected} == {"matched", "ambiguous", "none"}
+    index, shared = CompanyIndex(firms), Path(shared_folder(spark))
+    files = set(shared.glob("*/step-*"))
+    with index.matching(targets) as matches:
+        assert_rows(matches, expected)
+    assert files and set(shared.glob("*/step-*")) == files
+
+
 def test_board_counts(spark, tmp_path):
     arrivals = [
         building.board_changes(spark, (1, "2024-03-01"), (1, "2024-03-01"), (None, "2024-01-01")),
