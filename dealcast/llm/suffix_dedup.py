@@ -13,7 +13,8 @@ windows always share, and `suffix_sort` builds the array for one block of bucket
 4. All other windows that were put into a bucket are repeats.
 
 Frequent anchors are salted in step 2 and get buckets of their own. Equal passages are reduced to
-the earliest before they are shuffled, and a bucket that is still too large is split by window.
+the earliest before they are shuffled. A bucket that is still too large for a task's memory, or far
+larger than a task's share of the work, is split by window.
 """
 
 from collections.abc import Iterator
@@ -42,6 +43,7 @@ from dealcast.llm.documents import (
 )
 from dealcast.llm.spans import merge_spans, or_none, reading, replace_spans
 from dealcast.llm.suffix_sort import MIN_DEPTH, suffix_ranks
+from dealcast.operators.keyed import measured
 from dealcast.runtime import materialize, ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
@@ -188,8 +190,10 @@ def _earliest(passages: DataFrame) -> DataFrame:
 
 def _split_large_buckets(passages: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Deal out the suffixes of an overfull bucket one by one, by a hash of their whole window."""
-    sizes = passages.groupBy("bucket").agg(F.sum(F.length("passage")).alias("size"))
-    large = join_side(sizes.where(F.col("size") > bucket_bytes).select("bucket"))
+    sizes = materialize(passages.groupBy("bucket").agg(F.sum(F.length("passage")).alias("size")))
+    share = (sizes.agg(F.sum("size")).first()[0] or 0) // shuffle_width(passages.sparkSession)
+    most = min(bucket_bytes, max(2 * share, _BLOCK_BYTES))
+    large = measured(sizes.where(F.col("size") > most).select("bucket"))
 
     def windows(read) -> Column:
         skips = F.sequence(F.lit(0), F.length("passage") - length)

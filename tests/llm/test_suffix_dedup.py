@@ -5,8 +5,9 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from dealcast.llm import queries
+from dealcast.llm import queries, suffix_dedup
 from dealcast.llm.suffix_dedup import BUCKET_BYTES, keep_first_occurrences, remove_repeats
 from dealcast.llm.suffix_sort import MIN_DEPTH, suffix_ranks
 from tests.comparing import assert_rows
@@ -63,6 +64,17 @@ def test_removal_equals_remembering_every_string(spark, as_on_large_data, length
     assert_rows(shown, [(row[0], *expected[row], "mine") for row in rows])
 
 
+def test_no_bucket_keeps_far_more_than_a_tasks_share(spark):
+    passages = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS bucket",
+        "binary('<' || rpad(string(id), 100, 'x')) AS passage",
+        *("id AS place", "0L AS digest", "0 AS start"),
+    )
+    split = suffix_dedup._split_large_buckets(passages, 100, BUCKET_BYTES)
+    windows = split.groupBy("bucket").agg(F.sum(F.length("passage") - 99).alias("windows"))
+    assert_rows(windows.agg(F.max("windows"), F.sum("windows")), [(2, 2 * 9000)])
+
+
 def test_texts_stay_valid_where_a_span_cuts_a_character(spark):
     shared = "0123456789abcdefghij"
     docs = documents(spark, [(1, shared + "é"), (2, shared + "è!"), (3, None)])
