@@ -83,6 +83,8 @@ class TextEncoder:
             for first, last in zip(cuts, cuts[1:]):
                 rows = batch[first:last]
                 ids, edges = state["words"].encode(rows["text"].to_pylist())
+                # Arrow would otherwise hold on to the lookup's hash tables in every worker.
+                pa.default_memory_pool().release_unused()
                 yield rows, np.insert(ids, edges[1:], self._end_id), np.diff(edges) + 1
 
 
