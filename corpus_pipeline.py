@@ -1,7 +1,8 @@
 """From raw documents to a packing plan for language-model training.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns of `docs`.
+works on all that the stage before it kept. All but the last return the columns of `docs`, whatever
+their names. An empty table gives an empty one, and a null `doc_id` is no reason to drop a row.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -20,27 +21,44 @@ from dealcast.sources.tables import load
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labels, and drop what is in none of them."""
+    """Learn the corpus's languages from its labels, and drop what is in none of them.
+
+    A text that is null or has no letter goes. A row without `lang` is judged but not learnt from,
+    and repeated rows stay or go together.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First means the lowest id, with null last. One of repeated rows stays, and one of all the
+    texts that are null or have no word.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item, anywhere in their text.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. The rest of such a document is still worth learning from."""
+    """Mask credentials. The rest of such a document is still worth learning from.
+
+    Every row stays, also a repeated one. Only a masked text gets a new `n_chars`.
+    """
     return mask_secrets(docs, length_column="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1,024 tokens."""
+    """Give every piece of every document its place in a sequence of 1,024 tokens.
+
+    A null or empty text is one piece, the end id. A repeated row is packed once more.
+    """
     return packing_plan(docs)
 
 
