@@ -153,8 +153,9 @@ class _Index(NamedTuple):
     def _contained(self, left: DataFrame, bring: Step) -> DataFrame:
         """Find the pairs in which a name lies inside one that is 1.5 to 8 times as long.
 
-        Each place in a long name looks up the lengths of the names that start like it, and then the
-        text of those lengths. Both joins meet distinct values, so a common start multiplies nothing.
+        Each place in a long name looks up the lengths of the names that start like it, and then
+        the text of those lengths. Both joins meet distinct values, so that a common start
+        multiplies nothing.
         """
         own, other = _anchors(left.select("key"), "key"), self.anchors
         if_few_keys = partial(broadcast_if_small, size_in_bytes=size_of(own.names))
