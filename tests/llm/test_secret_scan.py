@@ -34,7 +34,7 @@ STRUCTURED = [
 
 def by_patterns(text):
     found = [
-        (match.start(group), precedence, kind, match.end(group))
+        (match.start(), precedence, kind, match.end())
         for precedence, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -59,9 +59,15 @@ def test_pattern_spans_equal_a_plain_search(spark):
     assert_rows(patterned, [(doc_id, by_patterns(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    rows = [(1, f'𝔞 "API_KEY": "{"a1" * 12}"'), (2, "password = short")]
+    expected = [(1, [("assign", 3, 38), ("hex", 14, 38)]), (2, [])]
+    assert_rows(find_secrets(documents(spark, rows)), expected)
+
+
 def test_random_keys_are_added_and_structured_tokens_are_not(spark):
     rows = [(1, f"ø {KEY}."), (2, f"token={KEY}"), (3, " ".join(STRUCTURED))]
-    expected = [(1, [("random", 2, 34)]), (2, [("assign", 6, 38)]), (3, [])]
+    expected = [(1, [("random", 2, 34)]), (2, [("assign", 0, 38)]), (3, [])]
     assert_rows(find_secrets(documents(spark, rows)), expected)
 
 
