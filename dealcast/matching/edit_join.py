@@ -8,11 +8,17 @@ Pieces like 'lding as' make blocks that hold a fixed share of all names. Such a
 cut again, this time where its members differ, until blocks are small. The argument holds for any
 way of cutting, so nothing is lost. A block whose members are too alike to be told apart is salted.
 
+A name has hundreds of pieces to look for, and more with every level, so pieces are not shuffled.
+Whole names are sent to *tiles*, each of which holds the members of some lengths. Both sides are cut
+there, and joined where they lie.
+
 All functions take frames of distinct, non-empty `key` values. They read them several times, so
 the frames should be materialized.
 """
 
-from collections.abc import Iterator
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
@@ -21,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.columns import union_all
-from dealcast.operators.keyed import broadcast_if_small, every_lane, own_lane
+from dealcast.operators.keyed import broadcast_if_small, every_lane, is_small, own_lane, size_of
 from dealcast.runtime import materialize
 
 CUTOFF = 90
@@ -32,22 +38,35 @@ BLOCK_SIZE = 2000
 # Another level takes about as long as this many full blocks, so less crowding is put up with.
 LEVEL_COST = 250
 
-# Long names use most letters, so their inventories rule little out and each pair costs far more.
+# Long names allow many edits, so their inventories rule less out and each pair costs far more.
 _PAIR_COST = "if(size > 32, 20, 1)"
 
+# The members of a tile take this much of a task's memory on average, and at most twice as much.
+TILE_BYTES = 256 << 20
+
+# Cuts are planned on a share of the names that leaves about this many members of a full block.
+_WITNESSES = 125
+
 _ROW_OVERHEAD_BYTES = 64
+_ROW_BYTES = f"(bigint(octet_length(key)) + octet_length(text) + {_ROW_OVERHEAD_BYTES})"
+
+# How often each character occurs, folded to 32 classes and counted in a Gray code of two bits.
+# Adding or removing a character flips one bit, however long the name is.
+_INVENTORY = f"""aggregate(split(text, ''), 0L, (seen, c) -> seen ^ shiftleft(1L,
+    ascii(c) % 32 + bit_count(seen & shiftleft({2**32 + 1}L, ascii(c) % 32)) % 2 * 32))"""
 
-# One bit for the first and one for the second occurrence of a character, folded to 32 classes.
-# A bit that one name has and another lacks proves that a character must go.
-_INVENTORY = """aggregate(split(text, ''), 0L, (seen, c) ->
-    seen | shiftleft(1L, ascii(c) % 32) | shiftleft(seen & shiftleft(1L, ascii(c) % 32), 32))"""
+# Equally long starts of two near texts are at most this many edits apart.
+_START_EDITS = "(edits + abs(gap))"
+_STARTS = ", ".join(f"left({text}, 2 * {_START_EDITS})" for text in ("text", "partner_text"))
 
 # CASE keeps the cheap tests first, and keeps the optimizer from deriving null checks that would
 # compute every inventory twice.
-_IS_NEAR = """CASE WHEN bit_count(inventory & ~partner_inventory) > losses THEN false
-                   WHEN bit_count(partner_inventory & ~inventory) > losses - gap THEN false
-                   WHEN text = partner_text THEN true
-                   ELSE levenshtein(text, partner_text, edits) >= 0 END"""
+_IS_NEAR = f"""CASE WHEN bit_count(inventory ^ partner_inventory) > 2 * losses - gap THEN false
+                    WHEN text = partner_text THEN true
+                    WHEN edits > 8 AND levenshtein({_STARTS}, {_START_EDITS}) < 0 THEN false
+                    ELSE levenshtein(text, partner_text, edits) >= 0 END"""
+
+_PARTNER = ("key AS partner", "text AS partner_text", "inventory AS partner_inventory")
 
 # Where a piece starts and stops.
 _EVEN_CUTS = ("int(piece * size div pieces) AS start", "int((piece + 1) * size div pieces) AS stop")
@@ -101,7 +120,7 @@ def levenshtein_pairs(
     longer = "greatest(length(key), length(partner))"
     # A single division of whole numbers, so that equal fractions give equal scores.
     score = f"100D * ({longer} - levenshtein(key, partner)) / {longer} AS score"
-    return index.pairs(index.probes(left)).selectExpr("*", score)
+    return index.pairs(left).distinct().selectExpr("*", score)
 
 
 def linking_pairs(
@@ -122,23 +141,23 @@ def linking_pairs(
         halves = rows.withColumn("half", F.expr(half))
         return halves.withColumn("block", F.xxhash64("block", "half"))
 
-    members = divided(index.members, is_spoke)
-    visited = f"if({is_spoke}, array(false), array(false, true))"
-    probes = divided(index.probes(names).where("gap >= 0"), f"explode_outer({visited})")
-    return replace(index, members=members).pairs(probes)
+    visited = f"explode_outer(if({is_spoke}, array(false), array(false, true)))"
+    links = union_all(
+        _near(divided(probes, visited), divided(members, is_spoke))
+        for probes, members in index.in_tiles(names, "gap >= 0")
+    )
+    return links.select("key", "partner").distinct()
 
 
 class _Level(NamedTuple):
-    """One cutting of members of these `lengths`, and the `members` that are cut no further.
+    """One cutting of members, and the bytes that it makes of those of each length.
 
     The last level has no `plan` for crowded blocks.
     """
 
     cuts: tuple[str, str]
-    lengths: list[int]
+    bytes_by_length: Counter
     plan: DataFrame | None
-    members: DataFrame
-    member_bytes: int
 
 
 @dataclass(frozen=True)
@@ -148,41 +167,103 @@ class PieceIndex:
     text: Column
     tolerance: Tolerance
     levels: list[_Level]
-    members: DataFrame
+    uncut: DataFrame
+    stored_members: DataFrame | None = None
 
     @classmethod
     def of(
         cls, names: DataFrame, text: Column, tolerance: Tolerance, block_size: int
     ) -> "PieceIndex":
         """Index `names` by the `text` made from each key. Runs jobs for each level."""
-        levels = list(_levels(_members(names, text, tolerance), block_size))
-        return cls(text, tolerance, levels, union_all(level.members for level in levels))
+        uncut = _members(names, text, tolerance)
+        return cls(text, tolerance, list(_levels(uncut, block_size)), uncut)
 
     def stored(self) -> "PieceIndex":
-        return replace(self, members=materialize(self.members))
+        """Cut the members once, so that short lists of names can be broadcast past them."""
+        return replace(self, stored_members=materialize(self.members))
+
+    @property
+    def members(self) -> DataFrame:
+        return union_all(self._members_by_level(self.uncut))
 
     def probes(self, names: DataFrame) -> DataFrame:
         """Give each of `names` a row for every `block` in which it may find a partner."""
-        probes, settled = _probes(names, self.text, self.tolerance), []
-        for level in self.levels:
-            # Long names have very many probes, and mostly for lengths that no member has.
-            probes = probes.where(f"size IN ({', '.join(map(str, [0, *level.lengths]))})")
-            probes = _cut_probes(probes, level.cuts).drop("cuts")
-            settled.append(_settled(probes, level.plan, every_lane("lanes")))
-            if level.plan is not None:
-                probes = _to_cut_again(probes, level.plan)
-        return union_all(settled)
+        return union_all(self._probes_by_level(self._uncut_probes(names)))
 
-    def pairs(self, probes: DataFrame) -> DataFrame:
-        """Return (key, partner) for the `probes` and members whose texts are near.
+    def pairs(self, names: DataFrame) -> DataFrame:
+        """Return (key, partner), at least once, for the `names` and members whose texts are near.
 
         Without substitutions this is a superset, which the caller's score has to narrow.
         """
-        partners = self.members.selectExpr(
-            "block", "key AS partner", "text AS partner_text", "inventory AS partner_inventory"
-        )
-        partners = broadcast_if_small(partners, sum(level.member_bytes for level in self.levels))
-        return probes.join(partners, "block").where(_IS_NEAR).select("key", "partner").distinct()
+        if self.stored_members is not None and is_small(size_of(probes := self.probes(names))):
+            partners = self.stored_members.selectExpr("block", *_PARTNER)
+            met = F.broadcast(probes).join(partners, "block")
+            return met.where(_IS_NEAR).select("key", "partner").distinct()
+        return union_all(_near(*sides) for sides in self.in_tiles(names)).drop("tile")
+
+    def in_tiles(
+        self, names: DataFrame, wanted: str = "true"
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Give per level the `wanted` probes of `names` and the members, partitioned by `tile`.
+
+        A length with too many members for one tile has several, and its probes go to all of them.
+        """
+        loads = Counter()
+        for level in self.levels:
+            loads |= level.bytes_by_length
+        cores = names.sparkSession.sparkContext.defaultParallelism
+        count = max(2, cores, math.ceil(loads.total() / TILE_BYTES))
+        spans, first = ["0, array(0, 1)"], 0
+        for length, load in loads.most_common():
+            lanes = math.ceil(count * load / loads.total())
+            spans.append(f"{length}, array({first}, {lanes})")
+            first += lanes
+
+        def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+            return (
+                rows.withColumn("span", F.expr(f"map({', '.join(spans)})[size]"))
+                .withColumn("lane", lane)
+                .selectExpr("* EXCEPT (span, lane)", f"(span[0] + lane) % {count} AS tile")
+                .repartitionById(count, "tile")
+            )
+
+        probes = dealt(self._uncut_probes(names).where(wanted), every_lane("span[1]"))
+        members = dealt(self.uncut, own_lane("span[1]", "key"))
+        return zip(self._probes_by_level(probes), self._members_by_level(members))
+
+    def _uncut_probes(self, names: DataFrame) -> DataFrame:
+        # Long names have very many probes, and mostly for lengths that no member has.
+        lengths = ", ".join(map(str, [0, *self.levels[0].bytes_by_length]))
+        return _probes(names, self.text, self.tolerance).where(f"size IN ({lengths})")
+
+    def _probes_by_level(self, probes: DataFrame) -> Iterator[DataFrame]:
+        return self._by_level(probes, _cut_probes, every_lane("lanes"))
+
+    def _members_by_level(self, members: DataFrame) -> Iterator[DataFrame]:
+        return self._by_level(members, _cut_members, own_lane("lanes", "key"))
+
+    def _by_level(self, rows: DataFrame, cut: Callable, lane: Column) -> Iterator[DataFrame]:
+        """Give for each level the pieces of `rows` that are cut no further."""
+        for level in self.levels:
+            rows = cut(rows, level.cuts).drop("cuts")
+            yield _settled(rows, level.plan, lane)
+            if level.plan is not None:
+                rows = _to_cut_again(rows, level.plan)
+
+
+def _near(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """Return the distinct (tile, key, partner) of near texts. No step needs another shuffle."""
+    # Going through a list is much faster than through a hash table's rows of the same key.
+    partners = F.expr(f"collect_list(struct({', '.join(_PARTNER)})) AS partners")
+    blocks = members.groupBy("tile", "block").agg(partners).hint("shuffle_hash")
+    return (
+        probes.join(blocks, ["tile", "block"])
+        .withColumn("met", F.explode("partners"))
+        .select(*probes.columns, "met.*")
+        .where(_IS_NEAR)
+        .select("tile", "key", "partner")
+        .distinct()
+    )
 
 
 def _texts(names: DataFrame, text: Column) -> DataFrame:
@@ -251,31 +332,39 @@ def _cut_probes(probes: DataFrame, cuts: tuple[str, str]) -> DataFrame:
 
 
 def _levels(members: DataFrame, block_size: int) -> Iterator[_Level]:
-    """Cut again and again, until the crowding that is left would not pay for another level."""
-    cuts = _EVEN_CUTS
+    """Cut again and again, until the crowding that is left would not pay for another level.
+
+    Crowding is judged on one name in `step`. That decides only how fast the pairs are found: all
+    names are then cut by the plan, and any plan finds every pair.
+    """
+    step = max(1, block_size // _WITNESSES)
+    cuts, loads = _EVEN_CUTS, _bytes_by_length(members, 1)
+    members = members.where(f"pmod(xxhash64(size, key), {step}) = 0")
     while True:
         members = _cut_members(members, cuts).drop("cuts")
-        blocks = members.groupBy("block", "size").agg(
-            F.expr(f"ceil(count(*) * {_PAIR_COST} / {block_size}) AS lanes"),
-            F.expr(f"sum(octet_length(key) + octet_length(text) + {_ROW_OVERHEAD_BYTES}) AS bytes"),
-        )
-        lengths, member_bytes, plan_bytes, crowding = blocks.selectExpr(
-            "collect_set(size)",
-            "coalesce(sum(bytes), 0)",
-            f"sum(6 * size + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE lanes > 1)",
-            f"coalesce(sum(pow(lanes, 2) / {_PAIR_COST}) FILTER (WHERE lanes > 1), 0)",
+        lanes = F.expr(f"ceil({step} * count(*) * {_PAIR_COST} / {block_size}) AS lanes")
+        crowded = members.groupBy("block", "size").agg(lanes).where("lanes > 1")
+        plan_bytes, crowding = crowded.selectExpr(
+            f"sum(6 * size + {_ROW_OVERHEAD_BYTES})",
+            "coalesce(sum(pow(lanes, 2)), 0)",
         ).first()
         if crowding <= LEVEL_COST:
-            settled = _settled(members, None, own_lane("lanes", "key"))
-            yield _Level(cuts, lengths, None, settled, member_bytes)
+            yield _Level(cuts, loads, None)
             return
 
-        crowded = broadcast_if_small(blocks.where("lanes > 1").select("block", "lanes"), plan_bytes)
+        crowded = broadcast_if_small(crowded.select("block", "lanes"), plan_bytes)
         crowd = materialize(members.join(crowded, "block"))
-        plan = broadcast_if_small(materialize(_plan(crowd, plan_bytes)), plan_bytes)
-        settled = _settled(members, plan, own_lane("lanes", "key"))
-        yield _Level(cuts, lengths, plan, settled, member_bytes)
+        plan = broadcast_if_small(materialize(_plan(crowd, plan_bytes, step)), plan_bytes)
+        yield _Level(cuts, loads, plan)
         members, cuts = _to_cut_again(crowd.drop("lanes"), plan), _PLANNED_CUTS
+        if not (loads := _bytes_by_length(members, step)):
+            return
+
+
+def _bytes_by_length(members: DataFrame, step: int) -> Counter:
+    """Measure the pieces that `members` are about to be cut into, if each stands for `step`."""
+    sums = members.groupBy("size").agg(F.expr(f"{step} * sum(pieces * {_ROW_BYTES})"))
+    return Counter(dict(sorted(sums.collect())))
 
 
 def _to_cut_again(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -290,17 +379,22 @@ def _settled(rows: DataFrame, plan: DataFrame | None, lane: Column) -> DataFrame
     return in_lanes.withColumn("block", F.xxhash64("block", "lane")).drop("cuts", "lanes", "lane")
 
 
-def _plan(crowd: DataFrame, plan_bytes: int) -> DataFrame:
+def _plan(crowd: DataFrame, plan_bytes: int, step: int) -> DataFrame:
     """Give each crowded block `lanes`, a member as `hub`, and `cuts` if they halve its pairs."""
     proposed = crowd.join(broadcast_if_small(_cuts_by_variety(crowd), plan_bytes), "block")
     parent = ["parent", "cuts", "pieces", "lanes"]
+
+    def pairs(seen: str) -> str:
+        """A pair of two names is `step` times less likely to be seen than a single name."""
+        return f"{seen} * ({step}D * ({seen} - 1) + 1)"
+
     return (
         _cut_members(proposed.withColumn("parent", F.col("block")), _PLANNED_CUTS)
         .groupBy(*parent, "block")
         .agg(F.count("*").alias("n"), F.min("key").alias("hub"))
         .groupBy(*parent)
         .agg(
-            F.expr("2 * sum(pow(n, 2)) <= pow(sum(n) / pieces, 2) AS pays"),
+            F.expr(f"2 * sum({pairs('n')}) <= {pairs('sum(n) / pieces')} AS pays"),
             F.expr("max_by(hub, (n, hub)) AS hub"),
         )
         .selectExpr("parent AS block", "if(pays, cuts, NULL) AS cuts", "lanes", "hub")

@@ -127,7 +127,7 @@ class _Index(NamedTuple):
         """
 
         def near(index: PieceIndex) -> DataFrame:
-            return index.pairs(bring(index.probes(left)))
+            return index.pairs(left)
 
         searches = [
             lambda: keep(near(self.by_typos)),

@@ -120,12 +120,17 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFra
     )
 
 
+def is_small(size_in_bytes: int) -> bool:
+    """Tell whether a join side of this measured size may be broadcast."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a join side of measured size for broadcast, or for a sort-merge join if it is large.
 
     Spark's own estimate ignores how many rows `explode` makes, so it cannot be left to choose.
     """
-    return frame.hint("broadcast" if size_in_bytes <= BROADCAST_BYTES else "merge")
+    return frame.hint("broadcast" if is_small(size_in_bytes) else "merge")
 
 
 def size_of(frame: DataFrame) -> int:

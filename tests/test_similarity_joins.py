@@ -4,6 +4,7 @@ The names are made up and deliberately garbled, so that very many pairs lie near
 """
 
 import random
+import re
 from fractions import Fraction
 from functools import cache
 from itertools import combinations, product
@@ -157,6 +158,28 @@ def test_near_copies_are_linked_without_meeting_each_other(spark):
     assert_rows(connected_components(links), [(copy, min(copies)) for copy in copies])
 
 
+def test_names_are_shuffled_whole_and_not_in_pieces(spark, as_on_large_data, capsys):
+    linking_pairs(keys(spark, holdings(300))).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and not re.search(r"Exchange \w+\(.*block#", plan)
+
+
+def test_a_length_that_fills_several_tiles_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("dealcast.matching.edit_join.TILE_BYTES", 2000)
+    left, right = names()
+    found = levenshtein_pairs(keys(spark, left), keys(spark, right), 80)
+    assert_rows(found, all_pairs(left, right, edit_similarity, 80))
+
+
+def test_cuts_planned_on_some_names_lose_no_pair_of_the_others(spark):
+    draw = random.Random(6)
+    right = holdings(1500)
+    sides = keys(spark, {garbled(draw, name) for name in right * 2}), keys(spark, right)
+    cut_once = levenshtein_pairs(*sides, block_size=10**6).collect()
+    assert len(cut_once) > 500
+    assert_rows(levenshtein_pairs(*sides, block_size=500), cut_once)
+
+
 def test_an_empty_side_gives_no_pairs(spark):
     some, none = keys(spark, ["fjord as"]), keys(spark, [])
     assert_rows(weighted_pairs(some, none), [])
