@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealcast.models.boosting import BoostSettings, fit_balanced_boosted, fit_boosted
 from dealcast.models.encoding import FeatureSpace
 from dealcast.models.fitted import load_model, save_model, saved_version
-from dealcast.models.forest import fit_forest
+from dealcast.models.forest import _partitions, fit_forest
 from dealcast.models.training_data import TrainingData
 from dealcast.plans import ranking
 from dealcast.plans.inputs import RawInputs
@@ -99,6 +99,11 @@ def test_an_export_without_row_ids_gives_each_record_once(spark, rows, tmp_path,
     assert lines[0] == "Orgnr,Juridisk selskapsnavn,Deal_Probability" and len(lines) == 501
 
 
+@pytest.mark.parametrize("count", [1, 10**4, 10**6, 10**8])
+def test_a_forest_task_holds_a_bounded_number_of_rows(count):
+    assert count / _partitions(count) <= 100_000
+
+
 def test_no_leads_are_singled_out_when_all_can_be_contacted(rows, tmp_path, caplog):
     few = rows.where(f"fiscal_year < 2021 OR (orgnr < 9 AND {LABEL} = 0)")
     ranked = RankingJob(few, str(tmp_path)).run("forest", SMALL_FOREST)
