@@ -180,6 +180,15 @@ def test_cuts_planned_on_some_names_lose_no_pair_of_the_others(spark):
     assert_rows(levenshtein_pairs(*sides, block_size=500), cut_once)
 
 
+def test_asking_for_the_nearest_keeps_them_and_drops_most_others(spark):
+    name = "nordisk holding as"
+    close = {letter + name[1:] for letter in map(chr, range(0x4E00, 0x4F00))}
+    far = {other[0] + letter + name[2:] for other in close for letter in "xyz"}
+    found = levenshtein_pairs(keys(spark, [name]), keys(spark, close | far), 80, nearest=3)
+    partners = {row.partner for row in found.collect()}
+    assert partners >= close and len(partners & far) < len(far) / 2
+
+
 def test_an_empty_side_gives_no_pairs(spark):
     some, none = keys(spark, ["fjord as"]), keys(spark, [])
     assert_rows(weighted_pairs(some, none), [])
