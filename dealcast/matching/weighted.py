@@ -38,6 +38,12 @@ _SIMILAR_LENGTHS = "2 * length(key) < 3 * length(partner) AND 2 * length(partner
 # A contained name is looked up by the longest of these prefix lengths that it has.
 _ANCHOR_LENGTHS = (1, 3, 8)
 
+# A Bloom filter of anchors, as a table of bounded size: each sets three bits in one of its cells.
+_SIEVE_CELLS = 1 << 20
+_SIEVE_BYTES = 32 * _SIEVE_CELLS
+_CELL = f"pmod(anchor, {_SIEVE_CELLS}) AS cell"
+_MARK = " | ".join(f"shiftleft(1L, int(shiftright(anchor, {at}) & 63))" for at in (40, 46, 52))
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -76,10 +82,14 @@ class _Words(NamedTuple):
 
 
 class _Anchors(NamedTuple):
-    """The `names` of one side, how they start, and the `places` in them where another may start."""
+    """The `names` of one side, how they start, and the `places` in them where another may start.
+
+    The `sieve` passes every anchor of the `starts`, and few others.
+    """
 
     names: DataFrame
     starts: DataFrame
+    sieve: DataFrame
     places: DataFrame
 
 
@@ -123,21 +133,21 @@ class _Index(NamedTuple):
     def pairs(self, left: DataFrame, bring: Step = _as_it_is, keep: Step = _as_it_is) -> DataFrame:
         """Score the partners of `left`, from `CUTOFF` up.
 
-        `bring` is applied to what `left` takes into a join, and `keep` to what a search finds.
+        `bring` is applied to the words and places that `left` takes into a join, and `keep` to what
+        a search finds. Candidates far outnumber matches, so they are scored before any shuffle.
         """
 
-        def near(index: PieceIndex) -> DataFrame:
-            return index.pairs(left)
+        def similar(candidates: DataFrame) -> DataFrame:
+            return keep(_scored(candidates.where(_SIMILAR_LENGTHS)).where(f"score >= {CUTOFF}"))
 
         searches = [
-            lambda: keep(near(self.by_typos)),
-            lambda: keep(near(self.by_letters)),
-            lambda: keep(self._covered(left, bring)),
+            lambda: similar(self.by_typos.pairs(left)),
+            lambda: similar(self.by_letters.pairs(left)),
+            lambda: similar(self._covered(left, bring)),
             lambda: keep(self._contained(left, bring)),
         ]
-        *candidates, contained = concurrently(left.sparkSession, searches)
-        similar = _scored(union_all(candidates).where(_SIMILAR_LENGTHS).distinct())
-        return similar.where(f"score >= {CUTOFF}").union(contained.withColumn("score", F.lit(90.0)))
+        *found, contained = concurrently(left.sparkSession, searches)
+        return union_all(found).distinct().union(contained.withColumn("score", F.lit(90.0)))
 
     def _covered(self, left: DataFrame, bring: Step) -> DataFrame:
         """Find the pairs whose shared words make up nine tenths of one name's distinct words."""
@@ -160,8 +170,10 @@ class _Index(NamedTuple):
         own, other = _anchors(left.select("key"), "key"), self.anchors
         if_few_keys = partial(broadcast_if_small, size_in_bytes=size_of(own.names))
         if_few_partners = partial(broadcast_if_small, size_in_bytes=self.name_bytes)
-        in_keys = _excerpts(bring(own.places), if_few_partners(other.starts), "key", "partner")
-        in_partners = _excerpts(other.places, if_few_keys(own.starts), "partner", "key")
+        own_places = bring(_sifted(own.places, other.sieve))
+        other_places = _sifted(other.places, own.sieve)
+        in_keys = _excerpts(own_places, if_few_partners(other.starts), "key", "partner")
+        in_partners = _excerpts(other_places, if_few_keys(own.starts), "partner", "key")
         pairs = (
             bring(in_keys)
             .join(if_few_partners(other.names), "partner")
@@ -236,7 +248,18 @@ def _anchors(names: DataFrame, name: str) -> _Anchors:
         .selectExpr("*", "explode(sequence(1, room - size + 1)) AS place")
         .withColumn("anchor", F.expr(f"xxhash64(substring({name}, place, size))"))
     )
-    return _Anchors(names, starts.distinct(), places.drop("smallest", "size"))
+    sieve = starts.groupBy(F.expr(_CELL)).agg(F.expr(f"bit_or({_MARK}) AS marks"))
+    return _Anchors(names, starts.distinct(), sieve, places.drop("smallest", "size"))
+
+
+def _sifted(places: DataFrame, sieve: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all the `places` at which no name of the `sieve` starts."""
+    return (
+        places.selectExpr("*", _CELL)
+        .join(broadcast_if_small(sieve, _SIEVE_BYTES), "cell")
+        .where(f"(({_MARK}) & ~marks) = 0")
+        .drop("cell", "marks")
+    )
 
 
 def _excerpts(places: DataFrame, starts: DataFrame, whole: str, part: str) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 
+from dealcast.matching import weighted
 from dealcast.matching.edit_join import PieceIndex, Tolerance, levenshtein_pairs, linking_pairs
 from dealcast.matching.weighted import common_subsequence_lengths, weighted_pairs, weighted_search
 from dealcast.operators.components import connected_components
@@ -189,6 +190,27 @@ def test_asking_for_the_nearest_keeps_them_and_drops_most_others(spark):
     assert partners >= close and len(partners & far) < len(far) / 2
 
 
+def test_places_at_which_no_name_starts_are_sifted_out(spark):
+    places = weighted._anchors(keys(spark, holdings(200)), "key").places
+    other = weighted._anchors(keys(spark, ["holding as", "as", "eiendom"]), "key")
+    expected = places.join(other.starts, "anchor", "semi").select(places.columns).collect()
+    assert 200 <= len(expected) < places.count() / 10
+    assert_rows(weighted._sifted(places, other.sieve), expected)
+
+
+def test_only_matches_are_stored_and_not_their_candidates(spark, monkeypatch):
+    stored = []
+
+    def recording(frame):
+        stored.append(kept := materialize(frame))
+        return kept
+
+    monkeypatch.setattr(weighted, "materialize", recording)
+    found = weighted_pairs(keys(spark, ["abcdefgh as"]), keys(spark, ["hgfedcba as"]))
+    assert_rows(found, [])
+    assert [frame.count() for frame in stored if "partner" in frame.columns] == [0] * 4
+
+
 def test_an_empty_side_gives_no_pairs(spark):
     some, none = keys(spark, ["fjord as"]), keys(spark, [])
     assert_rows(weighted_pairs(some, none), [])
