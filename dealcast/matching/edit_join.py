@@ -10,7 +10,8 @@ way of cutting, so nothing is lost. A block whose members are too alike to be to
 
 A name has hundreds of pieces to look for, and more with every level, so pieces are not shuffled.
 Whole names are sent to *tiles*, each of which holds the members of some lengths. Both sides are cut
-there, and joined where they lie.
+there, and joined where they lie. A tile that is too large for a task is joined in several *sweeps*,
+which read the same shuffle and take a share of the blocks each.
 
 All functions take frames of distinct, non-empty `key` values. They read them several times, so
 the frames should be materialized.
@@ -41,9 +42,12 @@ LEVEL_COST = 250
 # Long names allow many edits, so their inventories rule less out and each pair costs far more.
 _PAIR_COST = "if(size > 32, 20, 1)"
 
-# The members of a tile take this much of a task's memory on average, and at most twice as much.
+# The members of a sweep take this much of a task's memory on average, and at most twice as much.
 TILE_BYTES = 256 << 20
 
+# Every sweep reads its whole tile and is a branch of the plan. Beyond this many, tiles are added.
+_MAX_SWEEPS = 8
+
 # Cuts are planned on a share of the names that leaves about this many members of a full block.
 _WITNESSES = 125
 
@@ -204,7 +208,7 @@ class PieceIndex:
 
     def probes(self, names: DataFrame) -> DataFrame:
         """Give each of `names` a row for every `block` in which it may find a partner."""
-        return union_all(self._probes_by_level(self._uncut_probes(names)))
+        return union_all(self._probes_by_level(_probes(self._visits(names), self.tolerance)))
 
     def pairs(self, names: DataFrame) -> DataFrame:
         """Return (key, partner), at least once, for the `names` and members whose texts are near.
@@ -220,37 +224,62 @@ class PieceIndex:
     def in_tiles(
         self, names: DataFrame, wanted: str = "true"
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Give per level the `wanted` probes of `names` and the members, partitioned by `tile`.
+        """Give per level and sweep the `wanted` probes of `names` and the members, by `tile`.
 
-        A length with too many members for one tile has several, and its probes go to all of them.
+        A length that is more than one core's share has several tiles, and its probes go to all of
+        them. More members of a length add sweeps, so that the probes are not copied more often.
         """
         loads = Counter()
         for level in self.levels:
             loads |= level.bytes_by_length
-        cores = names.sparkSession.sparkContext.defaultParallelism
-        count = max(2, cores, math.ceil(loads.total() / TILE_BYTES))
-        spans, first = ["0, array(0, 1)"], 0
+        cores = max(2, names.sparkSession.sparkContext.defaultParallelism)
+        count = max(cores, math.ceil(loads.total() / TILE_BYTES))
+        spans, first, most_sweeps = ["0, array(0, 1, 1)"], 0, 1
         for length, load in loads.most_common():
-            lanes = math.ceil(count * load / loads.total())
-            spans.append(f"{length}, array({first}, {lanes})")
-            first += lanes
+            share = Fraction(load, loads.total())
+            lanes = math.ceil(max(cores * share, count * share / _MAX_SWEEPS))
+            sweeps = math.ceil(count * share / lanes)
+            spans.append(f"{length}, array({first}, {lanes}, {sweeps})")
+            first, most_sweeps = first + lanes, max(most_sweeps, sweeps)
+        span = f"map({', '.join(spans)})[size]"
 
         def dealt(rows: DataFrame, lane: Column) -> DataFrame:
             return (
-                rows.withColumn("span", F.expr(f"map({', '.join(spans)})[size]"))
+                rows.withColumn("span", F.expr(span))
                 .withColumn("lane", lane)
                 .selectExpr("* EXCEPT (span, lane)", f"(span[0] + lane) % {count} AS tile")
                 .repartitionById(count, "tile")
             )
 
-        probes = dealt(self._uncut_probes(names).where(wanted), every_lane("span[1]"))
+        def swept(rows: DataFrame, by_level: Callable) -> Iterator[DataFrame]:
+            if most_sweeps == 1:
+                yield from by_level(rows)
+                return
+            rows = rows.selectExpr("*", f"{span}[2] AS sweeps")
+            for sweep in range(most_sweeps):
+                # A filter would be pushed below the shuffle, and give each sweep its own.
+                turn = f"explode(if(sweeps > {sweep}, array({sweep}), NULL)) AS sweep"
+                for pieces in by_level(rows.selectExpr("*", turn)):
+                    yield pieces.where("pmod(block, sweeps) = sweep").drop("sweep", "sweeps")
+
+        probes = _probes(dealt(self._visits(names), every_lane("span[1]")), self.tolerance)
         members = dealt(self.uncut, own_lane("span[1]", "key"))
-        return zip(self._probes_by_level(probes), self._members_by_level(members))
+        return zip(
+            swept(probes.where(wanted), self._probes_by_level),
+            swept(members, self._members_by_level),
+        )
 
-    def _uncut_probes(self, names: DataFrame) -> DataFrame:
+    def _visits(self, names: DataFrame) -> DataFrame:
+        """Give each of `names` a row for every `size` that a partner can have."""
+        ends = self.tolerance.shortest_partner, self.tolerance.longest_partner
+        sizes = ", ".join(end("own_size") for end in ends)
         # Long names have very many probes, and mostly for lengths that no member has.
         lengths = ", ".join(map(str, [0, *self.levels[0].bytes_by_length]))
-        return _probes(names, self.text, self.tolerance).where(f"size IN ({lengths})")
+        return (
+            _texts(names, self.text)
+            .selectExpr("* EXCEPT (own_size)", f"explode(sequence({sizes})) AS size")
+            .where(f"size IN ({lengths})")
+        )
 
     def _probes_by_level(self, probes: DataFrame) -> Iterator[DataFrame]:
         return self._by_level(probes, _cut_probes, every_lane("lanes"))
@@ -295,12 +324,11 @@ def _members(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _probes(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
-    """Send every name to the blocks of all lengths that a partner can have.
+def _probes(visits: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Start every name in the block of the `size` that it visits.
 
     `losses` is how many of the name's characters the partner can lack.
     """
-    sizes = f"{tolerance.shortest_partner('own_size')}, {tolerance.longest_partner('own_size')}"
     edits = tolerance.edits("own_size", "size")
     if tolerance.substitutions:
         stride, losses = 1, "edits + least(gap, 0)"
@@ -309,8 +337,7 @@ def _probes(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
         edits = f"{edits} - ({edits} + own_size + size) % 2"
         stride, losses = 2, "int((edits + gap) div 2)"
     return (
-        _texts(names, text)
-        .selectExpr("*", f"explode(sequence({sizes})) AS size")
+        visits.selectExpr("*", "length(text) AS own_size")
         .selectExpr(
             "*",
             "size AS block",
