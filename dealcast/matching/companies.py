@@ -10,9 +10,13 @@ from dealcast.functions.text import match_key, strip
 from dealcast.matching.best import Scorer, best_choice, highest, scored_choices
 from dealcast.matching.edit_join import CUTOFF, levenshtein_pairs
 from dealcast.matching.weighted import weighted_pairs, weighted_search
-from dealcast.operators.keyed import first_per_key, lookup, measured, top_per_group
+from dealcast.operators.keyed import first_per_key, lookup, measured, size_of, top_per_group
 from dealcast.runtime import cached, materialize
 
+# From this size on, a batch's keys are stored. Spark does not share a shuffle of cached rows among
+# the branches of a plan, so every level and sweep of the search would shuffle them again.
+_LONG_LIST_BYTES = 1 << 20
+
 
 def match_targets(
     targets: DataFrame, companies: DataFrame, scorer: Scorer = weighted_pairs
@@ -39,8 +43,10 @@ class CompanyIndex:
         """Give the result of `match_targets`. Its steps are cached until the context is left."""
         wanted = targets.withColumn("key", match_key("target_company"))
         keys = wanted.where("key <> ''").select("key").distinct()
-        with cached(keys), cached(self._search(keys)) as pairs:
-            yield _with_status(wanted, highest(measured(pairs).join(self._choices, "partner")))
+        with cached(keys):
+            is_long = size_of(keys) >= _LONG_LIST_BYTES
+            with cached(self._search(materialize(keys) if is_long else keys)) as pairs:
+                yield _with_status(wanted, highest(measured(pairs).join(self._choices, "partner")))
 
 
 def _company_names(companies: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ class PieceIndex:
     tolerance: Tolerance
     levels: list[_Level]
     uncut: DataFrame
-    stored_members: DataFrame | None = None
+    is_stored: bool = False
 
     @classmethod
     def of(
@@ -199,8 +199,11 @@ class PieceIndex:
         return cls(text, tolerance, list(_levels(uncut, block_size)), uncut)
 
     def stored(self) -> "PieceIndex":
-        """Cut the members once, so that short lists of names can be broadcast past them."""
-        return replace(self, stored_members=materialize(self.members))
+        """Store the members, so that short lists of names can be broadcast past them.
+
+        They are stored whole and cut as they are read, since their pieces multiply at every level.
+        """
+        return replace(self, uncut=materialize(self.uncut), is_stored=True)
 
     @property
     def members(self) -> DataFrame:
@@ -215,9 +218,9 @@ class PieceIndex:
 
         Without substitutions this is a superset, which the caller's score has to narrow.
         """
-        if self.stored_members is not None and is_small(size_of(probes := self.probes(names))):
-            partners = self.stored_members.selectExpr("block", *_PARTNER)
-            met = F.broadcast(probes).join(partners, "block")
+        if self.is_stored and self._is_short(names):
+            partners = self.members.selectExpr("block", *_PARTNER)
+            met = F.broadcast(self.probes(names)).join(partners, "block")
             return met.where(_IS_NEAR).select("key", "partner").distinct()
         return union_all(_near(*sides) for sides in self.in_tiles(names)).drop("tile")
 
@@ -269,6 +272,10 @@ class PieceIndex:
             swept(members, self._members_by_level),
         )
 
+    def _is_short(self, names: DataFrame) -> bool:
+        """Tell whether the probes of `names` may be broadcast, without cutting a long list."""
+        return is_small(size_of(self._visits(names))) and is_small(size_of(self.probes(names)))
+
     def _visits(self, names: DataFrame) -> DataFrame:
         """Give each of `names` a row for every `size` that a partner can have."""
         ends = self.tolerance.shortest_partner, self.tolerance.longest_partner

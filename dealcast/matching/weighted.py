@@ -64,8 +64,8 @@ def weighted_pairs(
 def weighted_search(right: DataFrame, block_size: int = BLOCK_SIZE) -> Step:
     """Prepare `weighted_pairs` for many short lists of keys that all look in the same `right`.
 
-    Its blocks, words and places are stored now. A list that is small enough is then broadcast past
-    them, so that nothing of `right` is cut or shuffled again, and no file is written.
+    Its texts, words and places are stored now. A list that is small enough is then broadcast past
+    them, so that nothing of `right` is planned or shuffled again, and no file is written.
     """
     return partial(_Index.of(right, right, block_size).stored().pairs, bring=measured)
 

@@ -53,7 +53,8 @@ def follow_first_deals(feed: Feed, registry: DataFrame, output: str) -> DataFram
 def follow_target_matches(feed: Feed, companies: DataFrame, output: str) -> DataFrame:
     """Keep each target's company and deal count; only spellings never seen before are matched.
 
-    The companies are read and indexed once per start. A batch writes nothing but its changed rows.
+    The companies are read and indexed once per start. A batch writes its changed rows and,
+    only if it brings many thousands of new spellings, a list of those.
     """
     table = StoredTable(feed.spark, output, ["target_company"])
     index = CompanyIndex(companies)

@@ -195,6 +195,19 @@ def test_fuller_tiles_do_not_shuffle_a_name_more_often(spark, monkeypatch, capsy
     assert len(shuffles) == 2 and "[key, text, inventory, size, tile]" in shuffles
 
 
+def test_a_stored_index_has_one_row_per_name(spark, monkeypatch):
+    side, stored = keys(spark, holdings(300)), []
+    index = PieceIndex.of(side, side["key"], Tolerance.for_similarity(90), block_size=50)
+
+    def recording(frame):
+        stored.append(kept := materialize(frame))
+        return kept
+
+    monkeypatch.setattr("dealcast.matching.edit_join.materialize", recording)
+    assert_rows(index.stored().pairs(side), [(name, name) for name in holdings(300)])
+    assert len(index.levels) > 1 and [frame.count() for frame in stored] == [300]
+
+
 def test_cuts_planned_on_some_names_lose_no_pair_of_the_others(spark):
     draw = random.Random(6)
     right = holdings(1500)

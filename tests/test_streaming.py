@@ -134,6 +134,18 @@ def test_an_indexed_match_equals_the_batch_match_and_writes_no_file(spark):
     assert files and set(shared.glob("*/step-*")) == files
 
 
+def test_a_long_list_of_targets_is_searched_from_a_stored_copy(spark, monkeypatch):
+    monkeypatch.setattr("dealcast.matching.companies._LONG_LIST_BYTES", 1)
+    index = CompanyIndex(building.companies(spark, company(4, "Fjord Bygg AS")))
+    targets = count_targets(deals(spark, deal("Bygg Fjord AS"), deal("Annet")))
+    shared = Path(shared_folder(spark))
+    files = set(shared.glob("*/step-*"))
+    with index.matching(targets) as matches:
+        assert_rows(matches.select("status", "orgnr"), [("matched", 4), ("none", None)])
+    (copy,) = set(shared.glob("*/step-*")) - files
+    assert_rows(spark.read.parquet(str(copy)), [("bygg fjord as",), ("annet",)])
+
+
 def test_board_counts(spark, tmp_path):
     arrivals = [
         building.board_changes(spark, (1, "2024-03-01"), (1, "2024-03-01"), (None, "2024-01-01")),
