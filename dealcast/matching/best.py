@@ -9,7 +9,7 @@ from dealcast.operators.keyed import first_per_key
 from dealcast.runtime import materialize
 
 # Takes two frames of distinct keys and gives (key, partner, score) for the pairs worth a look.
-# If the second has a `precedence`, it may leave out a partner that ties with one that precedes it.
+# If the second has a `precedence`, it need give only the first of each key's best partners.
 Scorer = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -20,7 +20,7 @@ def scored_choices(
 
     `choices` has one row per `key`. A key found there scores 100, which nothing can equal, so it
     gets that partner alone and skips the search. Null and empty keys match nothing. Without
-    `all_ties`, partners that score the same as one with a lower `row_no` may be missing.
+    `all_ties`, every partner but a key's `highest` may be missing.
     """
     wanted = wanted.where("key <> ''").select("key").distinct().withColumn("_wanted", F.lit(True))
     offered = choices.where("key <> ''").withColumn("partner", F.col("key"))

@@ -116,6 +116,11 @@ def _floor_times(value: str, factor: Fraction) -> str:
     return f"int(({value}) * {factor.numerator}L div {factor.denominator})"
 
 
+def tie_breaker(names: DataFrame) -> list[str]:
+    """List the `precedence` column, if `names` have one. It goes with them into their pairs."""
+    return [column for column in names.columns if column == "precedence"]
+
+
 def levenshtein_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -196,7 +201,7 @@ class PieceIndex:
     ) -> "PieceIndex":
         """Index `names` by the `text` made from each key. Runs jobs for each level."""
         uncut = _members(names, text, tolerance)
-        return cls(text, tolerance, list(_levels(uncut, block_size)), uncut)
+        return cls(text, tolerance, list(_levels(uncut.drop("precedence"), block_size)), uncut)
 
     def stored(self) -> "PieceIndex":
         """Store the members, so that short lists of names can be broadcast past them.
@@ -216,12 +221,14 @@ class PieceIndex:
     def pairs(self, names: DataFrame) -> DataFrame:
         """Return (key, partner), at least once, for the `names` and members whose texts are near.
 
-        Without substitutions this is a superset, which the caller's score has to narrow.
+        Without substitutions this is a superset, which the caller's score has to narrow. A pair
+        keeps the `tie_breaker` of its partner.
         """
         if self.is_stored and self._is_short(names):
-            partners = self.members.selectExpr("block", *_PARTNER)
+            order = tie_breaker(self.uncut)
+            partners = self.members.selectExpr("block", *_PARTNER, *order)
             met = F.broadcast(self.probes(names)).join(partners, "block")
-            return met.where(_IS_NEAR).select("key", "partner").distinct()
+            return met.where(_IS_NEAR).select("key", "partner", *order).distinct()
         return union_all(_near(*sides) for sides in self.in_tiles(names)).drop("tile")
 
     def in_tiles(
@@ -305,28 +312,29 @@ class PieceIndex:
 
 def _near(probes: DataFrame, members: DataFrame) -> DataFrame:
     """Return the distinct (tile, key, partner) of near texts. No step needs another shuffle."""
+    order = tie_breaker(members)
     # Going through a list is much faster than through a hash table's rows of the same key.
-    partners = F.expr(f"collect_list(struct({', '.join(_PARTNER)})) AS partners")
+    partners = F.expr(f"collect_list(struct({', '.join([*_PARTNER, *order])})) AS partners")
     blocks = members.groupBy("tile", "block").agg(partners).hint("shuffle_hash")
     return (
         probes.join(blocks, ["tile", "block"])
         .withColumn("met", F.explode("partners"))
         .select(*probes.columns, "met.*")
         .where(_IS_NEAR)
-        .select("tile", "key", "partner")
+        .select("tile", "key", "partner", *order)
         .distinct()
     )
 
 
-def _texts(names: DataFrame, text: Column) -> DataFrame:
-    return names.select("key", text.alias("text")).selectExpr(
+def _texts(names: DataFrame, text: Column, *kept: str) -> DataFrame:
+    return names.select("key", text.alias("text"), *kept).selectExpr(
         "*", "length(text) AS own_size", f"{_INVENTORY} AS inventory"
     )
 
 
 def _members(names: DataFrame, text: Column, tolerance: Tolerance) -> DataFrame:
     """Start every name in the block of its length."""
-    return _texts(names, text).selectExpr(
+    return _texts(names, text, *tie_breaker(names)).selectExpr(
         "*", "own_size AS size", "own_size AS block", f"{tolerance.pieces('own_size')} AS pieces"
     )
 

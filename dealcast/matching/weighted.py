@@ -23,8 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.columns import union_all
-from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, PieceIndex, Tolerance
-from dealcast.operators.keyed import broadcast_if_small, every_lane, measured, own_lane, size_of
+from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, PieceIndex, Tolerance, tie_breaker
+from dealcast.operators.keyed import (
+    broadcast_if_small,
+    every_lane,
+    first_per_key,
+    measured,
+    own_lane,
+    size_of,
+)
 from dealcast.runtime import concurrently, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -52,8 +59,8 @@ def weighted_pairs(
 ) -> DataFrame:
     """Return (key, partner, score) for all keys of `left` and `right` that reach `cutoff`.
 
-    A bare word lies inside very many names, which all score 90. If `right` has a `precedence`,
-    only the first of those is returned.
+    The more names there are, the more of them are near each key. If `right` has a `precedence`,
+    only each key's best partner is returned, and of equally good ones the first.
     """
     if not CUTOFF <= cutoff <= 100:
         raise ValueError(f"The cutoff must lie between {CUTOFF} and 100, not {cutoff}")
@@ -116,7 +123,7 @@ class _Index(NamedTuple):
             partial(size_of, right),
         ]
         *pieces, counts, name_bytes = concurrently(right.sparkSession, jobs)
-        partners = right.selectExpr("key AS partner", *({"precedence"} & set(right.columns)))
+        partners = right.selectExpr("key AS partner", *tie_breaker(right))
         words = _asked_and_offered(partners, "partner", counts)
         return cls(*pieces, counts, words, _anchors(partners, "partner"), name_bytes)
 
@@ -138,16 +145,16 @@ class _Index(NamedTuple):
         """
 
         def similar(candidates: DataFrame) -> DataFrame:
-            return keep(_scored(candidates.where(_SIMILAR_LENGTHS)).where(f"score >= {CUTOFF}"))
+            scored = _scored(candidates.where(_SIMILAR_LENGTHS))
+            return keep(_contenders(scored.where(f"score >= {CUTOFF}")))
 
         searches = [
             lambda: similar(self.by_typos.pairs(left)),
             lambda: similar(self.by_letters.pairs(left)),
             lambda: similar(self._covered(left, bring)),
-            lambda: keep(self._contained(left, bring)),
+            lambda: keep(_contenders(self._contained(left, bring))),
         ]
-        *found, contained = concurrently(left.sparkSession, searches)
-        return union_all(found).distinct().union(contained.withColumn("score", F.lit(90.0)))
+        return _contenders(union_all(concurrently(left.sparkSession, searches))).drop("precedence")
 
     def _covered(self, left: DataFrame, bring: Step) -> DataFrame:
         """Find the pairs whose shared words make up nine tenths of one name's distinct words."""
@@ -158,10 +165,10 @@ class _Index(NamedTuple):
         )
         shared = F.length(F.array_join(F.array_intersect(_words("key"), _words("partner")), " "))
         covered = pairs.where(_SIMILAR_LENGTHS).where(10 * shared >= 9 * F.col("full_width"))
-        return covered.select("key", "partner")
+        return covered.select("key", "partner", *tie_breaker(covered))
 
     def _contained(self, left: DataFrame, bring: Step) -> DataFrame:
-        """Find the pairs in which a name lies inside one that is 1.5 to 8 times as long.
+        """Score the pairs in which a name lies inside one that is 1.5 to 8 times as long.
 
         Each place in a long name looks up the lengths of the names that start like it, and then
         the text of those lengths. Both joins meet distinct values, so that a common start
@@ -179,9 +186,17 @@ class _Index(NamedTuple):
             .join(if_few_partners(other.names), "partner")
             .unionByName(in_partners.join(if_few_keys(own.names), "key", "semi"))
         )
-        if "precedence" not in pairs.columns:
-            return pairs.select("key", "partner").distinct()
-        return pairs.groupBy("key").agg(F.min_by("partner", "precedence").alias("partner"))
+        return pairs.select("key", "partner", *tie_breaker(pairs), F.lit(90.0).alias("score"))
+
+
+def _contenders(matches: DataFrame) -> DataFrame:
+    """Keep each match once or, if the partners have a `precedence`, only each key's best.
+
+    Every task reduces its own matches first, so it then shuffles at most one row per key.
+    """
+    if not tie_breaker(matches):
+        return matches.distinct()
+    return first_per_key(matches, ["key"], F.struct(-F.col("score"), "precedence"))
 
 
 def _words(key: str) -> Column:
@@ -196,7 +211,7 @@ def _distinct_words(names: DataFrame, name: str) -> DataFrame:
     return (
         names.withColumn("words", F.array_distinct(_words(name)))
         .selectExpr("*", "length(concat_ws(' ', words)) AS full_width")
-        .selectExpr(name, "full_width", "explode(words) AS text")
+        .selectExpr(name, *tie_breaker(names), "full_width", "explode(words) AS text")
         .selectExpr("* EXCEPT (text)", "xxhash64(text) AS word", "length(text) + 1 AS width")
     )
 
@@ -219,9 +234,10 @@ def _asked_and_offered(names: DataFrame, name: str, word_counts: DataFrame) -> _
         PARTITION BY {name} ORDER BY names NULLS FIRST, width DESC, word ROWS UNBOUNDED PRECEDING
     ) - width AS rarer_width"""
     rarest = words.selectExpr("*", rarer_width).where("10 * rarer_width <= full_width")
+    bearer = [name, *tie_breaker(names)]
     return _Words(
-        asked=rarest.select(name, "word", "full_width", every_lane("lanes").alias("lane")),
-        offered=words.select(name, "word", own_lane("lanes", name).alias("lane")),
+        asked=rarest.select(*bearer, "word", "full_width", every_lane("lanes").alias("lane")),
+        offered=words.select(*bearer, "word", own_lane("lanes", name).alias("lane")),
     )
 
 
@@ -277,8 +293,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
     own, other = _words("key"), _words("partner")
     shared = F.array_intersect(own, other)
     texts = pairs.select(
-        "key",
-        "partner",
+        *pairs.columns,
         F.array_join(own, " ").alias("own_sorted"),
         F.array_join(other, " ").alias("other_sorted"),
         F.length(F.array_join(shared, " ")).alias("shared"),
@@ -299,7 +314,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
         ratio(190.0, "own_set", "other_set"),
         F.expr("190D * shared / (shared + least(length(own_set), length(other_set)))"),
     )
-    return texts.select("key", "partner", score.alias("score"))
+    return texts.select(*pairs.columns, score.alias("score"))
 
 
 def common_subsequence_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
