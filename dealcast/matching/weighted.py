@@ -229,15 +229,20 @@ def _asked_and_offered(names: DataFrame, name: str, word_counts: DataFrame) -> _
     A name can do without a tenth of its text, so it asks until more than a tenth is asked for.
     Usually that is one word.
     """
-    words = _distinct_words(names, name).join(word_counts, "word", "left")
+
+    def words(rows: DataFrame) -> DataFrame:
+        return _distinct_words(rows, name).join(word_counts, "word", "left")
+
     rarer_width = f"""sum(width) OVER (
         PARTITION BY {name} ORDER BY names NULLS FIRST, width DESC, word ROWS UNBOUNDED PRECEDING
     ) - width AS rarer_width"""
-    rarest = words.selectExpr("*", rarer_width).where("10 * rarer_width <= full_width")
+    # Left to itself, the window would shuffle a copy of the name with each of its words.
+    by_name = words(names.repartition(name))
+    rarest = by_name.selectExpr("*", rarer_width).where("10 * rarer_width <= full_width")
     bearer = [name, *tie_breaker(names)]
     return _Words(
         asked=rarest.select(*bearer, "word", "full_width", every_lane("lanes").alias("lane")),
-        offered=words.select(*bearer, "word", own_lane("lanes", name).alias("lane")),
+        offered=words(names).select(*bearer, "word", own_lane("lanes", name).alias("lane")),
     )
 
 

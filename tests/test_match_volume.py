@@ -3,15 +3,18 @@
 The names are made up: the branches of one group, each of which is near every other.
 """
 
+import re
 from itertools import product
 
 import pytest
 
 from dealcast.matching import weighted
 from dealcast.matching.accuracy import accuracy_by_cutoff
+from dealcast.matching.companies import companies_with_deals
 from dealcast.matching.weighted import weighted_pairs, weighted_search
+from dealcast.operators.cleaning import dated_deals
 from dealcast.runtime import materialize, small_frame
-from tests.building import companies, company
+from tests.building import companies, company, deal, deals
 from tests.comparing import assert_rows
 from tests.test_similarity_joins import all_pairs, keys, names, weighted_similarity
 
@@ -26,6 +29,11 @@ def branches(spark):
     return companies(spark, *(company(orgnr, name) for orgnr, name in enumerate(BRANCHES, 1)))
 
 
+@pytest.fixture
+def sales(spark):
+    return deals(spark, *map(deal, TARGETS))
+
+
 @pytest.fixture
 def checked(spark):
     rows = [(row_no, target, 1) for row_no, target in enumerate(TARGETS, 1)]
@@ -75,3 +83,19 @@ def test_accuracy_by_cutoff_stores_one_pair_per_target(checked, branches, stored
         [(cutoff, len(TARGETS) if cutoff <= 95 else 0, 0) for cutoff in range(90, 101)],
     )
     assert max(stored_pairs) == len(TARGETS)
+
+
+def test_companies_with_deals_stores_one_pair_per_target(sales, branches, stored_pairs):
+    bought = [(1, target) for target in TARGETS]
+    others = [(orgnr, None) for orgnr in range(2, len(BRANCHES) + 1)]
+    joined = companies_with_deals(branches, dated_deals(sales))
+    assert_rows(joined.select("orgnr", "target_company"), bought + others)
+    assert max(stored_pairs) == len(TARGETS)
+
+
+def test_a_name_is_shuffled_once_to_find_its_rarest_words(spark, capsys):
+    side = keys(spark, BRANCHES)
+    words = weighted._asked_and_offered(side, "key", weighted._word_counts(side, 100))
+    words.asked.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert [re.sub(r"#\d+", "", columns) for columns in shuffled] == ["[key]"]
