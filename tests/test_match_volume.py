@@ -13,6 +13,7 @@ from dealcast.matching.accuracy import accuracy_by_cutoff
 from dealcast.matching.companies import companies_with_deals
 from dealcast.matching.weighted import weighted_pairs, weighted_search
 from dealcast.operators.cleaning import dated_deals
+from dealcast.plans.training_set import bought_companies
 from dealcast.runtime import materialize, small_frame
 from tests.building import companies, company, deal, deals
 from tests.comparing import assert_rows
@@ -99,3 +100,9 @@ def test_a_name_is_shuffled_once_to_find_its_rarest_words(spark, capsys):
     words.asked.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert [re.sub(r"#\d+", "", columns) for columns in shuffled] == ["[key]"]
+
+
+def test_first_deals_store_one_pair_per_target(sales, branches, stored_pairs):
+    bought = bought_companies(branches, sales)
+    assert_rows(bought.select("orgnr", "deal_count", "deal_row_no"), [(1, len(TARGETS), 1)])
+    assert max(stored_pairs) == len(TARGETS)
