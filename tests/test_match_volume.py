@@ -10,10 +10,10 @@ import pytest
 
 from dealcast.matching import weighted
 from dealcast.matching.accuracy import accuracy_by_cutoff
-from dealcast.matching.companies import companies_with_deals
+from dealcast.matching.companies import companies_with_deals, match_rate
 from dealcast.matching.weighted import weighted_pairs, weighted_search
 from dealcast.operators.cleaning import dated_deals
-from dealcast.plans.training_set import bought_companies
+from dealcast.plans.training_set import bought_companies, matched_targets
 from dealcast.runtime import materialize, small_frame
 from tests.building import companies, company, deal, deals
 from tests.comparing import assert_rows
@@ -106,3 +106,9 @@ def test_first_deals_store_one_pair_per_target(sales, branches, stored_pairs):
     bought = bought_companies(branches, sales)
     assert_rows(bought.select("orgnr", "deal_count", "deal_row_no"), [(1, len(TARGETS), 1)])
     assert max(stored_pairs) == len(TARGETS)
+
+
+def test_the_match_rate_stores_one_pair_per_target(sales, branches, stored_pairs):
+    count = len(TARGETS)
+    assert_rows(match_rate(matched_targets(sales, branches)), [(count, count, count, 1, 100.0)])
+    assert max(stored_pairs) == count
