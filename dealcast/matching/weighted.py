@@ -23,15 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.columns import union_all
-from dealcast.matching.edit_join import BLOCK_SIZE, CUTOFF, PieceIndex, Tolerance, tie_breaker
-from dealcast.operators.keyed import (
-    broadcast_if_small,
-    every_lane,
-    first_per_key,
-    measured,
-    own_lane,
-    size_of,
+from dealcast.matching.edit_join import (
+    BLOCK_SIZE,
+    CUTOFF,
+    PieceIndex,
+    Tolerance,
+    contenders,
+    tie_breaker,
 )
+from dealcast.operators.keyed import broadcast_if_small, every_lane, measured, own_lane, size_of
 from dealcast.runtime import concurrently, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -146,15 +146,15 @@ class _Index(NamedTuple):
 
         def similar(candidates: DataFrame) -> DataFrame:
             scored = _scored(candidates.where(_SIMILAR_LENGTHS))
-            return keep(_contenders(scored.where(f"score >= {CUTOFF}")))
+            return keep(contenders(scored.where(f"score >= {CUTOFF}")))
 
         searches = [
             lambda: similar(self.by_typos.pairs(left)),
             lambda: similar(self.by_letters.pairs(left)),
             lambda: similar(self._covered(left, bring)),
-            lambda: keep(_contenders(self._contained(left, bring))),
+            lambda: keep(contenders(self._contained(left, bring))),
         ]
-        return _contenders(union_all(concurrently(left.sparkSession, searches))).drop("precedence")
+        return contenders(union_all(concurrently(left.sparkSession, searches))).drop("precedence")
 
     def _covered(self, left: DataFrame, bring: Step) -> DataFrame:
         """Find the pairs whose shared words make up nine tenths of one name's distinct words."""
@@ -189,16 +189,6 @@ class _Index(NamedTuple):
         return pairs.select("key", "partner", *tie_breaker(pairs), F.lit(90.0).alias("score"))
 
 
-def _contenders(matches: DataFrame) -> DataFrame:
-    """Keep each match once or, if the partners have a `precedence`, only each key's best.
-
-    Every task reduces its own matches first, so it then shuffles at most one row per key.
-    """
-    if not tie_breaker(matches):
-        return matches.distinct()
-    return first_per_key(matches, ["key"], F.struct(-F.col("score"), "precedence"))
-
-
 def _words(key: str) -> Column:
     return F.sort_array(F.split(key, " +"))
 

@@ -11,13 +11,14 @@ import pytest
 from dealcast.matching import weighted
 from dealcast.matching.accuracy import accuracy_by_cutoff
 from dealcast.matching.companies import companies_with_deals, match_rate
+from dealcast.matching.edit_join import levenshtein_pairs
 from dealcast.matching.weighted import weighted_pairs, weighted_search
 from dealcast.operators.cleaning import dated_deals
 from dealcast.plans.training_set import bought_companies, matched_targets
 from dealcast.runtime import materialize, small_frame
 from tests.building import companies, company, deal, deals
 from tests.comparing import assert_rows
-from tests.test_similarity_joins import all_pairs, keys, names, weighted_similarity
+from tests.test_similarity_joins import all_pairs, edit_similarity, keys, names, weighted_similarity
 
 GROUP = "Det Store Nordiske Industrikonsernet Avdeling"
 BRANCHES = [f"{GROUP} {a}{b}" for a, b in product("54321", repeat=2)]
@@ -65,6 +66,7 @@ def prepared_pairs(left, right):
     [
         (weighted_pairs, weighted_similarity),
         (prepared_pairs, weighted_similarity),
+        (levenshtein_pairs, edit_similarity),
     ],
 )
 def test_a_precedence_leaves_each_key_its_first_best_partner(spark, join, similarity):
