@@ -31,7 +31,14 @@ from dealcast.matching.edit_join import (
     contenders,
     tie_breaker,
 )
-from dealcast.operators.keyed import broadcast_if_small, every_lane, measured, own_lane, size_of
+from dealcast.operators.keyed import (
+    broadcast_if_small,
+    every_lane,
+    is_small,
+    measured,
+    own_lane,
+    size_of,
+)
 from dealcast.runtime import concurrently, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -175,16 +182,15 @@ class _Index(NamedTuple):
         multiplies nothing.
         """
         own, other = _anchors(left.select("key"), "key"), self.anchors
-        if_few_keys = partial(broadcast_if_small, size_in_bytes=size_of(own.names))
-        if_few_partners = partial(broadcast_if_small, size_in_bytes=self.name_bytes)
+        own_bytes = size_of(own.names)
         own_places = bring(_sifted(own.places, other.sieve))
         other_places = _sifted(other.places, own.sieve)
-        in_keys = _excerpts(own_places, if_few_partners(other.starts), "key", "partner")
-        in_partners = _excerpts(other_places, if_few_keys(own.starts), "partner", "key")
+        in_keys = _excerpts(own_places, other, self.name_bytes, "key", "partner")
+        in_partners = _excerpts(other_places, own, own_bytes, "partner", "key")
         pairs = (
             bring(in_keys)
-            .join(if_few_partners(other.names), "partner")
-            .unionByName(in_partners.join(if_few_keys(own.names), "key", "semi"))
+            .join(broadcast_if_small(other.names, self.name_bytes), "partner")
+            .unionByName(in_partners.join(broadcast_if_small(own.names, own_bytes), "key", "semi"))
         )
         return pairs.select("key", "partner", *tie_breaker(pairs), F.lit(90.0).alias("score"))
 
@@ -259,8 +265,11 @@ def _anchors(names: DataFrame, name: str) -> _Anchors:
         .selectExpr("*", "explode(sequence(1, room - size + 1)) AS place")
         .withColumn("anchor", F.expr(f"xxhash64(substring({name}, place, size))"))
     )
-    sieve = starts.groupBy(F.expr(_CELL)).agg(F.expr(f"bit_or({_MARK}) AS marks"))
-    return _Anchors(names, starts.distinct(), sieve, places.drop("smallest", "size"))
+    return _Anchors(names, starts.distinct(), _sieve(starts), places.drop("smallest", "size"))
+
+
+def _sieve(anchors: DataFrame) -> DataFrame:
+    return anchors.groupBy(F.expr(_CELL)).agg(F.expr(f"bit_or({_MARK}) AS marks"))
 
 
 def _sifted(places: DataFrame, sieve: DataFrame) -> DataFrame:
@@ -273,14 +282,24 @@ def _sifted(places: DataFrame, sieve: DataFrame) -> DataFrame:
     )
 
 
-def _excerpts(places: DataFrame, starts: DataFrame, whole: str, part: str) -> DataFrame:
-    """Cut out of each `whole` name the `part`s that start like another name and are as long."""
-    return (
-        places.join(starts, "anchor")
+def _excerpts(
+    places: DataFrame, other: _Anchors, other_bytes: int, whole: str, part: str
+) -> DataFrame:
+    """Cut out of each `whole` name the `part`s that start like an `other` name and are as long.
+
+    The more names there are, the more lengths share a start, and the fewer of the parts are names.
+    So parts that have to be shuffled are first sifted by their whole text.
+    """
+    excerpts = (
+        places.join(broadcast_if_small(other.starts, other_bytes), "anchor")
         .where("span BETWEEN shortest AND longest AND place + span - 1 <= room")
         .withColumn(part, F.expr(f"substring({whole}, place, span)"))
         .drop("anchor", "span", "shortest", "longest", "place", "room")
     )
+    if is_small(other_bytes):
+        return excerpts
+    anchor = F.xxhash64(part).alias("anchor")
+    return _sifted(excerpts.select("*", anchor), _sieve(other.names.select(anchor))).drop("anchor")
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

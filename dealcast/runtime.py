@@ -45,13 +45,14 @@ def materialize(frame: DataFrame, on_all_cores: bool = False) -> DataFrame:
 
     Unlike a checkpoint, a Parquet copy is compressed, can be read column by column and tells the
     planner its true size. `on_all_cores` is for a result that may be small but is the start of
-    much work; see `spread`.
+    much work; see `spread`. One that already has a file for every core is not copied again.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
     frame.write.parquet(folder)
     stored = spark.read.schema(frame.schema).parquet(folder)
-    if on_all_cores and (wider := spread(stored)) is not stored:
+    is_narrow = on_all_cores and len(stored.inputFiles()) < spark.sparkContext.defaultParallelism
+    if is_narrow and (wider := spread(stored)) is not stored:
         return materialize(wider)
     return stored
 
