@@ -39,7 +39,7 @@ from dealcast.operators.keyed import (
     own_lane,
     size_of,
 )
-from dealcast.runtime import concurrently, materialize, ship_with_tasks
+from dealcast.runtime import concurrently, materialize, ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
@@ -89,10 +89,14 @@ def _as_it_is(frame: DataFrame) -> DataFrame:
 
 
 class _Words(NamedTuple):
-    """The words that each name of one side asks for, and those that it offers to the other."""
+    """The words that each name of one side asks for, and those that it offers to the other.
+
+    The `demand` lists every salted word, with the shortest and longest name that asks for it.
+    """
 
     asked: DataFrame
     offered: DataFrame
+    demand: DataFrame
 
 
 class _Anchors(NamedTuple):
@@ -116,6 +120,7 @@ class _Index(NamedTuple):
     words: _Words
     anchors: _Anchors
     name_bytes: int
+    demand_bytes: int
 
     @classmethod
     def of(cls, right: DataFrame, counted: DataFrame, block_size: int) -> "_Index":
@@ -132,7 +137,8 @@ class _Index(NamedTuple):
         *pieces, counts, name_bytes = concurrently(right.sparkSession, jobs)
         partners = right.selectExpr("key AS partner", *tie_breaker(right))
         words = _asked_and_offered(partners, "partner", counts)
-        return cls(*pieces, counts, words, _anchors(partners, "partner"), name_bytes)
+        demand_bytes = size_of(_no_demand(counts))
+        return cls(*pieces, counts, words, _anchors(partners, "partner"), name_bytes, demand_bytes)
 
     def stored(self) -> "_Index":
         jobs = {
@@ -165,10 +171,13 @@ class _Index(NamedTuple):
 
     def _covered(self, left: DataFrame, bring: Step) -> DataFrame:
         """Find the pairs whose shared words make up nine tenths of one name's distinct words."""
-        asked, offered = _asked_and_offered(left, "key", self.word_counts)
+        own, other = _asked_and_offered(left, "key", self.word_counts), self.words
+        if_few_words = partial(broadcast_if_small, size_in_bytes=self.demand_bytes)
+        own_offers = _in_demand(own.offered, "key", if_few_words(other.demand))
+        other_offers = _in_demand(other.offered, "partner", if_few_words(own.demand))
         pairs = union_all(
-            bring(own).join(other.hint("merge"), ["word", "lane"])
-            for own, other in [(asked, self.words.offered), (offered, self.words.asked)]
+            bring(keys).join(partners.hint("merge"), ["word", "lane"])
+            for keys, partners in [(own.asked, other_offers), (own_offers, other.asked)]
         )
         shared = F.length(F.array_join(F.array_intersect(_words("key"), _words("partner")), " "))
         covered = pairs.where(_SIMILAR_LENGTHS).where(10 * shared >= 9 * F.col("full_width"))
@@ -213,10 +222,13 @@ def _distinct_words(names: DataFrame, name: str) -> DataFrame:
 
 
 def _word_counts(names: DataFrame, block_size: int) -> DataFrame:
-    """Count the `names` of every word that is in more than two, and the `lanes` that they need."""
+    """Count the `names` of every word that is in more than two, and the `lanes` that they need.
+
+    A name that asks for a word is copied to all its lanes, so there are no more of them than tasks.
+    """
     counts = _distinct_words(names, "key").groupBy("word").agg(F.count("*").alias("names"))
-    frequent = counts.where("names > 2").withColumn("lanes", F.ceil(F.col("names") / block_size))
-    return measured(materialize(frequent))
+    lanes = F.least(F.ceil(F.col("names") / block_size), F.lit(shuffle_width(names.sparkSession)))
+    return materialize(counts.where("names > 2").withColumn("lanes", lanes))
 
 
 def _asked_and_offered(names: DataFrame, name: str, word_counts: DataFrame) -> _Words:
@@ -225,20 +237,41 @@ def _asked_and_offered(names: DataFrame, name: str, word_counts: DataFrame) -> _
     A name can do without a tenth of its text, so it asks until more than a tenth is asked for.
     Usually that is one word.
     """
-
-    def words(rows: DataFrame) -> DataFrame:
-        return _distinct_words(rows, name).join(word_counts, "word", "left")
-
     rarer_width = f"""sum(width) OVER (
         PARTITION BY {name} ORDER BY names NULLS FIRST, width DESC, word ROWS UNBOUNDED PRECEDING
     ) - width AS rarer_width"""
     # Left to itself, the window would shuffle a copy of the name with each of its words.
-    by_name = words(names.repartition(name))
-    rarest = by_name.selectExpr("*", rarer_width).where("10 * rarer_width <= full_width")
+    by_name = _distinct_words(names.repartition(name), name)
+    counted = by_name.join(measured(word_counts), "word", "left")
+    rarest = counted.selectExpr("*", rarer_width).where("10 * rarer_width <= full_width")
+    requests = rarest.where("lanes > 1").selectExpr(
+        "word", "lanes", f"length({name}) AS shortest", f"length({name}) AS longest"
+    )
+    lengths = F.min("shortest").alias("shortest"), F.max("longest").alias("longest")
     bearer = [name, *tie_breaker(names)]
     return _Words(
         asked=rarest.select(*bearer, "word", "full_width", every_lane("lanes").alias("lane")),
-        offered=words(names).select(*bearer, "word", own_lane("lanes", name).alias("lane")),
+        offered=_distinct_words(names, name).select(*bearer, "word"),
+        demand=requests.unionByName(_no_demand(word_counts)).groupBy("word", "lanes").agg(*lengths),
+    )
+
+
+def _no_demand(word_counts: DataFrame) -> DataFrame:
+    """List the salted words as if no name asked for them."""
+    salted = word_counts.where("lanes > 1")
+    return salted.selectExpr("word", "lanes", "int(NULL) AS shortest", "int(NULL) AS longest")
+
+
+def _in_demand(offered: DataFrame, name: str, demand: DataFrame) -> DataFrame:
+    """Give each offer its `lane`. Drop a salted word that no name of a similar length asks for.
+
+    Most offers are of words like 'as' and 'holding', which only the shortest names ask for.
+    """
+    may_fit = f"2 * length({name}) < 3 * longest AND 2 * shortest < 3 * length({name})"
+    return (
+        offered.join(demand, "word", "left")
+        .where(f"lanes IS NULL OR ({may_fit})")
+        .select(*offered.columns, own_lane("lanes", name).alias("lane"))
     )
 
 

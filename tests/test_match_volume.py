@@ -15,7 +15,7 @@ from dealcast.matching.edit_join import levenshtein_pairs
 from dealcast.matching.weighted import weighted_pairs, weighted_search
 from dealcast.operators.cleaning import dated_deals
 from dealcast.plans.training_set import bought_companies, matched_targets
-from dealcast.runtime import materialize, scratch_folder, small_frame
+from dealcast.runtime import materialize, scratch_folder, shuffle_width, small_frame
 from tests.building import companies, company, deal, deals
 from tests.comparing import assert_rows
 from tests.test_similarity_joins import all_pairs, edit_similarity, keys, names, weighted_similarity
@@ -143,3 +143,26 @@ def test_names_that_lie_on_all_cores_are_stored_once(spark, monkeypatch):
     stored = materialize(firms, on_all_cores=True)
     assert stored.rdd.glom().map(len).collect() == [100] * cores
     assert len(folders) == 1
+
+
+def test_more_bearers_of_a_word_add_no_copies_of_the_name_that_asks(spark):
+    width = shuffle_width(spark)
+    for count in (4 * width, 40 * width):
+        counts = weighted._word_counts(keys(spark, [f"firma{n} bygg" for n in range(count)]), 2)
+        words = weighted._asked_and_offered(keys(spark, ["bygg"]), "key", counts)
+        assert_rows(words.asked.select("key", "lane"), product(["bygg"], range(width)))
+
+
+def test_a_common_word_is_offered_only_where_it_may_be_asked_for(spark):
+    left = keys(spark, ["xy holding", *(f"nordvestkraft{n} holding as" for n in range(50))])
+    right = keys(spark, ["holding", "fjordlaks as"])
+    brought = []
+
+    def recording(words):
+        brought.append(words.count())
+        return words
+
+    pairs = weighted._Index.of(right, left.union(right), 10)._covered(left, recording)
+    assert_rows(pairs.distinct(), [("xy holding", "holding")])
+    # Each name asks for its own word and offers it. Only the short one offers 'holding' too.
+    assert brought == [51, 52]
